@@ -101,3 +101,18 @@ def device_report_runs(spark: SparkSession, folder: str, idle_seconds: int = 360
     """Per device, runs of reports with no silence longer than ``idle_seconds``."""
     records = _records(spark, folder, [*dev.RECORD_KEY, "value", "timestamp"])
     return dev.device_report_runs(distinct_records(dev.valid_reports(records)), idle_seconds)
+
+
+# Reference SQL (DuckDB) for the jobs whose answer plain SQL states exactly.
+# Java whitespace: U+0009-U+000D, U+001C-U+001F, U+0020, U+1680,
+# U+2000-U+2006, U+2008-U+200A, U+2028, U+2029, U+205F, U+3000.
+FILTER_NOT_BLANK_SQL = r"""
+SELECT DISTINCT topic, "partition", "offset", value
+FROM device_messages
+WHERE regexp_matches(value, '[^\x{09}-\x{0D}\x{1C}-\x{20}\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
+"""
+
+LABEL_RAW_MESSAGES_SQL = """
+SELECT DISTINCT topic, "partition", "offset", 'Stream Value ========== ' || value AS labeled
+FROM device_messages
+"""

@@ -1,0 +1,121 @@
+"""Keyed state for streams: changelogs of running counts and expiring runs.
+
+Both use ``applyInPandasWithState``. Spark groups each micro-batch by key
+and hands the function that key's rows as an iterator of Arrow batches, so a
+function sees one key's rows of one micro-batch; the micro-batch size (for
+example ``maxOffsetsPerTrigger``) bounds that work.
+
+Output rows are changes: ``is_add`` true adds a row to the result table,
+false retracts one. Folding additions minus retractions gives the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+COUNT_CHANGES_SCHEMA = "is_add BOOLEAN, din STRING, reports BIGINT"
+RUN_CHANGES_SCHEMA = ("is_add BOOLEAN, din STRING, run_start TIMESTAMP, "
+                      "run_end TIMESTAMP, reports BIGINT")
+
+
+def _count_changes(key: tuple, batches: Iterator[pd.DataFrame],
+                   state: GroupState) -> Iterator[pd.DataFrame]:
+    added = sum(len(b) for b in batches)
+    old = state.get[0] if state.exists else None
+    new = (old or 0) + added
+    state.update((new,))
+    rows = [] if old is None else [(False, key[0], old)]
+    rows.append((True, key[0], new))
+    yield pd.DataFrame(rows, columns=["is_add", "din", "reports"])
+
+
+def running_count_changelog(reports: DataFrame, key: str = "din") -> DataFrame:
+    """Changes of the running count of rows per key: the key's first count is
+    added; each later change retracts the old count, then adds the new one."""
+    return (reports.select(F.col(key).alias("din"))
+            .groupBy("din")
+            .applyInPandasWithState(_count_changes, COUNT_CHANGES_SCHEMA,
+                                    "reports BIGINT", "update", GroupStateTimeout.NoTimeout))
+
+
+def merge_runs(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray,
+               gap_micros: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge intervals whose distance is at most ``gap_micros`` into runs."""
+    order = np.argsort(starts, kind="stable")
+    s, e, c = starts[order], ends[order], counts[order]
+    reach = np.maximum.accumulate(e)
+    new = np.ones(len(s), dtype=bool)
+    new[1:] = (s[1:] - reach[:-1]) > gap_micros
+    first = np.flatnonzero(new)
+    return s[first], np.maximum.reduceat(e, first), np.add.reduceat(c, first)
+
+
+def _runs_function(gap_micros: int, horizon_micros: int):
+    def _run_changes(key: tuple, batches: Iterator[pd.DataFrame],
+                     state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            # Quiet for longer than the gap plus the lateness horizon: forget
+            # the device; a later report starts from zero.
+            state.remove()
+            return
+        points = [b["ts"].astype("int64").to_numpy() // 1000 for b in batches]
+        points = np.concatenate(points) if points else np.empty(0, dtype=np.int64)
+        if state.exists:
+            old_s, old_e, old_c = (np.asarray(x, dtype=np.int64) for x in state.get)
+        else:
+            old_s = old_e = old_c = np.empty(0, dtype=np.int64)
+        s, e, c = merge_runs(np.concatenate([old_s, points]),
+                             np.concatenate([old_e, points]),
+                             np.concatenate([old_c, np.ones(len(points), dtype=np.int64)]),
+                             gap_micros)
+        old = set(zip(old_s.tolist(), old_e.tolist(), old_c.tolist()))
+        new = set(zip(s.tolist(), e.tolist(), c.tolist()))
+        changes = ([(False, key[0], *r) for r in sorted(old - new)]
+                   + [(True, key[0], *r) for r in sorted(new - old)])
+        state.update((s.tolist(), e.tolist(), c.tolist()))
+        state.setTimeoutTimestamp(int(e.max() // 1000 + (gap_micros + horizon_micros) // 1000))
+        if changes:
+            out = pd.DataFrame(changes, columns=["is_add", "din", "run_start", "run_end", "reports"])
+            for col in ("run_start", "run_end"):
+                out[col] = pd.to_datetime(out[col], unit="us", utc=True)
+            yield out
+    return _run_changes
+
+
+def expiring_run_changelog(reports: DataFrame, idle_seconds: int = 360,
+                           late_horizon: str = "2 hours", key: str = "din",
+                           time_col: str = "timestamp") -> DataFrame:
+    """Changes of per-key runs: a row more than ``idle_seconds`` after the
+    key's previous row starts a new run.
+
+    State holds the key's runs so that a late row joins the run its own time
+    belongs to. Once the watermark (latest time minus ``late_horizon``) is
+    more than ``idle_seconds`` past a key's last row, the key is forgotten.
+    """
+    horizon_seconds = _interval_seconds(late_horizon)
+    fn = _runs_function(idle_seconds * 1_000_000, horizon_seconds * 1_000_000)
+    return (reports.select(F.col(key).alias("din"), F.col(time_col).alias("ts"))
+            .withWatermark("ts", late_horizon)
+            .groupBy("din")
+            .applyInPandasWithState(fn, RUN_CHANGES_SCHEMA,
+                                    "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, counts ARRAY<BIGINT>",
+                                    "update", GroupStateTimeout.EventTimeTimeout))
+
+
+def fold_changes(changes: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
+    """The table a changelog maintains: rows added more often than retracted."""
+    signed = F.when(F.col("is_add"), F.lit(1)).otherwise(F.lit(-1))
+    return (changes.groupBy(*keys, *value_cols).agg(F.sum(signed).alias("_n"))
+                   .where(F.col("_n") > 0).drop("_n"))
+
+
+def _interval_seconds(text: str) -> int:
+    amount, unit = text.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(amount) * scale
