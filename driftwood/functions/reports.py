@@ -20,7 +20,7 @@ Two paths compute the same result:
   message the JVM path has already handled, so its per-row cost there is
   nil.
 
-``parse_report`` returns ``struct<reason, din, type, version>``; ``reason``
+``with_report`` adds ``struct<reason, din, type, version>``; ``reason``
 is null for a valid report, else the first of ``malformed_json``,
 ``missing_field`` or ``bad_timestamp``.
 """
@@ -31,7 +31,7 @@ import json
 import re
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType, StructField, StructType
@@ -81,25 +81,18 @@ STRICT_OBJECT_PATTERN = _strict_object_pattern()
 _TIMESTAMP_TEXT = r"\A[+-]?[0-9]+\z"
 
 
-def _jvm_report(value: Column) -> Column:
-    """Classify a message proven strict by ``STRICT_OBJECT_PATTERN``."""
-    fields = F.from_json(
-        value, "din STRING, type STRING, version STRING, timestamp STRING",
-        {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
-         "allowNonNumericNumbers": "false"})
+_FIELDS_DDL = "din STRING, type STRING, version STRING, timestamp STRING"
+_FROM_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                      "allowNonNumericNumbers": "false"}
+
+
+def _jvm_reason(fields: Column) -> Column:
+    """Reject reason of a message proven strict, from its parsed fields."""
     ts = fields["timestamp"]
     missing = (fields["din"].isNull() | fields["type"].isNull()
                | fields["version"].isNull() | ts.isNull())
     good_ts = ts.rlike(_TIMESTAMP_TEXT) & ts.try_cast("bigint").isNotNull()
-    reason = (F.when(missing, F.lit(MISSING_FIELD))
-              .when(~good_ts, F.lit(BAD_TIMESTAMP)))
-    valid = reason.isNull()
-    return F.struct(
-        reason.alias("reason"),
-        F.when(valid, fields["din"]).alias("din"),
-        F.when(valid, fields["type"]).alias("type"),
-        F.when(valid, fields["version"]).alias("version"),
-    )
+    return F.when(missing, F.lit(MISSING_FIELD)).when(~good_ts, F.lit(BAD_TIMESTAMP))
 
 
 # ---------------------------------------------------------------- Python path
@@ -179,17 +172,45 @@ def _python_report(messages: pd.Series) -> pd.DataFrame:
     return out
 
 
-def parse_report(value: Column) -> Column:
-    """``struct<reason, din, type, version>`` for a message column."""
-    on_jvm = ((F.length(value) <= JVM_PATH_MAX_LENGTH)
-              & value.rlike(STRICT_OBJECT_PATTERN))
-    on_jvm = F.coalesce(on_jvm, F.lit(False))
-    # Marked non-deterministic so that the optimizer evaluates it once per
-    # row instead of copying it into every filter that reads the result.
+def on_jvm_path(value: Column) -> Column:
+    """True for messages the JVM path classifies."""
+    return F.coalesce((F.length(value) <= JVM_PATH_MAX_LENGTH)
+                      & value.rlike(STRICT_OBJECT_PATTERN), F.lit(False))
+
+
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row, however often
+    ``body`` refers to it (a one-element ``transform`` binds it)."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _jvm_report(value: Column) -> Column:
+    """Classify a message proven strict by ``STRICT_OBJECT_PATTERN``."""
+    def classify(fields: Column) -> Column:
+        return _let(F.struct(fields.alias("f"), _jvm_reason(fields).alias("r")), assemble)
+
+    def assemble(b: Column) -> Column:
+        return F.struct(b["r"].alias("reason"),
+                        *(F.when(b["r"].isNull(), b["f"][n]).alias(n)
+                          for n in ("din", "type", "version")))
+
+    return _let(F.from_json(value, _FIELDS_DDL, _FROM_JSON_OPTIONS), classify)
+
+
+def with_report(df: DataFrame, value: str = "value", out: str = "report") -> DataFrame:
+    """Add ``out: struct<reason, din, type, version>`` for the message column.
+
+    The path test runs in its own projection, ``from_json`` is bound once per
+    row, and the UDF call sits inside the result, which is marked
+    non-deterministic: filters on the result then stay above it instead of
+    being inlined below with copies of the parse.
+    """
+    v = F.col(value)
+    staged = df.withColumn("_on_jvm", on_jvm_path(v))
+    on_jvm = F.col("_on_jvm")
     python = _python_report.asNondeterministic()(
-        F.when(on_jvm, F.lit(None).cast("string")).otherwise(value))
+        F.when(on_jvm, F.lit(None).cast("string")).otherwise(v))
     malformed = F.struct(F.lit(MALFORMED_JSON).alias("reason"),
                          *(F.lit(None).cast("string").alias(n) for n in ("din", "type", "version")))
-    return (F.when(on_jvm, _jvm_report(value))
-            .when(value.isNull(), malformed)
-            .otherwise(python))
+    report = F.when(on_jvm, _jvm_report(v)).when(v.isNull(), malformed).otherwise(python)
+    return staged.withColumn(out, report).drop("_on_jvm")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.functions.reports import parse_report
+from driftwood.functions import reports
 from driftwood.functions.text import is_not_blank, label_raw
 from driftwood.functions.timecols import utc_hour
 from driftwood.operators.ordered import (DEFAULT_BUCKET_SECONDS, gap_sessions,
@@ -37,7 +37,7 @@ def label_raw_messages(records: DataFrame) -> DataFrame:
 
 def with_report(records: DataFrame, value: str = "value") -> DataFrame:
     """Add ``report: struct<reason, din, type, version>`` for each message."""
-    return records.withColumn("report", parse_report(F.col(value)))
+    return reports.with_report(records, value, "report")
 
 
 def validate_device_reports(records: DataFrame) -> DataFrame:

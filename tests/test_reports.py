@@ -3,9 +3,8 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from driftwood.functions.reports import classify_report, parse_report
+from driftwood.functions.reports import classify_report, with_report
 from helpers import table_rows
 
 # Made-up device reports for the test, including malformed ones on purpose.
@@ -41,7 +40,7 @@ CASES = [
 
 def _parse(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
-    rows = df.select("i", parse_report(F.col("value")).alias("r")).orderBy("i").collect()
+    rows = with_report(df, "value", "r").select("i", "r").orderBy("i").collect()
     return [(r.r.reason, r.r.din, r.r.type, r.r.version) for r in rows]
 
 
