@@ -97,8 +97,8 @@ class FileDeviceTable:
     def read_appended(self, spark: SparkSession, schema: str) -> DataFrame:
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", self.path).parquet(
-            f"{self.path}/batch=*")
+        return (spark.read.schema(schema).option("basePath", self.path)
+                .parquet(f"{self.path}/batch=*").drop("batch"))
 
 
 class JdbcDeviceTable:
