@@ -132,11 +132,13 @@ def reject_counts_hourly(records: DataFrame) -> DataFrame:
     """Rejected records per UTC hour of record time and reason.
 
     Expects one row per record (see ``distinct_records``)."""
-    return (with_report(records)
-            .where(F.col("report.reason").isNotNull())
-            .groupBy(utc_hour(F.col("timestamp")).alias("hour"),
-                     F.col("report.reason").alias("reason"))
-            .agg(F.count(F.lit(1)).alias("records")))
+    return count_rejects_hourly(rejected_reports(with_report(records)))
+
+
+def count_rejects_hourly(rejected: DataFrame) -> DataFrame:
+    """Count rejected records (with ``reason``) per UTC hour and reason."""
+    return (rejected.groupBy(utc_hour(F.col("timestamp")).alias("hour"), "reason")
+                    .agg(F.count(F.lit(1)).alias("records")))
 
 
 def latest_report_per_device(reports: DataFrame) -> DataFrame:

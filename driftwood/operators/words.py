@@ -16,8 +16,9 @@ from driftwood.operators.devices import sliding_window_counts
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``. Rows sharing a ``line_id`` are verbatim
+    copies, so removing equal rows (a hash aggregation) is enough."""
+    return lines.distinct()
 
 
 def tokenize_words(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -50,11 +51,11 @@ def frequent_words(tokens: DataFrame, support: float = 0.001) -> DataFrame:
     counts.
 
     Counts are exact: the aggregation combines map-side, so each task sends
-    one row per distinct word it saw. The total is a scalar subquery that
-    Spark computes once and inlines into the filter.
+    one row per distinct word it saw. The total is a scalar subquery over
+    those counts, which Spark computes once and inlines into the filter.
     """
     counts = word_totals(tokens)
-    total = tokens.agg(F.count(F.lit(1)))
+    total = counts.agg(F.sum("count"))
     return (counts.where(F.col("count") >= F.lit(support) * total.scalar())
                   .select("word", F.col("count").alias("est_count")))
 

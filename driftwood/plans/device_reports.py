@@ -60,9 +60,16 @@ def encode_device_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected records per hour of record time and reason."""
+    """Rejected records per hour of record time and reason.
+
+    Copies of a record are verbatim, so they get the same reason; parsing
+    first lets only the (few) rejected keys cross the dedup shuffle instead
+    of every raw message.
+    """
     records = _records(spark, folder, [*dev.RECORD_KEY, "value", "timestamp"])
-    return dev.reject_counts_hourly(distinct_records(records))
+    rejected = dev.rejected_reports(dev.with_report(records)).select(
+        *dev.RECORD_KEY, "timestamp", F.col("reason"))
+    return dev.count_rejects_hourly(distinct_records(rejected))
 
 
 def latest_report_per_device(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +81,9 @@ def latest_report_per_device(spark: SparkSession, folder: str) -> DataFrame:
 def device_type_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid reports per type in 5 s windows sliding by 1 s of record time."""
     records = _records(spark, folder, [*dev.RECORD_KEY, "value", "timestamp"])
-    reports = distinct_records(dev.valid_reports(records, keep=[*dev.RECORD_KEY, "timestamp"]))
-    return dev.device_type_sliding_counts(reports)
+    reports = dev.valid_reports(records, keep=[*dev.RECORD_KEY, "timestamp"])
+    return dev.device_type_sliding_counts(
+        distinct_records(reports.select(*dev.RECORD_KEY, "timestamp", "type")))
 
 
 def device_version_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,13 +102,15 @@ def approx_distinct_devices_hourly(spark: SparkSession, folder: str) -> DataFram
 def device_report_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid reports per device over the whole topic."""
     records = _records(spark, folder, [*dev.RECORD_KEY, "value", "timestamp"])
-    return dev.device_report_counts(distinct_records(dev.valid_reports(records)))
+    reports = dev.valid_reports(records).select(*dev.RECORD_KEY, "din")
+    return dev.device_report_counts(distinct_records(reports))
 
 
 def device_report_runs(spark: SparkSession, folder: str, idle_seconds: int = 360) -> DataFrame:
     """Per device, runs of reports with no silence longer than ``idle_seconds``."""
     records = _records(spark, folder, [*dev.RECORD_KEY, "value", "timestamp"])
-    return dev.device_report_runs(distinct_records(dev.valid_reports(records)), idle_seconds)
+    reports = dev.valid_reports(records).select(*dev.RECORD_KEY, "timestamp", "din")
+    return dev.device_report_runs(distinct_records(reports), idle_seconds)
 
 
 # Reference SQL (DuckDB) for the jobs whose answer plain SQL states exactly.

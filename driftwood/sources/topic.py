@@ -46,10 +46,14 @@ def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per topic record.
 
-    A landed copy can hold a record several times (a replayed export); such
-    rows are equal in ``(topic, partition, offset)`` and are verbatim copies,
-    so one of them is kept. Partial aggregation keeps only one copy per map
-    task before the shuffle, and the shuffle key is spread evenly because it
-    includes the offset.
+    A landed copy can hold a record several times (a replayed export); rows
+    equal in ``(topic, partition, offset)`` are verbatim copies, and so are
+    any columns derived from them. Removing equal rows therefore keeps one
+    row per record, and as a grouping on all columns it runs as a hash
+    aggregation (``dropDuplicates`` on the key would need ``first()`` over
+    strings, which sorts). Partial aggregation removes copies within a map
+    task before the shuffle; the shuffle key includes the offset, so it is
+    spread evenly. Callers narrow the columns first so that little crosses
+    the shuffle.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
