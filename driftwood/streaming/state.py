@@ -47,6 +47,8 @@ def running_count_changelog(reports: DataFrame, key: str = "din") -> DataFrame:
 def merge_runs(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray,
                gap_micros: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merge intervals whose distance is at most ``gap_micros`` into runs."""
+    if len(starts) == 0:
+        return starts, ends, counts
     order = np.argsort(starts, kind="stable")
     s, e, c = starts[order], ends[order], counts[order]
     reach = np.maximum.accumulate(e)
@@ -64,16 +66,21 @@ def _runs_function(gap_micros: int, horizon_micros: int):
             # the device; a later report starts from zero.
             state.remove()
             return
-        points = [b["ts"].astype("int64").to_numpy() // 1000 for b in batches]
-        points = np.concatenate(points) if points else np.empty(0, dtype=np.int64)
         if state.exists:
             old_s, old_e, old_c = (np.asarray(x, dtype=np.int64) for x in state.get)
         else:
             old_s = old_e = old_c = np.empty(0, dtype=np.int64)
-        s, e, c = merge_runs(np.concatenate([old_s, points]),
-                             np.concatenate([old_e, points]),
-                             np.concatenate([old_c, np.ones(len(points), dtype=np.int64)]),
-                             gap_micros)
+        s, e, c = old_s, old_e, old_c
+        # Fold one Arrow batch at a time into the runs, so memory stays bounded
+        # by the batch size and the key's number of runs, however many rows a
+        # hot key sends in one micro-batch.
+        for chunk in batches:
+            points = chunk["ts"].astype("int64").to_numpy() // 1000
+            s, e, c = merge_runs(np.concatenate([s, points]), np.concatenate([e, points]),
+                                 np.concatenate([c, np.ones(len(points), dtype=np.int64)]),
+                                 gap_micros)
+        if len(s) == 0:
+            return
         old = set(zip(old_s.tolist(), old_e.tolist(), old_c.tolist()))
         new = set(zip(s.tolist(), e.tolist(), c.tolist()))
         changes = ([(False, key[0], *r) for r in sorted(old - new)]

@@ -120,3 +120,15 @@ def test_quarantine_side_output(spark):
     df = spark.createDataFrame([record(1, "a", 0), (None, "[1]", "t", 0, 2, T0, 0, [])], TOPIC_SCHEMA)
     rejects = dev.rejected_reports(dev.with_report(df)).select("offset", "reason").collect()
     assert [(r.offset, r.reason) for r in rejects] == [(2, "malformed_json")]
+
+
+def test_stateful_streams_equal_batch_results(spark, odd_dir):
+    from driftwood.plans import device_reports, device_streams
+
+    def same(a, b):
+        return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    assert same(device_streams.device_report_count_expiring(spark, odd_dir),
+                device_reports.device_report_runs(spark, odd_dir))
+    assert same(device_streams.device_report_count_changelog(spark, odd_dir),
+                device_reports.device_report_counts(spark, odd_dir))
