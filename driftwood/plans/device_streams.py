@@ -39,10 +39,15 @@ DEVICE_VIEW_COLUMNS = ["din", "type", "version"]
 PROJECTION_SQL = f"SELECT din, type, version FROM {DEVICE_VIEW}"
 
 
-def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _topic_stream(spark: SparkSession, folder: str | None,
+                  source: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
+    """The device topic as a stream: ``source`` when given (for example
+    ``read_kafka_stream(...)``), else the landed copy in ``folder``. Landed
+    copies can repeat a record, so they are deduplicated by record key;
+    Kafka records are unique and can pass ``dedupe=False``."""
     prepare_session(spark)
-    stream = read_table_stream(spark, folder, "device_messages")
-    return dedupe_stream(stream, dev.RECORD_KEY)
+    stream = source if source is not None else read_table_stream(spark, folder, "device_messages")
+    return dedupe_stream(stream, dev.RECORD_KEY) if dedupe else stream
 
 
 def _split_batch(batch: DataFrame, on_error: str, quarantine: str, batch_id: int) -> DataFrame:
@@ -63,7 +68,8 @@ def _valid_columns(batch: DataFrame) -> DataFrame:
 
 def device_sql_changelog(spark: SparkSession, folder: str,
                          on_error: str = dev.ON_ERROR_QUARANTINE,
-                         trigger: str = AVAILABLE_NOW, sql: str = PROJECTION_SQL) -> DataFrame:
+                         trigger: str = AVAILABLE_NOW, sql: str = PROJECTION_SQL,
+                         source: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
     """Topic → device tuples → SQL → printed insert changes.
 
     There is no blank filter: a blank message is malformed. Each micro-batch
@@ -72,7 +78,7 @@ def device_sql_changelog(spark: SparkSession, folder: str,
     prints ``(true,din,type,version)`` lines.
     """
     run = run_folder(spark, "device_sql_changelog")
-    parsed = dev.with_report(_topic_stream(spark, folder))
+    parsed = dev.with_report(_topic_stream(spark, folder, source, dedupe))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -98,7 +104,8 @@ def device_sql_changelog(spark: SparkSession, folder: str,
 def device_view_sql(spark: SparkSession, folder: str,
                     sql: str = (f"SELECT type, COUNT(*) AS reports, "
                                 f"approx_count_distinct(din) AS devices FROM {DEVICE_VIEW} GROUP BY type"),
-                    trigger: str = AVAILABLE_NOW) -> DataFrame:
+                    trigger: str = AVAILABLE_NOW, source: DataFrame | None = None,
+                    dedupe: bool = True) -> DataFrame:
     """Register the stream of valid device tuples as the view
     ``device_reports`` and run a user's SQL over it continuously.
 
@@ -108,7 +115,7 @@ def device_view_sql(spark: SparkSession, folder: str,
     out.
     """
     run = run_folder(spark, "device_view_sql")
-    valid = dev.valid_reports(_topic_stream(spark, folder), keep=[])
+    valid = dev.valid_reports(_topic_stream(spark, folder, source, dedupe), keep=[])
     register_stream_view(valid, DEVICE_VIEW, DEVICE_VIEW_COLUMNS)
     result = sql_over_stream(spark, sql)
     mode = "complete" if result.isStreaming and _has_aggregate(result) else "append"
@@ -132,11 +139,12 @@ def _has_aggregate(df: DataFrame) -> bool:
 
 # ----------------------------------------------------------- topic relays
 
-def _relay(spark: SparkSession, folder: str, job: str, with_timestamp: bool,
-           on_error: str, trigger: str, target: TopicTarget | None) -> DataFrame:
+def _relay(spark: SparkSession, folder: str | None, job: str, with_timestamp: bool,
+           on_error: str, trigger: str, target: TopicTarget | None,
+           source: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
     run = run_folder(spark, job)
     target = target or TopicTarget(topic="device-info", landing=f"{run}/topic")
-    parsed = dev.with_report(dev.filter_not_blank(_topic_stream(spark, folder)))
+    parsed = dev.with_report(dev.filter_not_blank(_topic_stream(spark, folder, source, dedupe)))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -163,26 +171,31 @@ def _relay(spark: SparkSession, folder: str, job: str, with_timestamp: bool,
 
 def device_topic_relay(spark: SparkSession, folder: str,
                        on_error: str = dev.ON_ERROR_QUARANTINE, trigger: str = AVAILABLE_NOW,
-                       target: TopicTarget | None = None) -> DataFrame:
+                       target: TopicTarget | None = None, source: DataFrame | None = None,
+                       dedupe: bool = True) -> DataFrame:
     """Topic → non-blank → device records → JSON messages without key on the
     output topic; returns the published messages decoded."""
-    return _relay(spark, folder, "device_topic_relay", False, on_error, trigger, target)
+    return _relay(spark, folder, "device_topic_relay", False, on_error, trigger, target,
+                  source, dedupe)
 
 
 def device_topic_relay_timestamped(spark: SparkSession, folder: str,
                                    on_error: str = dev.ON_ERROR_QUARANTINE,
                                    trigger: str = AVAILABLE_NOW,
-                                   target: TopicTarget | None = None) -> DataFrame:
+                                   target: TopicTarget | None = None,
+                                   source: DataFrame | None = None,
+                                   dedupe: bool = True) -> DataFrame:
     """The relay with each source record's time carried in a message header."""
     return _relay(spark, folder, "device_topic_relay_timestamped", True, on_error,
-                  trigger, target)
+                  trigger, target, source, dedupe)
 
 
 # ----------------------------------------------------------- device table
 
 def device_table_upsert(spark: SparkSession, folder: str,
                         on_error: str = dev.ON_ERROR_QUARANTINE,
-                        trigger: str = AVAILABLE_NOW, table=None) -> DataFrame:
+                        trigger: str = AVAILABLE_NOW, table=None,
+                        source: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
     """Merge each device's latest valid report into the device table keyed
     by ``din``; other rows stay. Every micro-batch is reduced to one row per
     device before the merge, and a report only replaces a row written from
@@ -192,7 +205,7 @@ def device_table_upsert(spark: SparkSession, folder: str,
     if table is None:
         table = FileDeviceTable(f"{run}/device_info")
         table.initialize(read_table(spark, folder, "device_info"))
-    parsed = dev.with_report(dev.filter_not_blank(_topic_stream(spark, folder)))
+    parsed = dev.with_report(dev.filter_not_blank(_topic_stream(spark, folder, source, dedupe)))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -212,12 +225,13 @@ def device_table_upsert(spark: SparkSession, folder: str,
 
 def device_table_append(spark: SparkSession, folder: str,
                         on_error: str = dev.ON_ERROR_QUARANTINE,
-                        trigger: str = AVAILABLE_NOW, table=None) -> DataFrame:
+                        trigger: str = AVAILABLE_NOW, table=None,
+                        source: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
     """Insert one row per valid report into an append-only device table
     (at least once: a replay after a failure may repeat rows)."""
     run = run_folder(spark, "device_table_append")
     table = table or FileDeviceTable(f"{run}/device_log")
-    parsed = dev.with_report(dev.filter_not_blank(_topic_stream(spark, folder)))
+    parsed = dev.with_report(dev.filter_not_blank(_topic_stream(spark, folder, source, dedupe)))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -238,12 +252,13 @@ APPEND_ROW_TYPE = "din STRING, type STRING, version STRING"
 def append_device_stream(spark: SparkSession, folder: str,
                          on_error: str = dev.ON_ERROR_QUARANTINE,
                          trigger: str = AVAILABLE_NOW,
-                         row_type: str = APPEND_ROW_TYPE) -> DataFrame:
+                         row_type: str = APPEND_ROW_TYPE, source: DataFrame | None = None,
+                         dedupe: bool = True) -> DataFrame:
     """The insert-only projection as rows of a declared type, written in
     append mode. The declared type is checked against the query before the
     stream starts. No blank filter: a blank message is invalid."""
     run = run_folder(spark, "append_device_stream")
-    parsed = dev.with_report(_topic_stream(spark, folder))
+    parsed = dev.with_report(_topic_stream(spark, folder, source, dedupe))
     projection = parsed.select(F.col("report.din").alias("din"),
                                F.col("report.type").alias("type"),
                                F.col("report.version").alias("version"))
@@ -264,8 +279,9 @@ def append_device_stream(spark: SparkSession, folder: str,
 
 # ----------------------------------------------------------- archives
 
-def device_topic_hourly_archive(spark: SparkSession, folder: str,
-                                trigger: str = AVAILABLE_NOW) -> DataFrame:
+def device_topic_hourly_archive(spark: SparkSession, folder: str | None,
+                                trigger: str = AVAILABLE_NOW,
+                                source: DataFrame | None = None) -> DataFrame:
     """Every raw record, unparsed, in hourly folders by record time.
 
     Each micro-batch appends only records the archive does not hold yet
@@ -275,9 +291,9 @@ def device_topic_hourly_archive(spark: SparkSession, folder: str,
     prepare_session(spark)
     run = run_folder(spark, "device_topic_hourly_archive")
     archive = f"{run}/archive"
-    stream = read_table_stream(spark, folder, "device_messages").select(
-        hour_bucket(F.col("timestamp")).alias("bucket"), *dev.RECORD_KEY, "key", "value",
-        F.col("timestamp").alias("ts"))
+    stream = source if source is not None else read_table_stream(spark, folder, "device_messages")
+    stream = stream.select(hour_bucket(F.col("timestamp")).alias("bucket"), *dev.RECORD_KEY,
+                           "key", "value", F.col("timestamp").alias("ts"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         append_new_rows(batch, archive, dev.RECORD_KEY, "bucket")
@@ -319,13 +335,14 @@ def load_topic_increment(spark: SparkSession, stream: DataFrame, table: str,
 # ----------------------------------------------------------- keyed state
 
 def device_report_count_changelog(spark: SparkSession, folder: str,
-                                  trigger: str = AVAILABLE_NOW) -> DataFrame:
+                                  trigger: str = AVAILABLE_NOW, source: DataFrame | None = None,
+                                  dedupe: bool = True) -> DataFrame:
     """Running count of valid reports per device as a changelog: the first
     count is added; every change retracts the old count, then adds the new.
     Prints ``(true|false,din,reports)`` lines and returns the table the
     changelog maintains."""
     run = run_folder(spark, "device_report_count_changelog")
-    valid = dev.valid_reports(_topic_stream(spark, folder), keep=[])
+    valid = dev.valid_reports(_topic_stream(spark, folder, source, dedupe), keep=[])
     changes = running_count_changelog(valid)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -345,13 +362,15 @@ def device_report_count_changelog(spark: SparkSession, folder: str,
 
 def device_report_count_expiring(spark: SparkSession, folder: str,
                                  idle_seconds: int = 360, late_horizon: str = "2 hours",
-                                 trigger: str = AVAILABLE_NOW) -> DataFrame:
+                                 trigger: str = AVAILABLE_NOW,
+                                 source: DataFrame | None = None,
+                                 dedupe: bool = True) -> DataFrame:
     """Per device, runs of reports: a report more than ``idle_seconds`` after
     the device's previous one starts a new count from zero. Emits run changes
     as a changelog and forgets a device once it has been quiet for the idle
     time plus the lateness horizon. Returns the folded runs."""
     run = run_folder(spark, "device_report_count_expiring")
-    valid = dev.valid_reports(_topic_stream(spark, folder), keep=["timestamp"])
+    valid = dev.valid_reports(_topic_stream(spark, folder, source, dedupe), keep=["timestamp"])
     changes = expiring_run_changelog(valid, idle_seconds, late_horizon)
 
     def emit(batch: DataFrame, batch_id: int) -> None:

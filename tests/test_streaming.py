@@ -132,3 +132,14 @@ def test_stateful_streams_equal_batch_results(spark, odd_dir):
                 device_reports.device_report_runs(spark, odd_dir))
     assert same(device_streams.device_report_count_changelog(spark, odd_dir),
                 device_reports.device_report_counts(spark, odd_dir))
+
+
+def test_relay_takes_any_topic_stream(spark, scratch):
+    from driftwood.plans.device_streams import device_topic_relay_timestamped
+    landing = f"{scratch}/landing"
+    land(spark, landing, [record(1, "a", 0, "1.10"), record(2, "b", 5),
+                          (None, " ", "t", 0, 3, T0, 0, [])])
+    out = device_topic_relay_timestamped(
+        spark, None, source=read_landing_stream(spark, landing, TOPIC_SCHEMA), dedupe=False)
+    rows = sorted((r.din, r.device_version, r.source_ts) for r in out.collect())
+    assert rows == [("a", "1.10", T0), ("b", "1.0", T0 + dt.timedelta(seconds=5))]
