@@ -126,3 +126,12 @@ LABEL_RAW_MESSAGES_SQL = """
 SELECT DISTINCT topic, "partition", "offset", 'Stream Value ========== ' || value AS labeled
 FROM device_messages
 """
+
+
+def device_table_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices whose table row differs from what they last reported, plus
+    reporting devices missing from the table and table rows that never
+    report."""
+    records = _records(spark, folder, [*dev.RECORD_KEY, "value", "timestamp"])
+    latest = dev.latest_report_per_device(dev.valid_reports(records))
+    return dev.device_table_drift(latest, read_table(spark, folder, "device_info"))

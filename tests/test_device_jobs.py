@@ -139,3 +139,24 @@ def test_approx_distinct_devices_hourly(spark, odd_dir, records):
     assert set(got) == set(exact)
     for hour, dins in exact.items():
         assert abs(got[hour] - len(dins)) <= 0.1 * len(dins)
+
+
+def test_device_table_drift(spark, odd_dir, records):
+    best = {}
+    for r in valid(records):
+        din = r["report"][1]
+        if din not in best or arrival(r) > arrival(best[din]):
+            best[din] = r
+    table = {r["din"]: r["device_version"] for r in table_rows(odd_dir, "device_info")}
+    want = []
+    for din in set(best) | set(table):
+        rep = best.get(din)
+        version = rep["report"][3] if rep else None
+        if rep is None:
+            status = "silent"
+        elif din not in table:
+            status = "unregistered"
+        else:
+            status = "current" if table[din] == version else "stale"
+        want.append((din, status, table.get(din), version, rep["timestamp"] if rep else None))
+    assert spark_bag(q.device_table_drift(spark, odd_dir)) == bag(want)
