@@ -16,6 +16,7 @@ from driftwood.functions.text import is_not_blank, label_raw
 from driftwood.functions.timecols import utc_hour
 from driftwood.operators.ordered import (DEFAULT_BUCKET_SECONDS, gap_sessions,
                                          with_previous)
+from driftwood.operators.windows import sliding_window_counts
 
 RECORD_KEY = ["topic", "partition", "offset"]
 # Arrival order of records: record time, then partition, then offset.
@@ -158,16 +159,6 @@ def latest_report_per_device(reports: DataFrame) -> DataFrame:
                     F.col("m.timestamp").alias("last_ts")))
 
 
-def sliding_window_counts(df: DataFrame, time_col: str, key: str, out_col: str,
-                          size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
-    """Rows per key in sliding windows ``[start, start + size)`` that start
-    every ``slide``; each row falls in size/slide windows."""
-    return (df.groupBy(F.window(time_col, size, slide).alias("w"), key)
-              .agg(F.count(F.lit(1)).alias(out_col))
-              .select(F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), key, out_col))
-
-
 def device_type_sliding_counts(reports: DataFrame) -> DataFrame:
     """Valid reports per type in 5-second windows sliding by 1 second.
 

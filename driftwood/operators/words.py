@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.text import split_words
 from driftwood.functions.timecols import utc_hour
-from driftwood.operators.devices import sliding_window_counts
+from driftwood.operators.windows import sliding_window_counts
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from driftwood.operators import devices as dev
 from driftwood.session import prepare_session, run_folder
 from driftwood.sinks.files import (append_new_rows, read_batches, write_batch_parquet,
                                    write_text_lines)
-from driftwood.sinks.tables import FileDeviceTable, latest_per_key as latest_report_rows
+from driftwood.sinks.tables import FileDeviceTable, latest_report_rows
 from driftwood.sinks.topic import (TopicTarget, header_ts, read_landed_output,
                                    source_ts_headers, write_topic_batch)
 from driftwood.sources.tables import read_table, read_table_stream

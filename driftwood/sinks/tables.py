@@ -21,7 +21,7 @@ from driftwood.sinks.files import path_exists
 ORDER_FIELDS = ["timestamp", "partition", "offset"]
 
 
-def latest_per_key(rows: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
+def latest_report_rows(rows: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
     """The last row per key by ``order``, with an ``_order`` struct column."""
     best = F.max(F.struct(F.struct(*order).alias("_order"), *values))
     return (rows.groupBy(key).agg(best.alias("_b"))
@@ -83,7 +83,7 @@ class FileDeviceTable:
         return df if with_order else df.drop("_order")
 
     def upsert_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge one batch of ``latest_per_key`` rows as version batch_id + 1."""
+        """Merge one batch of ``latest_report_rows`` rows as version batch_id + 1."""
         spark = updates.sparkSession
         base_versions = [v for v in self._versions(spark) if v <= batch_id]
         base = spark.read.parquet(self._version_path(base_versions[-1]))

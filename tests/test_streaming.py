@@ -11,7 +11,7 @@ import pytest
 from driftwood.operators import devices as dev
 from driftwood.plans.device_streams import load_topic_increment, read_archive
 from driftwood.sinks.files import read_batches, write_batch_parquet
-from driftwood.sinks.tables import FileDeviceTable, latest_per_key
+from driftwood.sinks.tables import FileDeviceTable, latest_report_rows
 from driftwood.sources.tables import TOPIC_SCHEMA, read_landing_stream
 from driftwood.streaming.runner import run_with_restarts, start_query
 from driftwood.streaming.state import (expiring_run_changelog, fold_changes,
@@ -83,7 +83,7 @@ def test_upsert_keeps_last_report_and_ignores_replays(spark, scratch):
     def batch(rows):
         df = spark.createDataFrame([(d, T0 + dt.timedelta(seconds=s), 0, s, "lamp", v)
                                     for s, d, v in rows], schema)
-        return latest_per_key(df, "din", ["timestamp", "partition", "offset"],
+        return latest_report_rows(df, "din", ["timestamp", "partition", "offset"],
                               ["device_type", "device_version"])
 
     table.upsert_batch(batch([(1, "d1", "1.0"), (2, "d2", "1.0"), (3, "d1", "1.1")]), 0)
