@@ -25,8 +25,10 @@ def utc_hour(ts: Column) -> Column:
 def hour_bucket(ts: Column) -> Column:
     """The UTC hour of a timestamp as ``yyyy-MM-dd--HH``."""
     micros = F.unix_micros(ts)
-    day = F.date_from_unix_date(F.floor(micros / _MICROS_PER_DAY).cast("int"))
-    hour = F.floor(F.pmod(micros, F.lit(_MICROS_PER_DAY)) / _MICROS_PER_HOUR)
+    in_day = F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    # Exact integer division: the numerator is a whole number of days.
+    day = F.date_from_unix_date(((micros - in_day) / _MICROS_PER_DAY).cast("int"))
+    hour = ((in_day - F.pmod(in_day, F.lit(_MICROS_PER_HOUR))) / _MICROS_PER_HOUR).cast("int")
     return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("--"),
                     F.lpad(hour.cast("string"), 2, "0"))
 
