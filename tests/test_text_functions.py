@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from driftwood.functions.text import is_not_blank, label_raw, split_words
@@ -73,3 +75,23 @@ def test_hour_helpers(spark):
 def test_access_time_buckets(spark, text, bucket):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(hour_bucket(parse_access_time(F.col("t"))).alias("b")).first().b == bucket
+
+
+_line = st.text(alphabet=st.sampled_from(["a", "B", ",", " ", "\t", "\n", "\x0b", "\x0c", "\r",
+                                          " ", "　", " ", "é"]), max_size=12)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(_line, min_size=1, max_size=25))
+def test_split_words_matches_python(spark, lines):
+    import re
+    sep = "[ \t\n\x0b\f\r]"
+
+    def expected(line):
+        if line and re.fullmatch(sep + "+", line):
+            return []
+        return re.split(sep, re.sub(sep + r"+\Z", "", line))
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    got = [r.w for r in df.select("i", split_words(F.col("value")).alias("w")).orderBy("i").collect()]
+    assert got == [expected(v) for v in lines]
