@@ -49,10 +49,12 @@ def append_new_rows(batch: DataFrame, table: str, keys: list[str],
 
     The table is partitioned by ``partition_col``; only the partitions the
     batch touches are read back to find keys already present, so replaying a
-    batch after a failure adds nothing and each row lands exactly once.
+    batch after a failure adds nothing and each row lands exactly once. Rows
+    of the batch that share a key must be verbatim copies; equal rows are
+    removed with a hash aggregation.
     """
     spark = batch.sparkSession
-    batch = batch.dropDuplicates(keys)
+    batch = batch.distinct()
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     existing = _existing_partitions(spark, table, partition_col, touched)
     if existing:

@@ -1,7 +1,6 @@
 """Word jobs against their reference SQL (DuckDB) and exact counts."""
 
 import collections
-import datetime as dt
 import re
 
 import duckdb
