@@ -143,3 +143,26 @@ def test_relay_takes_any_topic_stream(spark, scratch):
         spark, None, source=read_landing_stream(spark, landing, TOPIC_SCHEMA), dedupe=False)
     rows = sorted((r.din, r.device_version, r.source_ts) for r in out.collect())
     assert rows == [("a", "1.10", T0), ("b", "1.0", T0 + dt.timedelta(seconds=5))]
+
+
+def test_view_sql_runs_user_queries(spark, scratch):
+    from driftwood.plans.device_streams import device_view_sql
+    landing = f"{scratch}/landing"
+    land(spark, landing, [record(1, "a", 0), record(2, "b", 1), record(3, "a", 2, "2.0"),
+                          (None, "oops", "t", 0, 4, T0, 0, [])])
+    source = read_landing_stream(spark, landing, TOPIC_SCHEMA)
+    rows = device_view_sql(spark, None, "SELECT din, version FROM device_reports WHERE din = 'a'",
+                           source=source).collect()
+    assert sorted((r.din, r.version) for r in rows) == [("a", "1.0"), ("a", "2.0")]
+    counts = device_view_sql(spark, None, source=read_landing_stream(spark, landing, TOPIC_SCHEMA))
+    assert sorted((r.type, r.reports, r.devices) for r in counts.collect()) == [("lamp", 3, 2)]
+
+
+def test_keyed_collection_replaces_written_ids(spark, scratch):
+    from driftwood.sinks.documents import DocumentCollection
+    target = DocumentCollection(f"{scratch}/collection")
+    schema = "_id string, id string, type string"
+    target.replace_keyed(spark.createDataFrame([("1", "1", "A"), ("2", "2", None)], schema))
+    target.replace_keyed(spark.createDataFrame([("2", "2", "B"), ("3", "3", "C")], schema))
+    rows = sorted(tuple(r) for r in target.read_keyed(spark, schema).collect())
+    assert rows == [("1", "1", "A"), ("2", "2", "B"), ("3", "3", "C")]
