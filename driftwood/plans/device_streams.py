@@ -105,20 +105,21 @@ def device_view_sql(spark: SparkSession, folder: str,
                     sql: str = (f"SELECT type, COUNT(*) AS reports, "
                                 f"approx_count_distinct(din) AS devices FROM {DEVICE_VIEW} GROUP BY type"),
                     trigger: str = AVAILABLE_NOW, source: DataFrame | None = None,
-                    dedupe: bool = True) -> DataFrame:
+                    dedupe: bool = True, output_mode: str | None = None) -> DataFrame:
     """Register the stream of valid device tuples as the view
     ``device_reports`` and run a user's SQL over it continuously.
 
-    The result is kept in complete mode, so every micro-batch writes the
-    whole current answer; the job returns the last one. The default query
-    counts reports and distinct devices per type. Invalid reports are left
-    out.
+    An aggregating query runs in complete mode, so every micro-batch writes
+    the whole current answer and the job returns the last one; other queries
+    run in append mode and the job returns every row. ``output_mode``
+    overrides the choice. The default query counts reports and estimates
+    distinct devices per type. Invalid reports are left out.
     """
     run = run_folder(spark, "device_view_sql")
     valid = dev.valid_reports(_topic_stream(spark, folder, source, dedupe), keep=[])
     register_stream_view(valid, DEVICE_VIEW, DEVICE_VIEW_COLUMNS)
     result = sql_over_stream(spark, sql)
-    mode = "complete" if result.isStreaming and _has_aggregate(result) else "append"
+    mode = output_mode or ("complete" if _has_aggregate(result) else "append")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch_parquet(batch, f"{run}/result", batch_id)
@@ -133,6 +134,8 @@ def device_view_sql(spark: SparkSession, folder: str,
 
 
 def _has_aggregate(df: DataFrame) -> bool:
+    """Whether the query aggregates; a streaming aggregation without a
+    watermark cannot run in append mode."""
     plan = df._jdf.queryExecution().analyzed().toString()
     return "Aggregate" in plan
 
