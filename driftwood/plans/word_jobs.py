@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from driftwood.functions.timecols import hour_bucket
 from driftwood.operators import words as w
 from driftwood.session import prepare_session, run_folder
-from driftwood.sinks.files import (latest_per_key, read_batches, write_batch_parquet,
+from driftwood.sinks.files import (latest_value_per_key, read_batches, write_batch_parquet,
                                    write_text_lines)
 from driftwood.sources.tables import read_table, read_table_stream
 from driftwood.streaming.runner import AVAILABLE_NOW, dedupe_stream, run_with_restarts, start_query
@@ -104,11 +104,14 @@ def _windowed_updates(spark: SparkSession, folder: str, job: str, trigger: str,
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         if hourly_files:
-            # Each batch adds a file per touched hour folder; a replay
-            # rewrites the same batch's files.
+            # Each batch adds one file per touched hour folder; a replay
+            # rewrites the same batch's files. The output of a stateful
+            # micro-batch is planned without adaptive execution, so the rows
+            # are hash-partitioned by bucket explicitly; the micro-batch size
+            # bounds what one bucket holds.
             rows = batch.select(hour_bucket(F.col("window_start")).alias("bucket"),
                                 "window_start", "window_end", "word", "count")
-            (rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", "bucket")
+            (rows.withColumn("batch", F.lit(batch_id)).repartition("bucket")
                  .write.mode("overwrite").partitionBy("bucket", "batch")
                  .option("partitionOverwriteMode", "dynamic").parquet(updates))
             return
@@ -133,10 +136,14 @@ def windowed_word_count(spark: SparkSession, folder: str,
     last emitted count of each window and word.
     """
     _, updates = _windowed_updates(spark, folder, "windowed_word_count", trigger, False)
-    log = read_batches(spark, updates, "window_start TIMESTAMP, window_end TIMESTAMP, "
-                                       "word STRING, count BIGINT, line STRING")
-    return latest_per_key(log, ["window_start", "word"]).select(
-        "window_start", "window_end", "word", "count", "line")
+    log = read_batches(spark, updates, "window_start TIMESTAMP, word STRING, count BIGINT")
+    final = latest_value_per_key(log, ["window_start", "word"], "count")
+    return final.select("window_start", _window_end(), "word", "count",
+                        w.render_word_count(F.col("word"), F.col("count")).alias("line"))
+
+
+def _window_end():
+    return (F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).alias("window_end")
 
 
 def windowed_word_count_hourly_files(spark: SparkSession, folder: str,
@@ -146,11 +153,11 @@ def windowed_word_count_hourly_files(spark: SparkSession, folder: str,
     count per window and word with the folder it is in."""
     _, updates = _windowed_updates(spark, folder, "windowed_word_count_hourly_files",
                                    trigger, True)
-    log = (spark.read.schema("window_start TIMESTAMP, window_end TIMESTAMP, word STRING, "
-                             "count BIGINT, bucket STRING, batch BIGINT")
+    log = (spark.read.schema("window_start TIMESTAMP, word STRING, count BIGINT, "
+                             "bucket STRING, batch BIGINT")
            .option("basePath", updates).parquet(f"{updates}/bucket=*/batch=*"))
-    return latest_per_key(log, ["window_start", "word"]).select(
-        "bucket", "window_start", "window_end", "word", "count")
+    final = latest_value_per_key(log, ["bucket", "window_start", "word"], "count")
+    return final.select("bucket", "window_start", _window_end(), "word", "count")
 
 
 def word_totals(spark: SparkSession, folder: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
@@ -169,4 +176,4 @@ def word_totals(spark: SparkSession, folder: str, trigger: str = AVAILABLE_NOW)
     run_with_restarts(lambda: start_query(totals, f"{run}/checkpoint", trigger=trigger,
                                           output_mode="update", foreach_batch=emit))
     log = read_batches(spark, f"{run}/updates", "word STRING, count BIGINT")
-    return latest_per_key(log, ["word"])
+    return latest_value_per_key(log, ["word"], "count")

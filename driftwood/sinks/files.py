@@ -35,12 +35,12 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
             .option("basePath", folder).parquet(f"{folder}/batch=*"))
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch") -> DataFrame:
-    """Fold an update log: the row with the greatest ``order`` per key."""
-    others = [c for c in updates.columns if c not in keys and c != order]
-    best = F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in others]))
-    return (updates.groupBy(*keys).agg(best.alias("_b"))
-                   .select(*keys, *[F.col(f"_b.{c}").alias(c) for c in others]))
+def latest_value_per_key(updates: DataFrame, keys: list[str], value: str,
+                         order: str = "batch") -> DataFrame:
+    """Fold an update log to one fixed-width ``value`` per key: the one with
+    the greatest ``order``. With a numeric value this is a hash aggregation;
+    other columns should be derived from the key afterwards."""
+    return updates.groupBy(*keys).agg(F.max_by(value, order).alias(value))
 
 
 def append_new_rows(batch: DataFrame, table: str, keys: list[str],
