@@ -221,3 +221,14 @@ def device_table_drift(latest: DataFrame, table: DataFrame) -> DataFrame:
         F.col("t.device_version").alias("table_version"),
         F.col("l.device_version").alias("reported_version"),
         F.col("l.last_ts").alias("last_ts"))
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected records (see ``rejected_reports``) per producer key (the
+    record key as UTF-8 text, null for unkeyed producers) and reason, with
+    the first and last record time. Expects one row per record; counts
+    combine map-side, so a hot producer costs one partial row per task."""
+    return (rejected.groupBy(F.col("key").cast("string").alias("producer"), "reason")
+                    .agg(F.count(F.lit(1)).alias("records"),
+                         F.min("timestamp").alias("first_ts"),
+                         F.max("timestamp").alias("last_ts")))

@@ -135,3 +135,12 @@ def device_table_drift(spark: SparkSession, folder: str) -> DataFrame:
     records = _records(spark, folder, [*dev.RECORD_KEY, "value", "timestamp"])
     latest = dev.latest_report_per_device(dev.valid_reports(records))
     return dev.device_table_drift(latest, read_table(spark, folder, "device_info"))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which producers send rejected reports, why, and over what time span.
+    Only rejected records (a few per cent) cross the dedup shuffle."""
+    records = _records(spark, folder, [*dev.RECORD_KEY, "key", "value", "timestamp"])
+    rejected = dev.rejected_reports(dev.with_report(records)).select(
+        *dev.RECORD_KEY, "key", "timestamp", "reason")
+    return dev.quarantine_summary(distinct_records(rejected))

@@ -160,3 +160,13 @@ def test_device_table_drift(spark, odd_dir, records):
             status = "current" if table[din] == version else "stale"
         want.append((din, status, table.get(din), version, rep["timestamp"] if rep else None))
     assert spark_bag(q.device_table_drift(spark, odd_dir)) == bag(want)
+
+
+def test_quarantine_summary(spark, odd_dir, records):
+    groups = collections.defaultdict(list)
+    for r in records:
+        if r["report"][0] is not None:
+            producer = r["key"].decode("utf-8") if r["key"] is not None else None
+            groups[(producer, r["report"][0])].append(r["timestamp"])
+    want = bag((p, reason, len(ts), min(ts), max(ts)) for (p, reason), ts in groups.items())
+    assert spark_bag(q.quarantine_summary(spark, odd_dir)) == want
