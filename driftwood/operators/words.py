@@ -7,6 +7,8 @@ matters.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +48,13 @@ def sliding_word_counts(tokens: DataFrame, time_col: str = "sent_at",
     return counts.withColumn("line", render_word_count(F.col("word"), F.col("count")))
 
 
-def frequent_words(tokens: DataFrame, support: float = 0.001) -> DataFrame:
-    """Words that make up at least ``support`` of all occurrences, with their
+def frequent_words_exact(tokens: DataFrame, support: float = 0.001) -> DataFrame:
+    """Words that make up at least ``support`` of all occurrences, with exact
     counts.
 
-    Counts are exact: the aggregation combines map-side, so each task sends
-    one row per distinct word it saw. The total is a scalar subquery over
-    those counts, which Spark computes once and inlines into the filter.
+    The aggregation combines map-side, so each task sends one row per
+    distinct word it saw. The total is a scalar subquery over those counts,
+    which Spark computes once and inlines into the filter.
     """
     counts = word_totals(tokens)
     total = counts.agg(F.sum("count"))
@@ -60,6 +62,35 @@ def frequent_words(tokens: DataFrame, support: float = 0.001) -> DataFrame:
                   .select("word", F.col("count").alias("est_count")))
 
 
+def frequent_words(tokens: DataFrame, support: float = 0.001, max_items: int = 20000,
+                   fan_in: int = 1024) -> DataFrame:
+    """Words that make up at least ``support`` of all occurrences, with
+    estimated counts, from frequent-items sketches.
+
+    Each task builds one sketch of at most ``max_items`` items; sketches are
+    merged in a tree (first within ``fan_in`` groups of tasks, then once), so
+    the shuffle carries one fixed-size sketch per task and no merge takes
+    more than about ``fan_in`` sketches. A sketch tracking ``max_items``
+    items errs by at most 3.5/``max_items`` of all occurrences per count
+    (about 0.0002 for the default). Reporting estimates of at least
+    0.75 x ``support`` therefore reports every word at ``support`` or above
+    and none below 0.5 x ``support``.
+    """
+    shard = F.pmod(F.spark_partition_id(), F.lit(fan_in))
+    per_shard = tokens.groupBy(shard.alias("_shard")).agg(
+        F.expr(f"approx_top_k_accumulate(word, {max_items})").alias("_sketch"),
+        F.count(F.lit(1)).alias("_n"))
+    merged = per_shard.agg(
+        F.expr(f"approx_top_k_combine(_sketch, {max_items})").alias("_sketch"),
+        F.sum("_n").alias("_n"))
+    # Estimates of at least 0.75 x support belong to words above 0.5 x support,
+    # of which there are fewer than 2 / support.
+    k = min(max_items, math.ceil(2 / support))
+    top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_sketch, {k})")).alias("t"), "_n")
+    return (top.where(F.col("t.count") >= F.lit(0.75 * support) * F.col("_n"))
+               .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_count")))
+
+
 def approx_distinct_words_hourly(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct words per UTC hour of send time."""
     return (tokens.where(F.col("sent_at").isNotNull())

@@ -79,3 +79,16 @@ def test_distinct_words_hourly_within_bounds(spark, odd_dir, lines):
     assert set(got) == set(exact)
     for hour, ws in exact.items():
         assert abs(got[hour] - len(ws)) <= 0.1 * len(ws)
+
+
+def test_sketch_and_exact_frequent_words_agree(spark, odd_dir):
+    from driftwood.operators import words as w
+    from driftwood.sources.tables import read_table
+    lines = w.distinct_lines(read_table(spark, odd_dir, "text_lines").select("line_id", "value"))
+    tokens = w.tokenize_words(lines)
+    sketch = {r.word: r.est_count for r in w.frequent_words(tokens, support=0.002).collect()}
+    exact = {r.word: r.est_count for r in w.frequent_words_exact(tokens, support=0.002).collect()}
+    assert set(exact) <= set(sketch)
+    n = tokens.count()
+    for word, est in sketch.items():
+        assert abs(est - exact.get(word, est)) <= 0.001 * n
