@@ -70,11 +70,15 @@ def frequent_words(tokens: DataFrame, support: float = 0.001, max_items: int = 2
     Each task builds one sketch of at most ``max_items`` items; sketches are
     merged in a tree (first within ``fan_in`` groups of tasks, then once), so
     the shuffle carries one fixed-size sketch per task and no merge takes
-    more than about ``fan_in`` sketches. A sketch tracking ``max_items``
-    items errs by at most 3.5/``max_items`` of all occurrences per count
-    (about 0.0002 for the default). Reporting estimates of at least
+    more than about ``fan_in`` sketches. A frequent-items sketch errs by at
+    most 3.5 / (its map size) of all occurrences per count; tracking 20000
+    items the map holds at least 16384 entries, so the error is below
+    0.00022 of all occurrences. Reporting estimates of at least
     0.75 x ``support`` therefore reports every word at ``support`` or above
-    and none below 0.5 x ``support``.
+    and none below 0.5 x ``support`` (for the default support of 0.001).
+    The ``k`` passed to the estimate is not a cap on the answer: words whose
+    estimate reaches the threshold each hold more than 0.5 x ``support`` of
+    all occurrences, so there are fewer than 2 / ``support`` of them.
     """
     shard = F.pmod(F.spark_partition_id(), F.lit(fan_in))
     per_shard = tokens.groupBy(shard.alias("_shard")).agg(
@@ -83,8 +87,6 @@ def frequent_words(tokens: DataFrame, support: float = 0.001, max_items: int = 2
     merged = per_shard.agg(
         F.expr(f"approx_top_k_combine(_sketch, {max_items})").alias("_sketch"),
         F.sum("_n").alias("_n"))
-    # Estimates of at least 0.75 x support belong to words above 0.5 x support,
-    # of which there are fewer than 2 / support.
     k = min(max_items, math.ceil(2 / support))
     top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_sketch, {k})")).alias("t"), "_n")
     return (top.where(F.col("t.count") >= F.lit(0.75 * support) * F.col("_n"))
