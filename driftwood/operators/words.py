@@ -87,7 +87,9 @@ def frequent_words(tokens: DataFrame, support: float = 0.001, max_items: int = 2
     merged = per_shard.agg(
         F.expr(f"approx_top_k_combine(_sketch, {max_items})").alias("_sketch"),
         F.sum("_n").alias("_n"))
-    k = min(max_items, math.ceil(2 / support))
+    k = math.ceil(2 / support)
+    if max_items < k:
+        raise ValueError(f"max_items must be at least {k} for support {support}")
     top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_sketch, {k})")).alias("t"), "_n")
     return (top.where(F.col("t.count") >= F.lit(0.75 * support) * F.col("_n"))
                .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_count")))
