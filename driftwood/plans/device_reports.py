@@ -14,18 +14,22 @@ from pyspark.sql import functions as F
 
 from driftwood.operators import devices as dev
 from driftwood.session import prepare_session
-from driftwood.sources.tables import read_table
+from driftwood.sources.tables import read_table, spread_for_cpu
 from driftwood.sources.topic import distinct_records
 
 
-def _records(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+def _records(spark: SparkSession, folder: str, columns: list[str],
+             parses: bool = True) -> DataFrame:
+    """The landed topic's columns; inputs that will be parsed are spread
+    over all cores first when the scan yields few partitions."""
     prepare_session(spark)
-    return read_table(spark, folder, "device_messages").select(*columns)
+    records = read_table(spark, folder, "device_messages").select(*columns)
+    return spread_for_cpu(records) if parses else records
 
 
 def filter_not_blank(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose message is not null or blank, unchanged."""
-    records = _records(spark, folder, [*dev.RECORD_KEY, "value"])
+    records = _records(spark, folder, [*dev.RECORD_KEY, "value"], parses=False)
     return distinct_records(dev.filter_not_blank(records))
 
 
@@ -43,7 +47,7 @@ def extract_device_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw message behind the debug label."""
-    records = _records(spark, folder, [*dev.RECORD_KEY, "value"])
+    records = _records(spark, folder, [*dev.RECORD_KEY, "value"], parses=False)
     return distinct_records(dev.label_raw_messages(records))
 
 

@@ -39,6 +39,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy per-row work.
+
+    Parquet splits at row groups, so a small file can arrive as one or two
+    partitions. When the scan yields fewer partitions than the default
+    parallelism, the rows are redistributed round-robin; large inputs
+    already have more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed table: files added later are picked up by
