@@ -40,14 +40,18 @@ PROJECTION_SQL = f"SELECT din, type, version FROM {DEVICE_VIEW}"
 
 
 def _topic_stream(spark: SparkSession, folder: str | None,
-                  source: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
+                  source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
     """The device topic as a stream: ``source`` when given (for example
     ``read_kafka_stream(...)``), else the landed copy in ``folder``. Landed
-    copies can repeat a record, so they are deduplicated by record key;
-    Kafka records are unique and can pass ``dedupe=False``."""
+    copies can repeat a record, so they are deduplicated by record key:
+    exactly with ``dedupe=True``, or within a horizon such as ``"1 hour"``
+    of arrival to bound the state. Kafka records are unique and can pass
+    ``dedupe=False``."""
     prepare_session(spark)
     stream = source if source is not None else read_table_stream(spark, folder, "device_messages")
-    return dedupe_stream(stream, dev.RECORD_KEY) if dedupe else stream
+    if not dedupe:
+        return stream
+    return dedupe_stream(stream, dev.RECORD_KEY, None if dedupe is True else dedupe)
 
 
 def _split_batch(batch: DataFrame, on_error: str, quarantine: str, batch_id: int) -> DataFrame:
@@ -69,7 +73,7 @@ def _valid_columns(batch: DataFrame) -> DataFrame:
 def device_sql_changelog(spark: SparkSession, folder: str,
                          on_error: str = dev.ON_ERROR_QUARANTINE,
                          trigger: str = AVAILABLE_NOW, sql: str = PROJECTION_SQL,
-                         source: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
+                         source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
     """Topic → device tuples → SQL → printed insert changes.
 
     There is no blank filter: a blank message is malformed. Each micro-batch
@@ -105,7 +109,7 @@ def device_view_sql(spark: SparkSession, folder: str,
                     sql: str = (f"SELECT type, COUNT(*) AS reports, "
                                 f"approx_count_distinct(din) AS devices FROM {DEVICE_VIEW} GROUP BY type"),
                     trigger: str = AVAILABLE_NOW, source: DataFrame | None = None,
-                    dedupe: bool = True, output_mode: str | None = None) -> DataFrame:
+                    dedupe: bool | str = True, output_mode: str | None = None) -> DataFrame:
     """Register the stream of valid device tuples as the view
     ``device_reports`` and run a user's SQL over it continuously.
 
@@ -144,7 +148,7 @@ def _has_aggregate(df: DataFrame) -> bool:
 
 def _relay(spark: SparkSession, folder: str | None, job: str, with_timestamp: bool,
            on_error: str, trigger: str, target: TopicTarget | None,
-           source: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
+           source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
     run = run_folder(spark, job)
     target = target or TopicTarget(topic="device-info", landing=f"{run}/topic")
     parsed = dev.with_report(dev.filter_not_blank(_topic_stream(spark, folder, source, dedupe)))
@@ -175,7 +179,7 @@ def _relay(spark: SparkSession, folder: str | None, job: str, with_timestamp: bo
 def device_topic_relay(spark: SparkSession, folder: str,
                        on_error: str = dev.ON_ERROR_QUARANTINE, trigger: str = AVAILABLE_NOW,
                        target: TopicTarget | None = None, source: DataFrame | None = None,
-                       dedupe: bool = True) -> DataFrame:
+                       dedupe: bool | str = True) -> DataFrame:
     """Topic → non-blank → device records → JSON messages without key on the
     output topic; returns the published messages decoded."""
     return _relay(spark, folder, "device_topic_relay", False, on_error, trigger, target,
@@ -187,7 +191,7 @@ def device_topic_relay_timestamped(spark: SparkSession, folder: str,
                                    trigger: str = AVAILABLE_NOW,
                                    target: TopicTarget | None = None,
                                    source: DataFrame | None = None,
-                                   dedupe: bool = True) -> DataFrame:
+                                   dedupe: bool | str = True) -> DataFrame:
     """The relay with each source record's time carried in a message header."""
     return _relay(spark, folder, "device_topic_relay_timestamped", True, on_error,
                   trigger, target, source, dedupe)
@@ -198,7 +202,7 @@ def device_topic_relay_timestamped(spark: SparkSession, folder: str,
 def device_table_upsert(spark: SparkSession, folder: str,
                         on_error: str = dev.ON_ERROR_QUARANTINE,
                         trigger: str = AVAILABLE_NOW, table=None,
-                        source: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
+                        source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
     """Merge each device's latest valid report into the device table keyed
     by ``din``; other rows stay. Every micro-batch is reduced to one row per
     device before the merge, and a report only replaces a row written from
@@ -229,7 +233,7 @@ def device_table_upsert(spark: SparkSession, folder: str,
 def device_table_append(spark: SparkSession, folder: str,
                         on_error: str = dev.ON_ERROR_QUARANTINE,
                         trigger: str = AVAILABLE_NOW, table=None,
-                        source: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
+                        source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
     """Insert one row per valid report into an append-only device table
     (at least once: a replay after a failure may repeat rows)."""
     run = run_folder(spark, "device_table_append")
@@ -256,7 +260,7 @@ def append_device_stream(spark: SparkSession, folder: str,
                          on_error: str = dev.ON_ERROR_QUARANTINE,
                          trigger: str = AVAILABLE_NOW,
                          row_type: str = APPEND_ROW_TYPE, source: DataFrame | None = None,
-                         dedupe: bool = True) -> DataFrame:
+                         dedupe: bool | str = True) -> DataFrame:
     """The insert-only projection as rows of a declared type, written in
     append mode. The declared type is checked against the query before the
     stream starts. No blank filter: a blank message is invalid."""
@@ -339,7 +343,7 @@ def load_topic_increment(spark: SparkSession, stream: DataFrame, table: str,
 
 def device_report_count_changelog(spark: SparkSession, folder: str,
                                   trigger: str = AVAILABLE_NOW, source: DataFrame | None = None,
-                                  dedupe: bool = True) -> DataFrame:
+                                  dedupe: bool | str = True) -> DataFrame:
     """Running count of valid reports per device as a changelog: the first
     count is added; every change retracts the old count, then adds the new.
     Prints ``(true|false,din,reports)`` lines and returns the table the
@@ -367,7 +371,7 @@ def device_report_count_expiring(spark: SparkSession, folder: str,
                                  idle_seconds: int = 360, late_horizon: str = "2 hours",
                                  trigger: str = AVAILABLE_NOW,
                                  source: DataFrame | None = None,
-                                 dedupe: bool = True) -> DataFrame:
+                                 dedupe: bool | str = True) -> DataFrame:
     """Per device, runs of reports: a report more than ``idle_seconds`` after
     the device's previous one starts a new count from zero. Emits run changes
     as a changelog and forgets a device once it has been quiet for the idle

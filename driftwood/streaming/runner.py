@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger(__name__)
@@ -77,16 +78,19 @@ def run_with_restarts(start: Callable[[], StreamingQuery], *,
             time.sleep(delay_seconds)
 
 
-def dedupe_stream(df: DataFrame, keys: list[str], event_time: str | None = None,
-                  horizon: str | None = None) -> DataFrame:
+def dedupe_stream(df: DataFrame, keys: list[str], horizon: str | None = None) -> DataFrame:
     """Keep the first row of each key in a stream.
 
     Without ``horizon`` every key seen is kept in the state store, which is
-    exact. With ``horizon`` (and ``event_time``) keys are forgotten once the
-    watermark passes them, which bounds the state for sources whose copies
-    arrive close together. Kafka sources need neither: a record's
-    ``(topic, partition, offset)`` is unique there.
+    exact however far apart copies arrive. With ``horizon`` (e.g.
+    ``"1 hour"``) a key is kept only for that long after it arrived, which
+    bounds the state to the keys of one horizon: the watermark runs on
+    arrival time, so no row is ever dropped as late, and copies that arrive
+    further apart than the horizon are both kept. Kafka sources need
+    neither: a record's ``(topic, partition, offset)`` is unique there.
     """
     if horizon:
-        return df.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(keys)
+        arrived = df.withColumn("_arrived", F.current_timestamp())
+        return (arrived.withWatermark("_arrived", horizon)
+                .dropDuplicatesWithinWatermark(keys).drop("_arrived"))
     return df.dropDuplicates(keys)

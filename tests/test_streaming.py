@@ -166,3 +166,21 @@ def test_keyed_collection_replaces_written_ids(spark, scratch):
     target.replace_keyed(spark.createDataFrame([("2", "2", "B"), ("3", "3", "C")], schema))
     rows = sorted(tuple(r) for r in target.read_keyed(spark, schema).collect())
     assert rows == [("1", "1", "A"), ("2", "2", "B"), ("3", "3", "C")]
+
+
+def test_dedupe_within_arrival_horizon_drops_copies_not_late_rows(spark, scratch):
+    from driftwood.streaming.runner import dedupe_stream
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, landing, [record(1, "a", 100), record(1, "a", 100), record(2, "a", 0)])
+    stream = dedupe_stream(read_landing_stream(spark, landing, TOPIC_SCHEMA),
+                           dev.RECORD_KEY, horizon="1 hour")
+
+    def run():
+        run_with_restarts(lambda: start_query(stream.select("offset"), f"{scratch}/ck",
+                                              sink_format="parquet", path=out),
+                          timeout_seconds=300)
+
+    run()
+    land(spark, landing, [record(1, "a", 100), record(3, "a", -7200)])  # a copy and a late row
+    run()
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [1, 2, 3]
