@@ -41,15 +41,17 @@ def jsonld_collection_copy(spark: SparkSession, folder: str, on_error: str = "qu
     return target.read_keyed(spark, KEYED_DOCUMENT_SCHEMA)
 
 
-def access_log_collection_load(spark: SparkSession, folder: str, trigger: str = AVAILABLE_NOW,
-                               target: DocumentCollection | None = None) -> DataFrame:
+def access_log_collection_load(spark: SparkSession, folder: str | None,
+                               trigger: str = AVAILABLE_NOW,
+                               target: DocumentCollection | None = None,
+                               source: DataFrame | None = None) -> DataFrame:
     """Insert every access-log row of the stream as an unkeyed five-field
     document, nulls kept as present null fields, one insert per micro-batch.
     Returns the collection's documents read back."""
     prepare_session(spark)
     run = run_folder(spark, "access_log_collection_load")
     target = target or DocumentCollection(f"{run}/collection")
-    stream = read_table_stream(spark, folder, "access_log")
+    stream = source if source is not None else read_table_stream(spark, folder, "access_log")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         target.insert_batch(batch.select(*ACCESS_FIELDS), batch_id)
@@ -59,15 +61,16 @@ def access_log_collection_load(spark: SparkSession, folder: str, trigger: str =
     return target.read_inserted(spark, ACCESS_LOG_SCHEMA).select(*ACCESS_FIELDS)
 
 
-def access_log_hourly_archive(spark: SparkSession, folder: str,
-                              trigger: str = AVAILABLE_NOW) -> DataFrame:
+def access_log_hourly_archive(spark: SparkSession, folder: str | None,
+                              trigger: str = AVAILABLE_NOW,
+                              source: DataFrame | None = None) -> DataFrame:
     """Write the access-log stream into hourly bucket folders by access
     time, every row as received. Rows whose time cannot be read go to the
     null bucket. The file sink commits each micro-batch once, so a restart
     neither loses nor repeats rows. Returns the archive read back."""
     prepare_session(spark)
     run = run_folder(spark, "access_log_hourly_archive")
-    stream = read_table_stream(spark, folder, "access_log")
+    stream = source if source is not None else read_table_stream(spark, folder, "access_log")
     rows = stream.select(hour_bucket(parse_access_time(F.col("TIME"))).alias("bucket"),
                          *ACCESS_FIELDS)
     archive = f"{run}/archive"

@@ -68,9 +68,16 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "text_lines")
 
 
-def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _line_stream(spark: SparkSession, folder: str | None, source: DataFrame | None = None,
+                 dedupe: bool | str = True) -> DataFrame:
+    """The text lines as a stream: ``source`` when given, else the landed
+    lines in ``folder``; lines landed twice share a ``line_id`` and are kept
+    once (exactly, or within an arrival horizon such as ``"1 hour"``)."""
     prepare_session(spark)
-    return dedupe_stream(read_table_stream(spark, folder, "text_lines"), ["line_id"])
+    stream = source if source is not None else read_table_stream(spark, folder, "text_lines")
+    if not dedupe:
+        return stream
+    return dedupe_stream(stream, ["line_id"], None if dedupe is True else dedupe)
 
 
 # ----------------------------------------------------------------- batch
@@ -95,10 +102,11 @@ def approx_distinct_words_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- streams
 
-def _windowed_updates(spark: SparkSession, folder: str, job: str, trigger: str,
-                      hourly_files: bool) -> tuple[str, str]:
+def _windowed_updates(spark: SparkSession, folder: str | None, job: str, trigger: str,
+                      hourly_files: bool, source: DataFrame | None,
+                      dedupe: bool | str) -> tuple[str, str]:
     run = run_folder(spark, job)
-    tokens = w.tokenize_words(_line_stream(spark, folder), keep=["sent_at"])
+    tokens = w.tokenize_words(_line_stream(spark, folder, source, dedupe), keep=["sent_at"])
     counts = w.sliding_word_counts(tokens)
     updates = f"{run}/{'buckets' if hourly_files else 'updates'}"
 
@@ -125,8 +133,9 @@ def _windowed_updates(spark: SparkSession, folder: str, job: str, trigger: str,
     return run, updates
 
 
-def windowed_word_count(spark: SparkSession, folder: str,
-                        trigger: str = AVAILABLE_NOW) -> DataFrame:
+def windowed_word_count(spark: SparkSession, folder: str | None,
+                        trigger: str = AVAILABLE_NOW, source: DataFrame | None = None,
+                        dedupe: bool | str = True) -> DataFrame:
     """Word counts in 5 s windows sliding by 1 s of send time, printed as
     ``word : count`` lines through one writer.
 
@@ -135,7 +144,8 @@ def windowed_word_count(spark: SparkSession, folder: str,
     (there is no watermark, so window state is kept). The job returns the
     last emitted count of each window and word.
     """
-    _, updates = _windowed_updates(spark, folder, "windowed_word_count", trigger, False)
+    _, updates = _windowed_updates(spark, folder, "windowed_word_count", trigger, False,
+                                   source, dedupe)
     log = read_batches(spark, updates, "window_start TIMESTAMP, word STRING, count BIGINT")
     final = latest_value_per_key(log, ["window_start", "word"], "count")
     return final.select("window_start", _window_end(), "word", "count",
@@ -146,13 +156,15 @@ def _window_end():
     return (F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).alias("window_end")
 
 
-def windowed_word_count_hourly_files(spark: SparkSession, folder: str,
-                                     trigger: str = AVAILABLE_NOW) -> DataFrame:
+def windowed_word_count_hourly_files(spark: SparkSession, folder: str | None,
+                                     trigger: str = AVAILABLE_NOW,
+                                     source: DataFrame | None = None,
+                                     dedupe: bool | str = True) -> DataFrame:
     """The sliding word counts written into hourly bucket folders
     (``bucket=yyyy-MM-dd--HH``, UTC, by window start). Returns the last
     count per window and word with the folder it is in."""
     _, updates = _windowed_updates(spark, folder, "windowed_word_count_hourly_files",
-                                   trigger, True)
+                                   trigger, True, source, dedupe)
     log = (spark.read.schema("window_start TIMESTAMP, word STRING, count BIGINT, "
                              "bucket STRING, batch BIGINT")
            .option("basePath", updates).parquet(f"{updates}/bucket=*/batch=*"))
@@ -160,7 +172,8 @@ def windowed_word_count_hourly_files(spark: SparkSession, folder: str,
     return final.select("bucket", "window_start", _window_end(), "word", "count")
 
 
-def word_totals(spark: SparkSession, folder: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
+def word_totals(spark: SparkSession, folder: str | None, trigger: str = AVAILABLE_NOW,
+                source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
     """Running totals of every word over the whole stream.
 
     A streaming aggregation in update mode: partial counts are combined
@@ -168,7 +181,7 @@ def word_totals(spark: SparkSession, folder: str, trigger: str = AVAILABLE_NOW)
     micro-batch emits the totals it changed. Returns the final totals.
     """
     run = run_folder(spark, "word_totals")
-    totals = w.word_totals(w.tokenize_words(_line_stream(spark, folder)))
+    totals = w.word_totals(w.tokenize_words(_line_stream(spark, folder, source, dedupe)))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch_parquet(batch, f"{run}/updates", batch_id)

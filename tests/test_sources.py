@@ -30,3 +30,17 @@ def test_collection_export_reads(spark, scratch):
     assert [r.jsonld["@id"] if r.jsonld else None for r in rows] == ["urn:1", None]
     docs = documents_as_text(spark, folder).collect()
     assert [d["_id"] for d in docs] == ["65f0", "65f1"]
+
+
+def test_word_totals_over_a_raw_text_stream(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from driftwood.plans.word_jobs import word_totals
+    folder = local_path(f"{scratch}/raw")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as fh:
+        fh.write("a b a\n\nb  \n")
+    stream = read_text_line_stream(spark, folder).withColumn(
+        "line_id", F.lit(None).cast("bigint"))
+    rows = word_totals(spark, None, source=stream, dedupe=False).collect()
+    assert sorted((r.word, r["count"]) for r in rows) == [("", 1), ("a", 2), ("b", 2)]
