@@ -213,4 +213,9 @@ def with_report(df: DataFrame, value: str = "value", out: str = "report") -> Dat
     malformed = F.struct(F.lit(MALFORMED_JSON).alias("reason"),
                          *(F.lit(None).cast("string").alias(n) for n in ("din", "type", "version")))
     report = F.when(on_jvm, _jvm_report(v)).when(v.isNull(), malformed).otherwise(python)
+    # The UDF's result becomes a plain column once Spark extracts the UDF, so
+    # a filter on the report would again be rewritten with a copy of the
+    # parse. An always-true test on the partition id is non-deterministic
+    # and keeps the report computed once, in this projection.
+    report = F.when(F.spark_partition_id() >= 0, report)
     return staged.withColumn(out, report).drop("_on_jvm")
