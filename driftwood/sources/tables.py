@@ -44,12 +44,14 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
     Parquet splits at row groups, so a small file can arrive as one or two
     partitions. When the scan yields fewer partitions than the default
-    parallelism, the rows are redistributed round-robin; large inputs
+    parallelism, the rows are redistributed round-robin over up to eight
+    times as many partitions (never more than the cores); large inputs
     already have more splits than cores and are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits < cores:
+        return df.repartition(min(cores, 8 * splits))
     return df
 
 
