@@ -97,3 +97,34 @@ SELECT strftime(coalesce(
   IP, "TIME", CourseID, Status_Code, Referer
 FROM t
 """
+
+# Reference SQL (DuckDB) for the JSON-LD jobs: jsonld must be a JSON object;
+# @id and @type are string contents, or compact JSON for other values.
+PROJECT_JSONLD_SQL = r"""
+WITH d AS (
+  SELECT _id, doc,
+    CASE WHEN json_valid(doc) AND json_type(doc, '$.jsonld') = 'OBJECT' THEN 1 ELSE 0 END AS has_obj
+  FROM jsonld_docs),
+f AS (
+  SELECT _id, has_obj,
+    json_extract(doc, '$.jsonld."@id"') AS id_json,
+    json_extract(doc, '$.jsonld."@type"') AS type_json
+  FROM d)
+SELECT _id,
+  CASE WHEN has_obj = 1 AND id_json IS NOT NULL AND json_type(id_json) <> 'NULL'
+       THEN CASE WHEN json_type(id_json) = 'VARCHAR' THEN id_json ->> '$' ELSE CAST(id_json AS VARCHAR) END END AS id,
+  CASE WHEN has_obj = 1 AND id_json IS NOT NULL AND json_type(id_json) <> 'NULL'
+        AND type_json IS NOT NULL AND json_type(type_json) <> 'NULL'
+       THEN CASE WHEN json_type(type_json) = 'VARCHAR' THEN type_json ->> '$' ELSE CAST(type_json AS VARCHAR) END END AS type,
+  CASE WHEN has_obj = 0 THEN 'missing_jsonld'
+       WHEN id_json IS NULL OR json_type(id_json) = 'NULL' THEN 'missing_id' END AS reason
+FROM f
+"""
+
+JSONLD_COLLECTION_COPY_SQL = f"""
+WITH p AS ({PROJECT_JSONLD_SQL}),
+ranked AS (
+  SELECT id, type, row_number() OVER (PARTITION BY id ORDER BY _id DESC) AS rn
+  FROM p WHERE reason IS NULL)
+SELECT id AS _id, id, type FROM ranked WHERE rn = 1
+"""

@@ -45,10 +45,17 @@ def test_collection_copy_keeps_greatest_source_per_id(spark, odd_dir):
 
 def duck(folder, sql):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW access_log AS SELECT * FROM read_parquet('{folder}/access_log.parquet')")
+    for name in ("access_log", "jsonld_docs"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return bag(con.execute(sql).fetchall())
 
 
+def test_jsonld_jobs_match_reference_sql(spark, odd_dir):
+    assert spark_bag(q.project_jsonld(spark, odd_dir)) == duck(odd_dir, q.PROJECT_JSONLD_SQL)
+    assert spark_bag(q.jsonld_collection_copy(spark, odd_dir)) == duck(
+        odd_dir, q.JSONLD_COLLECTION_COPY_SQL)
+
+
 def test_access_log_jobs_match_reference_sql(spark, odd_dir):
     assert spark_bag(q.access_log_collection_load(spark, odd_dir)) == duck(
         odd_dir, q.ACCESS_LOG_COLLECTION_LOAD_SQL)
