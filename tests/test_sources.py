@@ -44,3 +44,10 @@ def test_word_totals_over_a_raw_text_stream(spark, scratch):
         "line_id", F.lit(None).cast("bigint"))
     rows = word_totals(spark, None, source=stream, dedupe=False).collect()
     assert sorted((r.word, r["count"]) for r in rows) == [("", 1), ("a", 2), ("b", 2)]
+
+
+def test_command_line_lists_every_job():
+    from driftwood.__main__ import jobs
+    names = set(jobs())
+    assert {"extract_device_reports", "windowed_word_count", "jsonld_collection_copy",
+            "device_table_upsert", "access_log_hourly_archive"} <= names
