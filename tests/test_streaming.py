@@ -184,3 +184,23 @@ def test_dedupe_within_arrival_horizon_drops_copies_not_late_rows(spark, scratch
     land(spark, landing, [record(1, "a", 100), record(3, "a", -7200)])  # a copy and a late row
     run()
     assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
+def test_delivery_streams_equal_batch_extraction(spark, odd_dir):
+    from driftwood.plans import device_reports, device_streams
+    from helpers import bag, spark_bag
+
+    extracted = device_reports.extract_device_reports(spark, odd_dir)
+    fields = spark_bag(extracted.select("din", "type", "version"))
+    assert spark_bag(device_streams.device_topic_relay(spark, odd_dir)) == fields
+    assert spark_bag(device_streams.device_table_append(spark, odd_dir)) == fields
+    assert spark_bag(device_streams.append_device_stream(spark, odd_dir)) == fields
+    assert spark_bag(device_streams.device_sql_changelog(spark, odd_dir)) == bag(
+        (True, *k) for k in fields.elements())
+
+    latest = device_reports.latest_report_per_device(spark, odd_dir).collect()
+    table = {r.din: (r.device_type, r.device_version)
+             for r in spark.read.parquet(f"{odd_dir}/device_info.parquet").collect()}
+    table.update({r.din: (r.device_type, r.device_version) for r in latest})
+    assert spark_bag(device_streams.device_table_upsert(spark, odd_dir)) == bag(
+        (d, *v) for d, v in table.items())
