@@ -95,3 +95,17 @@ def test_split_words_matches_python(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
     got = [r.w for r in df.select("i", split_words(F.col("value")).alias("w")).orderBy("i").collect()]
     assert got == [expected(v) for v in lines]
+
+
+_SPACE_LIKE = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+               *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF, 0x61]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from([chr(c) for c in _SPACE_LIKE]), max_size=4),
+                min_size=1, max_size=30))
+def test_blank_filter_matches_java_whitespace(spark, values):
+    is_ws = spark.sparkContext._jvm.java.lang.Character.isWhitespace
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    got = [r.k for r in df.select("i", is_not_blank(F.col("value")).alias("k")).orderBy("i").collect()]
+    assert got == [any(not is_ws(ord(c)) for c in v) for v in values]
