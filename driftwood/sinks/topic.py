@@ -7,7 +7,7 @@ what a topic export looks like and what tests read back.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,13 @@ LANDED_OUTPUT_SCHEMA = (
 
 @dataclass(frozen=True)
 class TopicTarget:
+    """Where messages go: a Kafka ``topic`` on ``brokers`` (with extra
+    ``kafka.*`` producer ``options``, e.g. security settings), or a landing
+    folder when no broker is given."""
     topic: str
     brokers: str | None = None
     landing: str | None = None
+    options: dict[str, str] = field(default_factory=dict)
 
 
 def source_ts_headers(ts: Column) -> Column:
@@ -48,9 +52,12 @@ def write_topic_batch(batch: DataFrame, target: TopicTarget, batch_id: int) -> N
     cols = [c for c in ("key", "value", "headers") if c in batch.columns]
     out = batch.select(*cols)
     if target.brokers:
+        # An idempotent producer keeps its own retries from duplicating
+        # messages; a replayed micro-batch is still sent again.
+        options = {"kafka.enable.idempotence": "true", **target.options}
         (out.write.format("kafka")
             .option("kafka.bootstrap.servers", target.brokers)
-            .option("topic", target.topic).save())
+            .option("topic", target.topic).options(**options).save())
         return
     if "key" not in cols:
         out = out.withColumn("key", F.lit(None).cast("binary"))
