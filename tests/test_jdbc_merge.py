@@ -1,4 +1,7 @@
-"""The device-table MERGE statement, run in-process on DuckDB tables."""
+"""The device-table MERGE statement, run in-process on DuckDB tables.
+
+The device rows are made up for the test.
+"""
 
 import duckdb
 

@@ -1,4 +1,5 @@
-"""The skew-safe per-key helpers against brute force, on small built rows.
+"""The skew-safe per-key helpers against brute force, on small rows made up
+for the test.
 
 Tiny buckets make every key span many buckets, some of them empty, so the
 carry from one bucket to the next is exercised.

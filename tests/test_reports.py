@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from driftwood.functions.reports import classify_report, with_report
 from helpers import table_rows
 
-# Made-up device reports for the test, including malformed ones on purpose.
+# Device reports made up for the test, including deliberately malformed ones.
 CASES = [
     ('{"din":"d1","type":"lamp","version":"1.0","timestamp":1,"extra":0}', (None, "d1", "lamp", "1.0")),
     ('{"din":12,"type":true,"version":1.10,"timestamp":"+5"}', (None, "12", "true", "1.10")),

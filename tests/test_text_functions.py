@@ -1,3 +1,5 @@
+"""Text expressions on lines and messages made up for the test."""
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
