@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from driftwood.functions.timecols import hour_bucket
 from driftwood.operators import devices as dev
 from driftwood.session import prepare_session, run_folder
-from driftwood.sinks.files import (append_new_rows, read_batches, write_batch_parquet,
-                                   write_text_lines)
+from driftwood.sinks.files import (append_new_rows, read_batches, read_partitioned,
+                                   write_batch_parquet, write_text_lines)
 from driftwood.sinks.tables import FileDeviceTable, latest_report_rows
 from driftwood.sinks.topic import (TopicTarget, header_ts, read_landed_output,
                                    source_ts_headers, write_topic_batch)
@@ -130,7 +130,8 @@ def device_view_sql(spark: SparkSession, folder: str,
 
     run_with_restarts(lambda: start_query(result, f"{run}/checkpoint", trigger=trigger,
                                           output_mode=mode, foreach_batch=emit))
-    out = spark.read.option("basePath", f"{run}/result").parquet(f"{run}/result/batch=*")
+    out = read_partitioned(spark, f"{run}/result", f"{result.schema.toDDL()}, batch BIGINT",
+                           "batch=*")
     if mode == "complete":
         last = out.agg(F.max("batch")).scalar()
         out = out.where(F.col("batch") == last)
@@ -315,8 +316,7 @@ ARCHIVE_SCHEMA = ("topic STRING, `partition` INT, `offset` BIGINT, key BINARY, "
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return (spark.read.schema(ARCHIVE_SCHEMA).option("basePath", archive)
-            .parquet(f"{archive}/bucket=*")
+    return (read_partitioned(spark, archive, ARCHIVE_SCHEMA, "bucket=*")
             .select("bucket", *dev.RECORD_KEY, "key", "value", "ts"))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from driftwood.functions.timecols import hour_bucket
 from driftwood.operators import words as w
 from driftwood.session import prepare_session, run_folder
-from driftwood.sinks.files import (latest_value_per_key, read_batches, write_batch_parquet,
-                                   write_text_lines)
+from driftwood.sinks.files import (latest_value_per_key, read_batches, read_partitioned,
+                                   write_batch_parquet, write_text_lines)
 from driftwood.sources.tables import read_table, read_table_stream
 from driftwood.streaming.runner import AVAILABLE_NOW, dedupe_stream, run_with_restarts, start_query
 
@@ -165,9 +165,8 @@ def windowed_word_count_hourly_files(spark: SparkSession, folder: str | None,
     count per window and word with the folder it is in."""
     _, updates = _windowed_updates(spark, folder, "windowed_word_count_hourly_files",
                                    trigger, True, source, dedupe)
-    log = (spark.read.schema("window_start TIMESTAMP, word STRING, count BIGINT, "
-                             "bucket STRING, batch BIGINT")
-           .option("basePath", updates).parquet(f"{updates}/bucket=*/batch=*"))
+    log = read_partitioned(spark, updates, "window_start TIMESTAMP, word STRING, count BIGINT, "
+                                           "bucket STRING, batch BIGINT", "bucket=*/batch=*")
     final = latest_value_per_key(log, ["bucket", "window_start", "word"], "count")
     return final.select("bucket", "window_start", _window_end(), "word", "count")
 

@@ -30,9 +30,17 @@ def write_batch_parquet(batch: DataFrame, folder: str, batch_id: int,
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read what ``write_batch_parquet`` wrote, with the ``batch`` number."""
-    return (spark.read.schema(f"{schema}, batch BIGINT")
-            .option("basePath", folder).parquet(f"{folder}/batch=*"))
+    """Read what ``write_batch_parquet`` wrote, with the ``batch`` number;
+    empty when no batch was written."""
+    return read_partitioned(spark, folder, f"{schema}, batch BIGINT", "batch=*")
+
+
+def read_partitioned(spark: SparkSession, folder: str, schema: str, pattern: str) -> DataFrame:
+    """Read partition folders matching ``pattern`` under ``folder`` with a
+    declared schema; an empty frame when nothing has been written yet."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(f"{folder}/{pattern}")
 
 
 def latest_value_per_key(updates: DataFrame, keys: list[str], value: str,

@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.sinks.files import read_partitioned
+
 # Header that carries the source record's time, as epoch microseconds text.
 SOURCE_TS_HEADER = "source-ts"
 
@@ -71,5 +73,4 @@ def write_topic_batch(batch: DataFrame, target: TopicTarget, batch_id: int) -> N
 
 def read_landed_output(spark: SparkSession, landing: str) -> DataFrame:
     """All messages landed by ``write_topic_batch``."""
-    return (spark.read.schema(f"{LANDED_OUTPUT_SCHEMA}, batch BIGINT")
-            .option("basePath", landing).parquet(f"{landing}/batch=*"))
+    return read_partitioned(spark, landing, f"{LANDED_OUTPUT_SCHEMA}, batch BIGINT", "batch=*")

@@ -204,3 +204,20 @@ def test_delivery_streams_equal_batch_extraction(spark, odd_dir):
     table.update({r.din: (r.device_type, r.device_version) for r in latest})
     assert spark_bag(device_streams.device_table_upsert(spark, odd_dir)) == bag(
         (d, *v) for d, v in table.items())
+
+
+def test_streams_without_input_return_empty_results(spark, scratch):
+    import os
+
+    from driftwood.plans import device_streams
+    from driftwood.session import local_path
+    landing = f"{scratch}/empty"
+    os.makedirs(local_path(landing))
+
+    def source():
+        return read_landing_stream(spark, landing, TOPIC_SCHEMA)
+
+    assert device_streams.device_topic_relay(spark, None, source=source()).count() == 0
+    assert device_streams.device_view_sql(spark, None, source=source()).count() == 0
+    assert device_streams.device_topic_hourly_archive(spark, None, source=source()).count() == 0
+    assert device_streams.device_report_count_changelog(spark, None, source=source()).count() == 0
