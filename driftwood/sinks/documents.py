@@ -9,12 +9,14 @@ nulls in both cases.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftwood.sinks.files import path_exists
 
 
 class DocumentCollection:
+    """A document collection: unkeyed inserts per micro-batch, keyed
+    replacement by ``_id``, and reading the documents back."""
+
     def __init__(self, path: str | None = None, mongo_options: dict[str, str] | None = None):
         if not path and not mongo_options:
             raise ValueError("a collection needs a folder or connector options")
@@ -87,7 +89,3 @@ class DocumentCollection:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).json(current)
 
-
-def documents_from_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Name positional columns as document fields (all kept, nulls included)."""
-    return df.toDF(*names).select(*[F.col(n) for n in names])

@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from driftwood.sinks.files import path_exists
 
-# The order of reports: later record time wins, then partition, then offset.
-ORDER_FIELDS = ["timestamp", "partition", "offset"]
-
-
 def latest_report_rows(rows: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
     """The last row per key by ``order``, with an ``_order`` struct column."""
     best = F.max(F.struct(F.struct(*order).alias("_order"), *values))

@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-JSONLD_FIELDS_SCHEMA = "_id STRING, jsonld STRUCT<`@id`: STRING, `@type`: STRING>"
-
-
 def read_collection(spark: SparkSession, schema: str, path: str | None = None,
                     mongo_options: dict[str, str] | None = None) -> DataFrame:
     """Scan a whole collection with a declared schema."""
