@@ -104,10 +104,13 @@ def approx_distinct_words_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def _windowed_updates(spark: SparkSession, folder: str | None, job: str, trigger: str,
                       hourly_files: bool, source: DataFrame | None,
-                      dedupe: bool | str) -> tuple[str, str]:
+                      dedupe: bool | str, late_horizon: str | None = None) -> tuple[str, str]:
     run = run_folder(spark, job)
     tokens = w.tokenize_words(_line_stream(spark, folder, source, dedupe), keep=["sent_at"])
+    if late_horizon:
+        tokens = tokens.withWatermark("sent_at", late_horizon)
     counts = w.sliding_word_counts(tokens)
+    mode = "append" if late_horizon else "update"
     updates = f"{run}/{'buckets' if hourly_files else 'updates'}"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -129,23 +132,27 @@ def _windowed_updates(spark: SparkSession, folder: str | None, job: str, trigger
         batch.unpersist()
 
     run_with_restarts(lambda: start_query(counts, f"{run}/checkpoint", trigger=trigger,
-                                          output_mode="update", foreach_batch=emit))
+                                          output_mode=mode, foreach_batch=emit))
     return run, updates
 
 
 def windowed_word_count(spark: SparkSession, folder: str | None,
                         trigger: str = AVAILABLE_NOW, source: DataFrame | None = None,
-                        dedupe: bool | str = True) -> DataFrame:
+                        dedupe: bool | str = True,
+                        late_horizon: str | None = None) -> DataFrame:
     """Word counts in 5 s windows sliding by 1 s of send time, printed as
     ``word : count`` lines through one writer.
 
-    The aggregation runs in update mode: every micro-batch emits the windows
-    it changed, and late lines update their windows however late they are
-    (there is no watermark, so window state is kept). The job returns the
-    last emitted count of each window and word.
+    By default the aggregation runs in update mode: every micro-batch emits
+    the windows it changed, and late lines update their windows however late
+    they are (there is no watermark, so window state is kept). With
+    ``late_horizon`` (e.g. ``"2 hours"``) a watermark bounds the state
+    instead: each window is emitted once, in append mode, when the watermark
+    passes it, and lines later than the horizon are dropped. The job returns
+    the last emitted count of each window and word.
     """
     _, updates = _windowed_updates(spark, folder, "windowed_word_count", trigger, False,
-                                   source, dedupe)
+                                   source, dedupe, late_horizon)
     log = read_batches(spark, updates, "window_start TIMESTAMP, word STRING, count BIGINT")
     final = latest_value_per_key(log, ["window_start", "word"], "count")
     return final.select("window_start", _window_end(), "word", "count",

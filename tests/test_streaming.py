@@ -221,3 +221,22 @@ def test_streams_without_input_return_empty_results(spark, scratch):
     assert device_streams.device_view_sql(spark, None, source=source()).count() == 0
     assert device_streams.device_topic_hourly_archive(spark, None, source=source()).count() == 0
     assert device_streams.device_report_count_changelog(spark, None, source=source()).count() == 0
+
+
+def test_windowed_counts_with_a_late_horizon_emit_final_windows_once(spark, scratch):
+    from driftwood.plans.word_jobs import windowed_word_count
+    from driftwood.sources.tables import TEXT_LINES_SCHEMA
+    landing = f"{scratch}/lines"
+
+    def lines(rows):
+        spark.createDataFrame([(i, T0 + dt.timedelta(seconds=s), v) for i, s, v in rows],
+                              TEXT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    lines([(1, 100, "a"), (2, 102, "a")])
+    lines([(3, 200, "z")])
+    source = read_landing_stream(spark, landing, TEXT_LINES_SCHEMA, max_files_per_trigger=1)
+    got = windowed_word_count(spark, None, source=source, late_horizon="0 seconds")
+    rows = sorted((int((r.window_start - T0).total_seconds()), r["count"])
+                  for r in got.collect() if r.word == "a")
+    # Windows of the first file close once the second file moves the watermark.
+    assert rows == [(96, 1), (97, 1), (98, 2), (99, 2), (100, 2), (101, 1), (102, 1)]
