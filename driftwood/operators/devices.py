@@ -182,12 +182,14 @@ def device_version_changelog(reports: DataFrame,
                     "old_version", F.col("version").alias("new_version")))
 
 
-def approx_distinct_devices_hourly(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct devices per UTC hour (relative
-    standard deviation ``rsd``). Sketches merge map-side, so the shuffle
-    carries one sketch per hour and map task."""
+def approx_distinct_devices_hourly(reports: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct devices per UTC hour from HyperLogLog sketches
+    (``2**lg_config_k`` buckets, about 0.8% standard error at the default;
+    small counts are exact). Each task keeps one compact sketch per hour and
+    the sketches merge after the shuffle."""
     return (reports.groupBy(utc_hour(F.col("timestamp")).alias("hour"))
-                   .agg(F.approx_count_distinct("din", rsd).alias("devices")))
+                   .agg(F.hll_sketch_estimate(F.hll_sketch_agg("din", lg_config_k))
+                        .alias("devices")))
 
 
 def device_report_counts(reports: DataFrame) -> DataFrame:

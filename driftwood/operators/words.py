@@ -95,8 +95,11 @@ def frequent_words(tokens: DataFrame, support: float = 0.001, max_items: int = 2
                .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_count")))
 
 
-def approx_distinct_words_hourly(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct words per UTC hour of send time."""
+def approx_distinct_words_hourly(tokens: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct words per UTC hour of send time from HyperLogLog
+    sketches (about 0.8% standard error at the default; small counts are
+    exact)."""
     return (tokens.where(F.col("sent_at").isNotNull())
                   .groupBy(utc_hour(F.col("sent_at")).alias("hour"))
-                  .agg(F.approx_count_distinct("word", rsd).alias("words")))
+                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k))
+                       .alias("words")))
