@@ -383,8 +383,10 @@ def device_report_count_expiring(spark: SparkSession, folder: str,
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch_parquet(batch, f"{run}/changes", batch_id)
 
+    # Expiry emits nothing, so batches run only for a moved watermark are skipped.
     run_with_restarts(lambda: start_query(changes, f"{run}/checkpoint", trigger=trigger,
-                                          output_mode="update", foreach_batch=emit))
+                                          output_mode="update", foreach_batch=emit,
+                                          no_data_batches=False))
     log = read_batches(spark, f"{run}/changes",
                        "is_add BOOLEAN, din STRING, run_start TIMESTAMP, run_end TIMESTAMP, "
                        "reports BIGINT")

@@ -37,8 +37,14 @@ def start_query(df: DataFrame, checkpoint: str, *, trigger: str = AVAILABLE_NOW,
                 foreach_batch: Callable[[DataFrame, int], None] | None = None,
                 sink_format: str | None = None, path: str | None = None,
                 partition_by: list[str] | None = None,
-                options: dict[str, str] | None = None) -> StreamingQuery:
-    """Start one streaming query writing to a sink format or a batch function."""
+                options: dict[str, str] | None = None,
+                no_data_batches: bool = True) -> StreamingQuery:
+    """Start one streaming query writing to a sink format or a batch function.
+
+    ``no_data_batches=False`` skips the micro-batches Spark runs only because
+    the watermark moved; use it when such a batch cannot emit anything (its
+    state clean-up then happens with the next batch of data).
+    """
     writer = (df.writeStream.option("checkpointLocation", checkpoint)
               .outputMode(output_mode))
     if name:
@@ -52,7 +58,16 @@ def start_query(df: DataFrame, checkpoint: str, *, trigger: str = AVAILABLE_NOW,
         writer = writer.format(sink_format or "parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-    return writer.start(path) if path else writer.start()
+    conf = df.sparkSession.conf
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = conf.get(key, "true")
+    if not no_data_batches:
+        # The query copies the session's settings when it starts.
+        conf.set(key, "false")
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        conf.set(key, previous)
 
 
 def run_with_restarts(start: Callable[[], StreamingQuery], *,
