@@ -240,3 +240,16 @@ def test_windowed_counts_with_a_late_horizon_emit_final_windows_once(spark, scra
                   for r in got.collect() if r.word == "a")
     # Windows of the first file close once the second file moves the watermark.
     assert rows == [(96, 1), (97, 1), (98, 2), (99, 2), (100, 2), (101, 1), (102, 1)]
+
+
+def test_skipping_watermark_batches_leaves_the_session_setting(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, landing, [record(1, "a", 0)])
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, "true")
+    stream = read_landing_stream(spark, landing, TOPIC_SCHEMA).select("offset")
+    run_with_restarts(lambda: start_query(stream, f"{scratch}/ck", sink_format="parquet",
+                                          path=f"{scratch}/out", no_data_batches=False),
+                      timeout_seconds=300)
+    assert spark.conf.get(key, "true") == before
+    assert [r.offset for r in spark.read.parquet(f"{scratch}/out").collect()] == [1]
