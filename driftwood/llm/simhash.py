@@ -117,6 +117,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
             .select("doc_id", "fingerprint", "component_id"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group, that of the smallest doc_id, with its columns."""
+    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").distinct()  # for rows repeated as a whole
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash and group: four-word shingles, four bits."""
     found = near_duplicates(read_table(spark, folder, "documents"))
