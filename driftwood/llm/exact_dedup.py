@@ -13,6 +13,8 @@ BLANKS = r"[\x20\x09-\x0D]+"
 SAMPLE_ROWS = 20_000
 COMMON_ROWS = 10
 SLICES = 64
+#: Code points of a text that its place among the partitions depends on.
+HEAD = 32
 
 
 def normalized(text: Column) -> Column:
@@ -50,8 +52,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.length(text).alias("length"),
                        normalized(F.col("text")).alias("content"))
     in_common = F.xxhash64("content").isin(common) if common else F.lit(False)
-    rows = rows.withColumn("slice", F.when(in_common, part).otherwise(-1)).repartitionByRange("content", "slice")
-    equal = Window.partitionBy("content", "slice")
+    rows = rows.withColumn("slice", F.when(in_common, part).otherwise(-1))
+    # Splitters hold a text's beginning and a hash for texts that begin alike, so that their sample stays small.
+    order = F.left("content", F.lit(HEAD)).alias("head"), F.xxhash64("content").alias("code")
+    rows = rows.select("*", *order).repartitionByRange("head", "code", "slice")
+    equal = Window.partitionBy("head", "code", "slice", "content")
     best_first = equal.orderBy(F.desc("length"), "doc_id")
     everyone = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     found = stored(rows.select(
