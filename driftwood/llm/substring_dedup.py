@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwood.llm.tables import read_table, stored
+from driftwood.llm.tables import read_table
 
 SAMPLE_BYTES = 24
 #: Suffixes looked at together; their places fit into the low bits of a hash.
@@ -194,15 +194,18 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Null counts as empty; shorter texts stay whole. A row that is repeated
     counts once and is returned as often. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    # Without nulls in the key, both joins below read the texts from one shuffle.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"),
+                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     shared = (_sampled(texts, length).withColumn("n", F.count("*").over(Window.partitionBy("bucket")))
               .filter("n > 1").groupBy("doc_id")
               .agg(F.collect_list(F.struct("bucket", "start", "suffixes")).alias("samples")))
     spans = _with_bytes(texts.join(shared, "doc_id"), length)
     # A document's spans are bounded by its length.
-    repeats = stored(_repeated(spans.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start"), length)
-                     .groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans")), "repeated-passages")
-    return _without(texts.join(repeats, "doc_id", "left"))
+    repeats = (_repeated(spans.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start"), length)
+               .groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans")))
+    return (_without(texts.join(repeats, "doc_id", "left"))
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(-1 << 63))))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
