@@ -48,7 +48,6 @@ REPORT_SCHEMA = StructType([StructField(n, StringType())
 # of the JVM regular expression, whose repeated groups recurse per item.
 JVM_PATH_MAX_LENGTH = 2048
 
-_INT64_MIN = -(2 ** 63)
 _INT64_MAX = 2 ** 63 - 1
 
 
@@ -57,13 +56,14 @@ def _strict_object_pattern() -> str:
     one strict JSON object whose report fields hold a string, an integer, a
     boolean or null, and whose other members hold a scalar or a flat object
     or array of scalars. String escapes of UTF-16 surrogates and the integer
-    ``-0`` are left to the Python path."""
+    ``-0`` are left to the Python path, as are numbers of more than 300
+    digits, which the JVM's parser may refuse."""
     ws = r"[ \t\n\r]*+"
     char = r'[^"\\\x00-\x1F]'
     escape = r'\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{4})'
     string = f'"{char}*+(?:{escape}{char}*+)*+"'
-    number = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-    integer = r"(?:0|-?[1-9][0-9]*+)"
+    number = r"-?+(?:0|[1-9][0-9]{0,300}+)(?:\.[0-9]{1,300}+)?+(?:[eE][+-]?+[0-9]{1,300}+)?+(?![0-9])"
+    integer = r"(?:0|-?[1-9][0-9]{0,300}+)(?![0-9])"
     scalar = f"(?:{string}|{number}|true|false|null)"
     flat_object = (rf"\{{{ws}(?:{string}{ws}:{ws}{scalar}"
                    rf"(?:{ws},{ws}{string}{ws}:{ws}{scalar})*+)?+{ws}\}}")
@@ -107,41 +107,43 @@ def _reject_constant(name: str):
 
 _DECODER = json.JSONDecoder(parse_int=_Number, parse_float=_Number,
                             parse_constant=_reject_constant, strict=True)
+_SPACE = re.compile(r"[ \t\n\r]*")
 _TIMESTAMP_RE = re.compile(r"[+-]?[0-9]+\Z", re.ASCII)
 
 
-def _compact(value) -> str:
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if value is None:
-        return "null"
-    if isinstance(value, dict):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(v)
-                              for k, v in value.items()) + "}"
-    return "[" + ",".join(_compact(v) for v in value) + "]"
-
-
-def _field_text(value) -> str:
-    if isinstance(value, str):
-        text = str(value)
-    elif value is True:
-        text = "true"
-    elif value is False:
-        text = "false"
-    else:
-        text = _compact(value)
+def _field_text(value, written: str) -> str:
+    """A string's content; anything else as it was written."""
+    text = str(value) if isinstance(value, str) else written
     if not text.isascii():
         # A lone UTF-16 surrogate cannot be stored as UTF-8; it becomes '?'.
         text = text.encode("utf-8", "replace").decode("utf-8")
     return text
 
 
+def _members(message: str) -> dict[str, tuple[object, str]]:
+    """The members of a message known to be one JSON object: each key's last
+    value and the text it was written as."""
+    found = {}
+    at = _SPACE.match(message, message.index("{") + 1).end()
+    while message[at] != "}":
+        key, at = _DECODER.raw_decode(message, at)
+        start = _SPACE.match(message, _SPACE.match(message, at).end() + 1).end()  # past the colon
+        value, end = _DECODER.raw_decode(message, start)
+        found[key] = value, message[start:end]
+        at = _SPACE.match(message, end).end()
+        if message[at] == ",":
+            at = _SPACE.match(message, at + 1).end()
+    return found
+
+
+def _is_int64(text: str) -> bool:
+    """Whether a text is a whole number in the signed 64-bit range."""
+    if not _TIMESTAMP_RE.match(text):
+        return False
+    digits = text.lstrip("+-").lstrip("0")
+    return len(digits) < 20 and int(digits or 0) <= _INT64_MAX + text.startswith("-")
+
+
 def classify_report(message):
     """Reference classification of one message: (reason, din, type, version)."""
     if message is None:
@@ -152,13 +154,13 @@ def classify_report(message):
         return (MALFORMED_JSON, None, None, None)
     if not isinstance(report, dict):
         return (MALFORMED_JSON, None, None, None)
-    values = [report.get(name) for name in REPORT_FIELDS]
-    if any(v is None for v in values):
+    if any(report.get(name) is None for name in REPORT_FIELDS):
         return (MISSING_FIELD, None, None, None)
-    ts = _field_text(values[3])
-    if not _TIMESTAMP_RE.match(ts) or not _INT64_MIN <= int(ts) <= _INT64_MAX:
+    members = _members(message)
+    din, kind, version, ts = (_field_text(*members[name]) for name in REPORT_FIELDS)
+    if not _is_int64(ts):
         return (BAD_TIMESTAMP, None, None, None)
-    return (None, _field_text(values[0]), _field_text(values[1]), _field_text(values[2]))
+    return (None, din, kind, version)
 
 
 @pandas_udf(REPORT_SCHEMA)

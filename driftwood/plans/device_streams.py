@@ -73,7 +73,8 @@ def _valid_columns(batch: DataFrame) -> DataFrame:
 def device_sql_changelog(spark: SparkSession, folder: str,
                          on_error: str = dev.ON_ERROR_QUARANTINE,
                          trigger: str = AVAILABLE_NOW, sql: str = PROJECTION_SQL,
-                         source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
+                         source: DataFrame | None = None, dedupe: bool | str = True,
+                         run: str | None = None) -> DataFrame:
     """Topic → device tuples → SQL → printed insert changes.
 
     There is no blank filter: a blank message is malformed. Each micro-batch
@@ -81,7 +82,7 @@ def device_sql_changelog(spark: SparkSession, folder: str,
     by position ``din, type, version``), runs the projection over it, and
     prints ``(true,din,type,version)`` lines.
     """
-    run = run_folder(spark, "device_sql_changelog")
+    run = run or run_folder(spark, "device_sql_changelog")
     parsed = dev.with_report(_topic_stream(spark, folder, source, dedupe))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -109,7 +110,8 @@ def device_view_sql(spark: SparkSession, folder: str,
                     sql: str = (f"SELECT type, COUNT(*) AS reports, "
                                 f"approx_count_distinct(din) AS devices FROM {DEVICE_VIEW} GROUP BY type"),
                     trigger: str = AVAILABLE_NOW, source: DataFrame | None = None,
-                    dedupe: bool | str = True, output_mode: str | None = None) -> DataFrame:
+                    dedupe: bool | str = True, output_mode: str | None = None,
+                    run: str | None = None) -> DataFrame:
     """Register the stream of valid device tuples as the view
     ``device_reports`` and run a user's SQL over it continuously.
 
@@ -119,7 +121,7 @@ def device_view_sql(spark: SparkSession, folder: str,
     overrides the choice. The default query counts reports and estimates
     distinct devices per type. Invalid reports are left out.
     """
-    run = run_folder(spark, "device_view_sql")
+    run = run or run_folder(spark, "device_view_sql")
     valid = dev.valid_reports(_topic_stream(spark, folder, source, dedupe), keep=[])
     register_stream_view(valid, DEVICE_VIEW, DEVICE_VIEW_COLUMNS)
     result = sql_over_stream(spark, sql)
@@ -149,8 +151,9 @@ def _has_aggregate(df: DataFrame) -> bool:
 
 def _relay(spark: SparkSession, folder: str | None, job: str, with_timestamp: bool,
            on_error: str, trigger: str, target: TopicTarget | None,
-           source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
-    run = run_folder(spark, job)
+           source: DataFrame | None = None, dedupe: bool | str = True,
+           run: str | None = None) -> DataFrame:
+    run = run or run_folder(spark, job)
     target = target or TopicTarget(topic="device-info", landing=f"{run}/topic")
     parsed = dev.with_report(dev.filter_not_blank(_topic_stream(spark, folder, source, dedupe)))
 
@@ -180,11 +183,12 @@ def _relay(spark: SparkSession, folder: str | None, job: str, with_timestamp: bo
 def device_topic_relay(spark: SparkSession, folder: str,
                        on_error: str = dev.ON_ERROR_QUARANTINE, trigger: str = AVAILABLE_NOW,
                        target: TopicTarget | None = None, source: DataFrame | None = None,
-                       dedupe: bool | str = True) -> DataFrame:
+                       dedupe: bool | str = True,
+                       run: str | None = None) -> DataFrame:
     """Topic → non-blank → device records → JSON messages without key on the
     output topic; returns the published messages decoded."""
     return _relay(spark, folder, "device_topic_relay", False, on_error, trigger, target,
-                  source, dedupe)
+                  source, dedupe, run)
 
 
 def device_topic_relay_timestamped(spark: SparkSession, folder: str,
@@ -192,10 +196,11 @@ def device_topic_relay_timestamped(spark: SparkSession, folder: str,
                                    trigger: str = AVAILABLE_NOW,
                                    target: TopicTarget | None = None,
                                    source: DataFrame | None = None,
-                                   dedupe: bool | str = True) -> DataFrame:
+                                   dedupe: bool | str = True,
+                                   run: str | None = None) -> DataFrame:
     """The relay with each source record's time carried in a message header."""
     return _relay(spark, folder, "device_topic_relay_timestamped", True, on_error,
-                  trigger, target, source, dedupe)
+                  trigger, target, source, dedupe, run)
 
 
 # ----------------------------------------------------------- device table
@@ -203,13 +208,14 @@ def device_topic_relay_timestamped(spark: SparkSession, folder: str,
 def device_table_upsert(spark: SparkSession, folder: str,
                         on_error: str = dev.ON_ERROR_QUARANTINE,
                         trigger: str = AVAILABLE_NOW, table=None,
-                        source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
+                        source: DataFrame | None = None, dedupe: bool | str = True,
+                        run: str | None = None) -> DataFrame:
     """Merge each device's latest valid report into the device table keyed
     by ``din``; other rows stay. Every micro-batch is reduced to one row per
     device before the merge, and a report only replaces a row written from
     an earlier one, so batch boundaries and replays do not change the
     result."""
-    run = run_folder(spark, "device_table_upsert")
+    run = run or run_folder(spark, "device_table_upsert")
     if table is None:
         table = FileDeviceTable(f"{run}/device_info")
         table.initialize(read_table(spark, folder, "device_info"))
@@ -234,10 +240,11 @@ def device_table_upsert(spark: SparkSession, folder: str,
 def device_table_append(spark: SparkSession, folder: str,
                         on_error: str = dev.ON_ERROR_QUARANTINE,
                         trigger: str = AVAILABLE_NOW, table=None,
-                        source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
+                        source: DataFrame | None = None, dedupe: bool | str = True,
+                        run: str | None = None) -> DataFrame:
     """Insert one row per valid report into an append-only device table
     (at least once: a replay after a failure may repeat rows)."""
-    run = run_folder(spark, "device_table_append")
+    run = run or run_folder(spark, "device_table_append")
     table = table or FileDeviceTable(f"{run}/device_log")
     parsed = dev.with_report(dev.filter_not_blank(_topic_stream(spark, folder, source, dedupe)))
 
@@ -261,11 +268,12 @@ def append_device_stream(spark: SparkSession, folder: str,
                          on_error: str = dev.ON_ERROR_QUARANTINE,
                          trigger: str = AVAILABLE_NOW,
                          row_type: str = APPEND_ROW_TYPE, source: DataFrame | None = None,
-                         dedupe: bool | str = True) -> DataFrame:
+                         dedupe: bool | str = True,
+                         run: str | None = None) -> DataFrame:
     """The insert-only projection as rows of a declared type, written in
     append mode. The declared type is checked against the query before the
     stream starts. No blank filter: a blank message is invalid."""
-    run = run_folder(spark, "append_device_stream")
+    run = run or run_folder(spark, "append_device_stream")
     parsed = dev.with_report(_topic_stream(spark, folder, source, dedupe))
     projection = parsed.select(F.col("report.din").alias("din"),
                                F.col("report.type").alias("type"),
@@ -289,7 +297,8 @@ def append_device_stream(spark: SparkSession, folder: str,
 
 def device_topic_hourly_archive(spark: SparkSession, folder: str | None,
                                 trigger: str = AVAILABLE_NOW,
-                                source: DataFrame | None = None) -> DataFrame:
+                                source: DataFrame | None = None,
+                                run: str | None = None) -> DataFrame:
     """Every raw record, unparsed, in hourly folders by record time.
 
     Each micro-batch appends only records the archive does not hold yet
@@ -297,7 +306,7 @@ def device_topic_hourly_archive(spark: SparkSession, folder: str | None,
     when the landed copy repeats it or a batch is replayed.
     """
     prepare_session(spark)
-    run = run_folder(spark, "device_topic_hourly_archive")
+    run = run or run_folder(spark, "device_topic_hourly_archive")
     archive = f"{run}/archive"
     stream = source if source is not None else read_table_stream(spark, folder, "device_messages")
     stream = stream.select(hour_bucket(F.col("timestamp")).alias("bucket"), *dev.RECORD_KEY,
@@ -343,12 +352,13 @@ def load_topic_increment(spark: SparkSession, stream: DataFrame, table: str,
 
 def device_report_count_changelog(spark: SparkSession, folder: str,
                                   trigger: str = AVAILABLE_NOW, source: DataFrame | None = None,
-                                  dedupe: bool | str = True) -> DataFrame:
+                                  dedupe: bool | str = True,
+                                  run: str | None = None) -> DataFrame:
     """Running count of valid reports per device as a changelog: the first
     count is added; every change retracts the old count, then adds the new.
     Prints ``(true|false,din,reports)`` lines and returns the table the
     changelog maintains."""
-    run = run_folder(spark, "device_report_count_changelog")
+    run = run or run_folder(spark, "device_report_count_changelog")
     valid = dev.valid_reports(_topic_stream(spark, folder, source, dedupe), keep=[])
     changes = running_count_changelog(valid)
 
@@ -371,12 +381,13 @@ def device_report_count_expiring(spark: SparkSession, folder: str,
                                  idle_seconds: int = 360, late_horizon: str = "2 hours",
                                  trigger: str = AVAILABLE_NOW,
                                  source: DataFrame | None = None,
-                                 dedupe: bool | str = True) -> DataFrame:
+                                 dedupe: bool | str = True,
+                                 run: str | None = None) -> DataFrame:
     """Per device, runs of reports: a report more than ``idle_seconds`` after
     the device's previous one starts a new count from zero. Emits run changes
     as a changelog and forgets a device once it has been quiet for the idle
     time plus the lateness horizon. Returns the folded runs."""
-    run = run_folder(spark, "device_report_count_expiring")
+    run = run or run_folder(spark, "device_report_count_expiring")
     valid = dev.valid_reports(_topic_stream(spark, folder, source, dedupe), keep=["timestamp"])
     changes = expiring_run_changelog(valid, idle_seconds, late_horizon)
 

@@ -23,7 +23,8 @@ def project_jsonld(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jsonld_collection_copy(spark: SparkSession, folder: str, on_error: str = "quarantine",
-                           target: DocumentCollection | None = None) -> DataFrame:
+                           target: DocumentCollection | None = None,
+                           run: str | None = None) -> DataFrame:
     """Scan the whole source collection and write ``{_id: id, id, type}``
     documents keyed by id to the target collection; among source documents
     sharing an id the greatest source ``_id`` wins, and a written id replaces
@@ -31,7 +32,7 @@ def jsonld_collection_copy(spark: SparkSession, folder: str, on_error: str = "qu
     written with their reason to a quarantine folder (``quarantine``).
     Returns the target collection read back."""
     prepare_session(spark)
-    run = run_folder(spark, "jsonld_collection_copy")
+    run = run or run_folder(spark, "jsonld_collection_copy")
     target = target or DocumentCollection(f"{run}/target")
     projected = docs.project_jsonld(read_table(spark, folder, "jsonld_docs"))
     if on_error == "quarantine":
@@ -44,12 +45,13 @@ def jsonld_collection_copy(spark: SparkSession, folder: str, on_error: str = "qu
 def access_log_collection_load(spark: SparkSession, folder: str | None,
                                trigger: str = AVAILABLE_NOW,
                                target: DocumentCollection | None = None,
-                               source: DataFrame | None = None) -> DataFrame:
+                               source: DataFrame | None = None,
+                               run: str | None = None) -> DataFrame:
     """Insert every access-log row of the stream as an unkeyed five-field
     document, nulls kept as present null fields, one insert per micro-batch.
     Returns the collection's documents read back."""
     prepare_session(spark)
-    run = run_folder(spark, "access_log_collection_load")
+    run = run or run_folder(spark, "access_log_collection_load")
     target = target or DocumentCollection(f"{run}/collection")
     stream = source if source is not None else read_table_stream(spark, folder, "access_log")
 
@@ -63,13 +65,14 @@ def access_log_collection_load(spark: SparkSession, folder: str | None,
 
 def access_log_hourly_archive(spark: SparkSession, folder: str | None,
                               trigger: str = AVAILABLE_NOW,
-                              source: DataFrame | None = None) -> DataFrame:
+                              source: DataFrame | None = None,
+                              run: str | None = None) -> DataFrame:
     """Write the access-log stream into hourly bucket folders by access
     time, every row as received. Rows whose time cannot be read go to the
     null bucket. The file sink commits each micro-batch once, so a restart
     neither loses nor repeats rows. Returns the archive read back."""
     prepare_session(spark)
-    run = run_folder(spark, "access_log_hourly_archive")
+    run = run or run_folder(spark, "access_log_hourly_archive")
     stream = source if source is not None else read_table_stream(spark, folder, "access_log")
     rows = stream.select(hour_bucket(parse_access_time(F.col("TIME"))).alias("bucket"),
                          *ACCESS_FIELDS)

@@ -104,8 +104,9 @@ def approx_distinct_words_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def _windowed_updates(spark: SparkSession, folder: str | None, job: str, trigger: str,
                       hourly_files: bool, source: DataFrame | None,
-                      dedupe: bool | str, late_horizon: str | None = None) -> tuple[str, str]:
-    run = run_folder(spark, job)
+                      dedupe: bool | str, late_horizon: str | None = None,
+                      run: str | None = None) -> tuple[str, str]:
+    run = run or run_folder(spark, job)
     tokens = w.tokenize_words(_line_stream(spark, folder, source, dedupe), keep=["sent_at"])
     if late_horizon:
         tokens = tokens.withWatermark("sent_at", late_horizon)
@@ -139,7 +140,8 @@ def _windowed_updates(spark: SparkSession, folder: str | None, job: str, trigger
 def windowed_word_count(spark: SparkSession, folder: str | None,
                         trigger: str = AVAILABLE_NOW, source: DataFrame | None = None,
                         dedupe: bool | str = True,
-                        late_horizon: str | None = None) -> DataFrame:
+                        late_horizon: str | None = None,
+                        run: str | None = None) -> DataFrame:
     """Word counts in 5 s windows sliding by 1 s of send time, printed as
     ``word : count`` lines through one writer.
 
@@ -152,7 +154,7 @@ def windowed_word_count(spark: SparkSession, folder: str | None,
     the last emitted count of each window and word.
     """
     _, updates = _windowed_updates(spark, folder, "windowed_word_count", trigger, False,
-                                   source, dedupe, late_horizon)
+                                   source, dedupe, late_horizon, run=run)
     log = read_batches(spark, updates, "window_start TIMESTAMP, word STRING, count BIGINT")
     final = latest_value_per_key(log, ["window_start", "word"], "count")
     return final.select("window_start", _window_end(), "word", "count",
@@ -166,12 +168,13 @@ def _window_end():
 def windowed_word_count_hourly_files(spark: SparkSession, folder: str | None,
                                      trigger: str = AVAILABLE_NOW,
                                      source: DataFrame | None = None,
-                                     dedupe: bool | str = True) -> DataFrame:
+                                     dedupe: bool | str = True,
+                                     run: str | None = None) -> DataFrame:
     """The sliding word counts written into hourly bucket folders
     (``bucket=yyyy-MM-dd--HH``, UTC, by window start). Returns the last
     count per window and word with the folder it is in."""
     _, updates = _windowed_updates(spark, folder, "windowed_word_count_hourly_files",
-                                   trigger, True, source, dedupe)
+                                   trigger, True, source, dedupe, run=run)
     log = read_partitioned(spark, updates, "window_start TIMESTAMP, word STRING, count BIGINT, "
                                            "bucket STRING, batch BIGINT", "bucket=*/batch=*")
     final = latest_value_per_key(log, ["bucket", "window_start", "word"], "count")
@@ -179,14 +182,15 @@ def windowed_word_count_hourly_files(spark: SparkSession, folder: str | None,
 
 
 def word_totals(spark: SparkSession, folder: str | None, trigger: str = AVAILABLE_NOW,
-                source: DataFrame | None = None, dedupe: bool | str = True) -> DataFrame:
+                source: DataFrame | None = None, dedupe: bool | str = True,
+                run: str | None = None) -> DataFrame:
     """Running totals of every word over the whole stream.
 
     A streaming aggregation in update mode: partial counts are combined
     before the shuffle, state holds one row per distinct word, and each
     micro-batch emits the totals it changed. Returns the final totals.
     """
-    run = run_folder(spark, "word_totals")
+    run = run or run_folder(spark, "word_totals")
     totals = w.word_totals(w.tokenize_words(_line_stream(spark, folder, source, dedupe)))
 
     def emit(batch: DataFrame, batch_id: int) -> None:

@@ -57,14 +57,13 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed table: files added later are picked up by
-    the next micro-batch. The folder may hold other tables, so only files
-    named like the table are taken."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Streaming read of a landed table, stored as one file or as a folder of
+    part files: files added later are picked up by the next micro-batch. The
+    folder may hold other tables, so only paths named like the table are taken."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def read_landing_stream(spark: SparkSession, folder: str, schema: str,

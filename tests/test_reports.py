@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,7 +13,7 @@ CASES = [
     ('{"din":12,"type":true,"version":1.10,"timestamp":"+5"}', (None, "12", "true", "1.10")),
     ('{"din":"","type":"lamp","version":"1","timestamp":-1}', (None, "", "lamp", "1")),
     ('{"din":"a","din":"b","type":"lamp","version":"1","timestamp":1}', (None, "b", "lamp", "1")),
-    ('{"din":{"x": [1, 2.50]},"type":"t","version":"v","timestamp":0}', (None, '{"x":[1,2.50]}', "t", "v")),
+    ('{"din":{"x": [1, 2.50]},"type":"t","version":"v","timestamp":0}', (None, '{"x": [1, 2.50]}', "t", "v")),
     ('{"din":"d\\u00f8","type":"t","version":"v","timestamp":0}', (None, "dø", "t", "v")),
     ('{"din":null,"type":"lamp","version":"1","timestamp":1}', ("missing_field", None, None, None)),
     ('{"DIN":"d1","type":"lamp","version":"1","timestamp":1}', ("missing_field", None, None, None)),
@@ -75,3 +76,21 @@ def _messages(draw):
 @given(st.lists(_messages(), min_size=1, max_size=20))
 def test_jvm_and_python_paths_agree(spark, messages):
     assert _parse(spark, messages) == [classify_report(m) for m in messages]
+
+
+@pytest.mark.parametrize("padding", ["", "x" * 3000])
+def test_extreme_messages_are_classified(spark, padding):
+    """Made-up reports with very long numbers, deep nesting and spaced values."""
+    report = '{"din": "A", "type": %s, "version": "1", "timestamp": %s, "more": %s, "pad": "' + padding + '"}'
+    deep = "[" * 600 + "]" * 600
+    cases = {
+        report % ('"t"', "9" * 5000, "1"): ("bad_timestamp", None),
+        report % ('"t"', "5", "7" * 1500): (None, "t"),
+        report % ('{"x": [1]}', "5", "1"): (None, '{"x": [1]}'),
+        report % ('"t"', "5", deep): (None, "t"),
+        report % ('"t"', "-9223372036854775808", "1"): (None, "t"),
+        report % ('"t"', "9223372036854775808", "1"): ("bad_timestamp", None),
+    }
+    df = with_report(spark.createDataFrame([(m,) for m in cases], "value string"))
+    found = {r.value: (r.report.reason, r.report.type) for r in df.collect()}
+    assert found == cases
