@@ -41,14 +41,14 @@ def _repeated_words(words: Column) -> Column:
     """
 
     def windows(words: Column) -> Column:
-        return F.array_sort(F.transform(
+        return F.sort_array(F.transform(
             F.slice(words, 1, F.greatest(F.lit(0), F.size(words) - 2)), lambda word, i: F.struct(
                 F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))))
 
     def repeated(at: Column) -> Column:
         twins = F.filter(at, lambda x, k: F.coalesce(F.get(at, k - 1)["h"] == x["h"], F.lit(False))
                          | F.coalesce(F.get(at, k + 1)["h"] == x["h"], F.lit(False)))
-        return F.array_sort(F.transform(twins, lambda x: x["i"]))
+        return F.sort_array(F.transform(twins, lambda x: x["i"]))
 
     def covered(starts: Column) -> Column:
         reach = F.transform(starts, lambda i, k: F.least(F.lit(3), F.coalesce(F.get(starts, k + 1) - i, F.lit(3))))
@@ -217,9 +217,9 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> list[Ru
     chosen = (labels.filter("quality is not null").groupBy(F.col("doc_id").cast("long")).agg(F.min("quality").alias("good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen.select("doc_id")), "doc_id")
-    labelled = stored(text_statistics(texts).join(F.broadcast(chosen), "doc_id").filter(~base_failed()),
-                      "quality-statistics")
-    return learn_rules(labelled)
+    # Filtered only after it is stored: a filter before would compute the statistics twice.
+    labelled = stored(text_statistics(texts).join(F.broadcast(chosen), "doc_id"), "quality-statistics")
+    return learn_rules(labelled.filter(~base_failed()))
 
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -230,7 +230,7 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns."""
-    kept = judged(docs, labels).filter("kept").select("doc_id").distinct()
+    kept = stored(judged(docs, labels).select("doc_id", "kept"), "quality-verdicts").filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
