@@ -29,6 +29,24 @@ def test_tokens_equal_the_tokenizer_library(texts):
         assert bytes(row.bytes).decode() == expected[row.doc_id]
 
 
+def test_pieces_merged_together_equal_pieces_merged_alone():
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.MULTILINGUAL_RANKS))
+    random = np.random.default_rng(5)
+    pieces = ["".join(random.choice(list("aabentr é中🙂"), n)) for n in random.integers(1, 70, 2_000)]
+    encoder = bpe.Encoder(ranks, most=500)
+    for some in (pieces[:900], pieces[900:], pieces[:50]):
+        for piece, ids in zip(some, encoder([[piece] for piece in some])):
+            assert np.frombuffer(ids, "<u4").tolist() == merged_in_turn(piece.encode(), ranks)
+
+
+def merged_in_turn(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    tokens = [bytes([b]) for b in piece]
+    while pairs := [(ranks[a + b], k) for k, (a, b) in enumerate(zip(tokens, tokens[1:])) if a + b in ranks]:
+        k = min(pairs)[1]
+        tokens[k:k + 2] = [tokens[k] + tokens[k + 1]]
+    return [ranks[token] for token in tokens]
+
+
 def test_hidden_secrets_are_mapped_to_the_text():
     secret = "password=hunter22x"
     packed = base64.b64encode(gzip.compress(quote(secret, safe="").encode())).decode()
