@@ -211,27 +211,26 @@ def verdict(rules: list[Rule]) -> Column:
     return found.otherwise(True)
 
 
-def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> list[Rule]:
+def fit(statistics: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> list[Rule]:
     """Rules learned from the labels (doc_id, quality 0 or 1) of at most
-    ``fit_rows`` documents; those that fail the base conditions don't count."""
+    ``fit_rows`` documents with text statistics; those that fail the base
+    conditions don't count."""
     chosen = (labels.filter("quality is not null").groupBy(F.col("doc_id").cast("long")).agg(F.min("quality").alias("good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen.select("doc_id")), "doc_id")
-    # Filtered only after it is stored: a filter before would compute the statistics twice.
-    labelled = stored(text_statistics(texts).join(F.broadcast(chosen), "doc_id"), "quality-statistics")
-    return learn_rules(labelled.filter(~base_failed()))
+    return learn_rules(statistics.join(F.broadcast(chosen), "doc_id").filter(~base_failed()))
 
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every row's statistics with ``base_failed`` and ``kept``."""
-    rules = fit(docs, labels)
-    return text_statistics(docs).select("*", base_failed().alias("base_failed"), verdict(rules).alias("kept"))
+    """Every row's statistics with ``base_failed`` and ``kept``. The texts are
+    read once; learning and judging use the stored statistics."""
+    statistics = stored(text_statistics(docs), "quality-statistics")
+    rules = fit(statistics, labels)
+    return statistics.select("*", base_failed().alias("base_failed"), verdict(rules).alias("kept"))
 
 
 def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns."""
-    kept = stored(judged(docs, labels).select("doc_id", "kept"), "quality-verdicts").filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(judged(docs, labels).filter("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
