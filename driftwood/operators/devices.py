@@ -208,18 +208,21 @@ def device_report_runs(reports: DataFrame, idle_seconds: int = 360,
 
 def device_table_drift(latest: DataFrame, table: DataFrame) -> DataFrame:
     """Compare each device's last valid report with its row in the device
-    table: ``current`` (same version text), ``stale`` (different),
-    ``unregistered`` (reports but no row) or ``silent`` (a row but no valid
-    report). Both inputs hold one row per ``din``, so the join has no hot
-    key."""
+    table: ``current`` (same type and version text), ``stale`` (a load would
+    change one of them), ``unregistered`` (reports but no row) or ``silent``
+    (a row but no valid report). Both inputs hold one row per ``din``, so the
+    join has no hot key."""
     l, t = latest.alias("l"), table.alias("t")
     status = (F.when(F.col("l.din").isNull(), F.lit("silent"))
                .when(F.col("t.din").isNull(), F.lit("unregistered"))
-               .when(F.col("t.device_version").eqNullSafe(F.col("l.device_version")),
+               .when(F.col("t.device_version").eqNullSafe(F.col("l.device_version"))
+                     & F.col("t.device_type").eqNullSafe(F.col("l.device_type")),
                      F.lit("current"))
                .otherwise(F.lit("stale")))
     return l.join(t, F.col("l.din") == F.col("t.din"), "full_outer").select(
         F.coalesce(F.col("l.din"), F.col("t.din")).alias("din"), status.alias("status"),
+        F.col("t.device_type").alias("table_type"),
+        F.col("l.device_type").alias("reported_type"),
         F.col("t.device_version").alias("table_version"),
         F.col("l.device_version").alias("reported_version"),
         F.col("l.last_ts").alias("last_ts"))

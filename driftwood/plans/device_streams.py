@@ -116,16 +116,18 @@ def device_view_sql(spark: SparkSession, folder: str,
     ``device_reports`` and run a user's SQL over it continuously.
 
     An aggregating query runs in complete mode, so every micro-batch writes
-    the whole current answer and the job returns the last one; other queries
-    run in append mode and the job returns every row. ``output_mode``
-    overrides the choice. The default query counts reports and estimates
-    distinct devices per type. Invalid reports are left out.
+    the whole current answer and the job returns the last one. ``SELECT
+    DISTINCT`` runs in update mode: a micro-batch writes the distinct rows it
+    saw, and the job returns each once. Other queries run in append mode and
+    the job returns every row. ``output_mode`` overrides the choice. The
+    default query counts reports and estimates distinct devices per type.
+    Invalid reports are left out.
     """
     run = run or run_folder(spark, "device_view_sql")
     valid = dev.valid_reports(_topic_stream(spark, folder, source, dedupe), keep=[])
     register_stream_view(valid, DEVICE_VIEW, DEVICE_VIEW_COLUMNS)
     result = sql_over_stream(spark, sql)
-    mode = output_mode or ("complete" if _has_aggregate(result) else "append")
+    mode = output_mode or _output_mode(result)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch_parquet(batch, f"{run}/result", batch_id)
@@ -137,14 +139,19 @@ def device_view_sql(spark: SparkSession, folder: str,
     if mode == "complete":
         last = out.agg(F.max("batch")).scalar()
         out = out.where(F.col("batch") == last)
+    elif mode == "update" and output_mode is None:
+        return out.drop("batch").distinct()
     return out.drop("batch")
 
 
-def _has_aggregate(df: DataFrame) -> bool:
-    """Whether the query aggregates; a streaming aggregation without a
-    watermark cannot run in append mode."""
-    plan = df._jdf.queryExecution().analyzed().toString()
-    return "Aggregate" in plan
+def _output_mode(df: DataFrame) -> str:
+    """A streaming aggregation without a watermark cannot run in append mode,
+    and a ``SELECT DISTINCT`` neither in append nor in complete mode."""
+    nodes = [line.lstrip(" +-:~'").split(" ")[0]
+             for line in df._jdf.queryExecution().analyzed().toString().splitlines()]
+    if "Aggregate" in nodes:
+        return "complete"
+    return "update" if "Distinct" in nodes else "append"
 
 
 # ----------------------------------------------------------- topic relays

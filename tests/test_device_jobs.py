@@ -7,6 +7,7 @@ import json
 import pytest
 
 from driftwood.functions.reports import classify_report
+from driftwood.operators import devices as dev
 from driftwood.plans import device_reports as q
 from helpers import bag, distinct_records, spark_bag, table_rows
 
@@ -147,21 +148,31 @@ def test_device_table_drift(spark, odd_dir, records):
         din = r["report"][1]
         if din not in best or arrival(r) > arrival(best[din]):
             best[din] = r
-    table = {r["din"]: r["device_version"] for r in table_rows(odd_dir, "device_info")}
+    table = {r["din"]: (r["device_type"], r["device_version"]) for r in table_rows(odd_dir, "device_info")}
     want = []
     for din in set(best) | set(table):
         rep = best.get(din)
-        version = rep["report"][3] if rep else None
+        reported = tuple(rep["report"][2:4]) if rep else (None, None)
+        held = table.get(din, (None, None))
         if rep is None:
             status = "silent"
         elif din not in table:
             status = "unregistered"
         else:
-            status = "current" if table[din] == version else "stale"
-        want.append((din, status, table.get(din), version, rep["timestamp"] if rep else None))
+            status = "current" if held == reported else "stale"
+        want.append((din, status, held[0], reported[0], held[1], reported[1], rep["timestamp"] if rep else None))
     assert spark_bag(q.device_table_drift(spark, odd_dir)) == bag(want)
 
 
+def test_a_changed_type_alone_makes_a_device_row_stale(spark):
+    latest = spark.createDataFrame([("A", "valve", "2", 1), ("B", "pump", "2", 1)],
+                                   "din string, device_type string, device_version string, last_ts long")
+    table = spark.createDataFrame([("A", "VALVE", "2"), ("B", "pump", "2")],
+                                  "din string, device_type string, device_version string")
+    assert {(r.din, r.status) for r in dev.device_table_drift(latest, table).collect()} == {
+        ("A", "stale"), ("B", "current")}
+
+
 def test_quarantine_summary(spark, odd_dir, records):
     groups = collections.defaultdict(list)
     for r in records:

@@ -156,6 +156,9 @@ def test_view_sql_runs_user_queries(spark, scratch):
     assert sorted((r.din, r.version) for r in rows) == [("a", "1.0"), ("a", "2.0")]
     counts = device_view_sql(spark, None, source=read_landing_stream(spark, landing, TOPIC_SCHEMA))
     assert sorted((r.type, r.reports, r.devices) for r in counts.collect()) == [("lamp", 3, 2)]
+    distinct = device_view_sql(spark, None, "SELECT DISTINCT din FROM device_reports",
+                               source=read_landing_stream(spark, landing, TOPIC_SCHEMA))
+    assert sorted(r.din for r in distinct.collect()) == ["a", "b"]
 
 
 def test_keyed_collection_replaces_written_ids(spark, scratch):
