@@ -25,6 +25,7 @@ HEAD_MARKS = frozenset("header masthead".split())
 #: Elements inside a line of text; all others start a new block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr td th input""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an element of the same group ends, and those that limit how far it looks.
 CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"),
@@ -36,9 +37,10 @@ _MARK = re.compile(r"[a-z]+")
 class Block:
     """A block element: its parts in order, each a text or a block."""
 
-    __slots__ = ("parts", "chars", "link_chars", "tags", "density")
+    __slots__ = ("tag", "parts", "chars", "link_chars", "tags", "density")
 
-    def __init__(self) -> None:
+    def __init__(self, tag: str = "") -> None:
+        self.tag = tag
         self.parts: list[str | Block] = []
         self.chars = self.link_chars = self.tags = 0
         self.density = 0.0
@@ -82,7 +84,7 @@ class _Tree(HTMLParser):
                 if tag in ("td", "th"):
                     block.parts.append(" ")
             else:
-                block.parts.append(inner := Block())
+                block.parts.append(inner := Block(tag))
                 block = inner
         self.links += tag == "a"
         self.open.append((tag, block))
@@ -128,10 +130,12 @@ def main_text(html: str) -> str:
     """The article's blocks, each with single spaces, joined by blank lines.
 
     The block whose children have the largest densities together is the
-    article's core. The lowest density on its path to the page's root is the
-    threshold for what else belongs to it: other blocks outside the core that
-    are at least as dense, such as the second half of an article in two
-    columns.
+    article's core. The outermost article or main element around it is kept
+    whole, however short or sparse its other parts are. Outside, blocks belong
+    to the article if they are at least as dense as the sparsest block on the
+    core's path to the page's root, such as the second half of an article in
+    two columns. On pages without such an element around the core, everything
+    stays but blocks beside its path that are mostly links.
     """
     tree = _Tree()
     tree.feed(html)
@@ -149,11 +153,22 @@ def main_text(html: str) -> str:
     parents = {id(block): parent for block, parent in order}
     path, above = {id(core)}, parents[id(core)]
     threshold = core.density
+    article = core if core.tag in ("article", "main") else None
     while above is not None:
         path.add(id(above))
         threshold = min(threshold, above.density)
+        article = above if above.tag in ("article", "main") else article
         above = parents[id(above)]
 
+    def belongs(block: Block) -> bool:
+        if block is core or block is article:
+            return True
+        if id(block) in path or not block.chars:
+            return False
+        if article is None:
+            return block.density > 0 or block.tag in HEADINGS
+        return block.density >= threshold
+
     blocks: list[str] = []
     line: list[str] = []
     todo: list[tuple[str | Block | None, bool]] = [(tree.root, False)]  # None: a block ends
@@ -167,9 +182,10 @@ def main_text(html: str) -> str:
             blocks.append(text)
         line.clear()
         if part is not None:
-            taken = taken or part is core or (id(part) not in path and part.chars > 0 and part.density >= threshold)
+            taken = taken or belongs(part)
             todo.append((None, False))
-            todo += [(inner, taken) for inner in reversed(part.parts)]
+            direct = taken or (article is None and id(part) in path)
+            todo += [(inner, direct if isinstance(inner, str) else taken) for inner in reversed(part.parts)]
     return "\n\n".join(blocks)
 
 

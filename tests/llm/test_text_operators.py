@@ -72,6 +72,17 @@ def test_article_of_a_page():
     assert html_text.main_text("") == "" and html_text.main_text("<nav>a</nav>") == ""
 
 
+def test_sparse_parts_of_an_article_stay():
+    def section(title, size, n):
+        return f"<h2>{title}</h2>" + "".join(f"<p>{str(k) * size}</p>" for k in range(n))
+
+    parts = f"<section>{section('A', 400, 5)}</section><section>{section('B', 120, 3)}</section>"
+    whole = "\n\n".join(["Title", "A", *(str(k) * 400 for k in range(5)), "B", *(str(k) * 120 for k in range(3))])
+    links = "<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"
+    assert html_text.main_text(f"<body>{links}<article><header><h1>Title</h1></header>{parts}</article>") == whole
+    assert html_text.main_text(f"<body>{links}<h1>Title</h1><div>{parts}</div>") == whole
+
+
 def test_surrogates_are_consistent_and_distinct(texts):
     rows = [(k, f"Call +1 (212) 555-{k:04d} or 212-555-{k:04d}, write p{k}@mail.example.com", None) for k in range(300)]
     rows += [(900, "Frau Weber, Herr Weber", None), (901, None, None), (902, "clean 3.14", None)]
