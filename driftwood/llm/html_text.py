@@ -15,13 +15,21 @@ from driftwood.llm.tables import read_table
 #: Elements whose text never belongs to an article.
 SKIPPED = frozenset("""head script style noscript template nav footer aside form button select textarea iframe object
     svg canvas audio video dialog menu""".split())
-#: Words in class, id or role that mark such elements.
+#: Words in class, id or role that mark such elements. See ``_mark`` for when they count.
 MARKS = frozenset("""ad ads advert adverts advertisement banner sponsor sponsored promo promotion cookie cookies consent
     notice notices alert popup modal newsletter subscribe comment comments respond disqus sidebar menu nav navbar
     navigation breadcrumb breadcrumbs toolbar share sharing social related recommended footer pagination contentinfo
     complementary search""".split())
 #: The same for a page's head, unless they stand inside the article.
 HEAD_MARKS = frozenset("header masthead".split())
+#: Words that say something about an element's state or surroundings, as in "has-sidebar" or "no-comments".
+STATES = frozenset("""has have no not non without with is are show shows hide hides hidden open opened closed enabled
+    disabled on off toggled""".split())
+#: Words that only say what kind of part a marked element is, as in "comment-list".
+PARTS = frozenset("""area bar block bottom box button buttons container form global inner left links list main page
+    primary right secondary section site top widget wrap wrapper""".split())
+#: What readers add can be longer than the article.
+BY_READERS = frozenset("comment comments respond disqus".split())
 #: Elements inside a line of text; all others start a new block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr td th input""".split())
@@ -37,15 +45,39 @@ _MARK = re.compile(r"[a-z]+")
 class Block:
     """A block element: its parts in order, each a text or a block."""
 
-    __slots__ = ("tag", "parts", "chars", "link_chars", "tags", "density")
+    __slots__ = ("tag", "mark", "parts", "chars", "link_chars", "tags", "density")
 
-    def __init__(self, tag: str = "") -> None:
-        self.tag = tag
+    def __init__(self, tag: str = "", mark: str = "") -> None:
+        self.tag, self.mark = tag, mark
         self.parts: list[str | Block] = []
         self.chars = self.link_chars = self.tags = 0
         self.density = 0.0
 
 
+def _mark(tag: str, attrs: list[tuple[str, str | None]], around: list[str]) -> str:
+    """The word that says that an element isn't part of the article, or "".
+
+    Each name in class, id or role counts for itself, unless it speaks of the
+    element's state. Headings and program code have no marks. Ids are often made
+    from titles ("related-work"), so they count only without such other words,
+    and never on sections of an article.
+    """
+    if tag in ("html", "body", "article", "main", "pre", "code") or tag in HEADINGS or "pre" in around or "code" in around:
+        return ""
+    inside = "article" in around or "main" in around
+    marks = MARKS if inside else MARKS | HEAD_MARKS
+    values = {name: (value or "").lower() for name, value in attrs if name in ("class", "id", "role")}
+    section = tag == "section" or "section" in values.get("class", "").split()
+    for kind, value in values.items():
+        for name in value.split():
+            words = _MARK.findall(name)
+            found = [word for word in words if word in marks]
+            if found and STATES.isdisjoint(words) and (
+                    kind != "id" or (not (inside and section) and all(word in marks or word in PARTS for word in words))):
+                return found[0]
+    return ""
+
+
 class _Tree(HTMLParser):
     """Builds the tree of blocks, without skipped elements. Missing end tags
     are supplied as browsers do; stray ones are ignored."""
@@ -71,14 +103,13 @@ class _Tree(HTMLParser):
                 block.parts.append(" " if tag in INLINE else Block())
             return
         if block is not None:
-            inside = any(name in ("article", "main") for name, _ in self.open)
-            marks = MARKS if inside else MARKS | HEAD_MARKS
-            marked = tag not in ("html", "body", "article", "main") and any(
-                name in ("class", "id", "role") and value and not marks.isdisjoint(_MARK.findall(value.lower()))
-                for name, value in attrs)
-            if tag in SKIPPED or marked or (tag == "header" and not inside):
+            around = [name for name, _ in self.open]
+            if tag in SKIPPED or (tag == "header" and "article" not in around and "main" not in around):
                 block.parts.append(Block())
                 block = None
+            elif mark := _mark(tag, attrs, around) if attrs else "":
+                block.parts.append(inner := Block(tag, mark))
+                block = inner
             elif tag in INLINE:
                 block.tags += 1
                 if tag in ("td", "th"):
@@ -111,6 +142,35 @@ class _Tree(HTMLParser):
             block.link_chars += size if self.links else 0
 
 
+def _drop_marked(root: Block) -> None:
+    """Empties marked blocks, unless the page's article is in them: they hold an
+    article or main element or more than half of the text, and no other article
+    stands beside them. Comments need both to stay. Articles inside an article,
+    such as teasers, don't count."""
+    order = [root]
+    for block in order:
+        order += [part for part in block.parts if isinstance(part, Block)]
+    if not any(block.mark for block in order):
+        return
+    chars, articles = {}, {}
+    for block in reversed(order):
+        inner = [part for part in block.parts if isinstance(part, Block)]
+        chars[id(block)] = block.chars + sum(chars[id(part)] for part in inner)
+        articles[id(block)] = (block.tag in ("article", "main")) + sum(articles[id(part)] for part in inner)
+    todo = [(root, 0, False)]  # with the number of article and main elements around it, and whether an article is
+    while todo:
+        block, around, nested = todo.pop()
+        if block.mark:
+            holds = articles[id(block)] > 0 and not nested
+            large = 2 * chars[id(block)] > chars[id(root)]
+            beside = articles[id(root)] - articles[id(block)] - around
+            if beside or not (holds and large if block.mark in BY_READERS else holds or large):
+                block.parts, block.chars, block.link_chars, block.tags = [], 0, 0, 0
+        around += block.tag in ("article", "main")
+        nested = nested or block.tag == "article"
+        todo += [(part, around, nested) for part in block.parts if isinstance(part, Block)]
+
+
 def _measured(root: Block) -> list[tuple[Block, Block | None]]:
     """All blocks with their parents, parents first; sets their densities: the
     characters outside links for each tag."""
@@ -140,6 +200,7 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _drop_marked(tree.root)
     order = _measured(tree.root)
     total = {}
     for block, _ in order:

@@ -83,6 +83,20 @@ def test_sparse_parts_of_an_article_stay():
     assert html_text.main_text(f"<body>{links}<h1>Title</h1><div>{parts}</div>") == whole
 
 
+def test_marks_remove_only_elements_that_they_name():
+    text = "A long enough paragraph of the article. " * 5
+    article = f"""<h2 id="search-algorithm">Search</h2><p>{text}</p><section id="related-work"><h3>Others</h3><p>{text}</p>
+        </section><pre><span class="comment"># why</span></pre>"""
+    whole = "\n\n".join(["Search", text.strip(), "Others", text.strip(), "# why"])
+    for layout in ("layout has-sidebar", "no-comments", "sidebar-layout"):
+        aside = '<div class="sidebar-left">Other things</div><div id="comment-list"><p>Nice!</div>'
+        assert html_text.main_text(f'<div class="{layout}"><article>{article}</article>{aside}</div>') == whole
+        assert html_text.main_text(f'<div class="{layout}">{article}{aside}</div>') == whole
+    comments = f'<div id="comments"><article>{text * 9}</article></div><div class="related"><article>More</article></div>'
+    assert html_text.main_text(f"<main><article>{article}</article>{comments}</main>") == whole
+    assert html_text.main_text(f"<article>{article}{comments}</article>") == whole
+
+
 def test_surrogates_are_consistent_and_distinct(texts):
     rows = [(k, f"Call +1 (212) 555-{k:04d} or 212-555-{k:04d}, write p{k}@mail.example.com", None) for k in range(300)]
     rows += [(900, "Frau Weber, Herr Weber", None), (901, None, None), (902, "clean 3.14", None)]
