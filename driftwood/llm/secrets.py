@@ -3,7 +3,7 @@
 A worklist holds the text and every layer decoded from it. Each layer is
 scanned, then its percent escapes, Unicode escapes, base64 runs and compressed
 data are unwrapped into further layers, until nothing new appears; a layer that
-was seen before is not followed again. Every character of a layer remembers
+was seen before at the same place is not followed again. Every character of a layer remembers
 the part of the original text that it came from, so all spans refer to the
 original.
 """
@@ -84,11 +84,11 @@ def find_secrets(text: str) -> list[Span]:
     hidden: set[tuple[str, int, int]] = set()
     # A layer: its text and, for each character, start and end in the original (None: the original).
     work: list[tuple[str, list[tuple[int, int]] | None]] = [(text, None)]
-    seen = {text}
+    seen = {(text, 0, len(text))}
 
     def add(layer: str, places: list[tuple[int, int]]) -> None:
-        if layer and layer not in seen:
-            seen.add(layer)
+        if layer and (key := (layer, places[0][0], places[-1][1])) not in seen:
+            seen.add(key)
             hidden.update((kind, places[a][0], places[b - 1][1]) for kind, a, b in scan(layer))
             work.append((layer, places))
 

@@ -56,6 +56,12 @@ def test_hidden_secrets_are_mapped_to_the_text():
     assert secrets.find_secrets(text) == [("assign", *at[0], False), ("assign", *at[1], False), ("assign", *at[2], True)]
 
 
+def test_every_copy_of_a_hidden_secret_is_found():
+    packed = base64.b64encode(b"password=hunter22x").decode()  # made up
+    text = f"{packed} and {packed}, {packed}"
+    assert secrets.find_secrets(text) == [("assign", m.start(), m.end(), False) for m in re.finditer(packed, text)]
+
+
 def test_plain_secrets():
     key = "AKIA" + "A1" * 8
     text = f'API_KEY: "abcdef" token=short {key} ' + "0f" * 12 + " " + "0f" * 11
