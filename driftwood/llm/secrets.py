@@ -31,7 +31,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\u\{[0-9A-Fa-f]{1,6}\}|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run may go on after a line break, also one written as \\n, and after the next line's indentation or quote mark.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-](?:(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+)?[A-Za-z0-9+/_-]){15,}+={0,2}")
+_LINE = re.compile(r"(?:(?<!\\)|(?<=\\n))[A-Za-z0-9+/_-]+={0,2}")
+#: UTF-8 text of at least as many bytes as the shortest secret (token=abcdef) has.
+_TEXT = re.compile(rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}")
+#: How gzip and zlib data begin.
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+_STANDARD = str.maketrans("-_", "+/")
 
 #: A span: kind, start, end (exclusive), and whether the text shows it undecoded.
 Span = tuple[str, int, int, bool]
@@ -58,9 +65,13 @@ def _unescaped(run: str) -> str:
     return bytes.fromhex(run.replace("%", "").replace("\\x", "")).decode("utf-8", "replace")
 
 
+def _readable(text: str) -> bool:
+    return text.isprintable() or all(c.isprintable() or c in "\t\n\r" for c in text)
+
+
 def _unpacked(run: str) -> str | None:
-    """The text inside a base64 run, decompressed if need be; None if there is none."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    """The text that a whole base64 run stands for, decompressed if need be; None if there is none."""
+    body = run.rstrip("=").translate(_STANDARD)
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
         if data[:2] == b"\x1f\x8b":
@@ -73,7 +84,55 @@ def _unpacked(run: str) -> str | None:
         text = data.decode()
     except (binascii.Error, ValueError, OSError, EOFError, zlib.error):
         return None
-    return text if text.isprintable() or all(c.isprintable() or c in "\t\n\r" for c in text) else None
+    return text if _readable(text) else None
+
+
+def _parts(run: str) -> Iterator[tuple[str, int, int]]:
+    """Texts inside a run that has other characters before or after the
+    encoded ones, such as a path, with their start and end in the run. The
+    encoding may begin anywhere, so all four alignments are tried."""
+    body = run.rstrip("=").translate(_STANDARD)
+    for first in range(4):
+        part = body[first:]
+        part = part[:-1] if len(part) % 4 == 1 else part
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+
+        def place(a: int, b: int) -> tuple[int, int]:
+            return first + a * 4 // 3, len(run) if b == len(data) else first + -(-b * 4 // 3)
+
+        at = 0
+        while packed := _PACKED.search(data, at):
+            at = packed.start() + 1
+            reader = zlib.decompressobj(47)  # gzip or zlib
+            try:
+                text = reader.decompress(data[packed.start():]).decode()
+            except (zlib.error, ValueError):
+                continue
+            if text and reader.eof and _readable(text):
+                at = len(data) - len(reader.unused_data)
+                yield text, *place(packed.start(), at)
+        for found in _TEXT.finditer(data):
+            yield found[0].decode("utf-8", "replace"), *place(*found.span())
+
+
+def _decoded(layer: str, start: int, end: int) -> list[tuple[str, int, int]]:
+    """Texts inside the base64 run at a place of the layer, each with its own place."""
+    lines = [m.span() for m in _LINE.finditer(layer, start, end)]
+
+    def texts(lines: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
+        # Words at the end of the line before or at the start of the line after aren't part of the encoding.
+        for some in (lines, lines[:-1], lines[1:], lines[1:-1])[:1 if len(lines) == 1 else 4]:
+            if some and (text := _unpacked("".join(layer[a:b] for a, b in some))):
+                return [(text, some[0][0], some[-1][1])]
+        at = [i for a, b in lines for i in range(a, b)]
+        return [(text, at[a], at[b - 1] + 1) for text, a, b in _parts("".join(layer[a:b] for a, b in lines))]
+
+    found = texts(lines)
+    if len(lines) > 1:  # lines that are encoded each on its own show more secrets apart
+        apart = [part for line in lines if line[1] - line[0] >= 16 for part in texts([line])]
+        if sum(len(scan(x[0])) for x in apart) > sum(len(scan(x[0])) for x in found):
+            return apart
+    return found
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -108,8 +167,7 @@ def find_secrets(text: str) -> list[Span]:
                 origin += places[at:] if places else [(i, i + 1) for i in range(at, len(layer))]
                 add("".join(parts), origin)
         for run in BASE64.finditer(layer):
-            if inner := _unpacked(run[0]):
-                a, b = run.span()
+            for inner, a, b in _decoded(layer, *run.span()):
                 add(inner, [(places[a][0], places[b - 1][1]) if places else (a, b)] * len(inner))
     new = {(*span, False) for span in hidden if (*span, True) not in plain}
     return sorted(plain | new, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

@@ -5,6 +5,7 @@ import gzip
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from urllib.parse import quote
 
@@ -62,6 +63,25 @@ def test_every_copy_of_a_hidden_secret_is_found():
     assert secrets.find_secrets(text) == [("assign", m.start(), m.end(), False) for m in re.finditer(packed, text)]
 
 
+def test_secrets_in_wrapped_and_glued_base64():
+    filler = " ".join(str(k * k) for k in range(60))
+    secret = f"{filler} password=hunter22x {filler}".encode()  # made up
+    for data in (secret, gzip.compress(secret), zlib.compress(secret)):
+        packed = base64.b64encode(data).decode()
+        for line_end in ("\n", "\r\n", "\n    ", "\\n"):
+            wrapped = line_end.join(re.findall(".{1,76}", packed))
+            text = f"Here it is:\n{wrapped}\nThat was all"
+            a = text.index(wrapped)
+            assert secrets.find_secrets(text) == [("assign", a, a + len(wrapped), False)]
+    packed = base64.b64encode(b"password=hunter22x").decode()
+    for before in ("/v1/", "/api/", "x-", "id_", "/files/"):
+        text = f"see {before}{packed} there"
+        (kind, a, b, plain), = secrets.find_secrets(text)
+        assert (kind, b, plain) == ("assign", text.index(" there"), False) and 4 <= a <= text.index(packed)
+    text = f"{packed}\n{packed}"
+    assert [(a, b) for _, a, b, _ in secrets.find_secrets(text)] == [(0, len(packed)), (len(packed) + 1, len(text))]
+
+
 def test_plain_secrets():
     key = "AKIA" + "A1" * 8
     text = f'API_KEY: "abcdef" token=short {key} ' + "0f" * 12 + " " + "0f" * 11
