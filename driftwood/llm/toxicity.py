@@ -2,31 +2,38 @@
 
 Both models follow Kneser and Ney: a word counts once for every context that it
 occurs in (here a document), a fixed discount is taken off each count, and the
-freed mass goes to a distribution that the classes share. Words that a class
-hardly knows therefore cost both classes about the same, and only words that
-one class clearly prefers tell them apart. A text's score compares its toxic
-and its ordinary log-likelihood, per word, and is scaled to a probability.
+freed mass goes to a distribution over all documents that the classes share.
+The class counts come from all labelled documents. Most words have nothing to do
+with toxicity and differ by chance, so each word's difference is weighted by how
+likely its counts make a real one: rare words need clear counts, and slight
+differences show in common words. A text's score compares its
+toxic and its ordinary log-likelihood, per word, and is scaled to a probability.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.tables import read_table, stored
 
-#: The model is fitted to this many labelled documents at most, chosen by a hash of doc_id.
-FIT_ROWS = 50_000
-DISCOUNT = 2.0
-#: Words whose log-likelihoods differ by less are taken as equally likely in both classes.
-LEAST_DIFFERENCE = 2.0
+#: Slope and offset are fitted to this many labelled documents at most, chosen by a hash of doc_id.
+SCALE_ROWS = 12_500
+DISCOUNT = 0.75
+#: The share of words that the classes are expected to use differently.
+TELLING = 0.01
+#: So many of the commonest words are looked up in memory; texts' other words are joined with the counts.
+COMMON_WORDS = 100_000
+#: Counts of so many words are added up in memory before they are passed on.
+_HELD_WORDS = 200_000
 TOXIC_FROM = 0.7
 _WORD = re.compile(r"\w+")
 
@@ -37,47 +44,79 @@ def words(text: str | None) -> list[str]:
 
 @dataclass(frozen=True)
 class Model:
-    """``differences``: toxic minus ordinary log-likelihood of the telling
-    words. The probability is the logistic of slope * mean + offset."""
+    """``words``: word, documents and difference, the toxic minus the ordinary
+    log-likelihood; None without labels of both kinds. The probability is the
+    logistic of slope * mean difference + offset."""
 
-    differences: dict[str, float]
+    words: DataFrame | None
     slope: float = 1.0
     offset: float = 0.0
 
-    def evidence(self, text: str | None) -> float:
-        found = words(text)
-        return math.fsum(filter(None, map(self.differences.get, found))) / max(1, len(found))
-
     def score(self, text: str | None) -> float:
-        return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.slope * self.evidence(text) + self.offset))))
+        """The score of a single text; ``scored`` is for tables."""
+        found, total = Counter(words(text)), 0.0
+        if found and self.words is not None:
+            total = math.fsum(found[row.word] * row.difference for row in
+                              self.words.filter(F.col("word").isin(list(found))).collect())
+        value = self.slope * total / max(1, found.total()) + self.offset
+        return 1 / (1 + math.exp(-max(-50.0, min(50.0, value))))
 
 
-def _differences(labelled: DataFrame) -> dict[str, float]:
-    """The telling words of labelled texts (text, toxic)."""
+def _word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``word, toxic, ordinary, documents``: how many toxic, ordinary and other
+    texts have each word, the last with the first two."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(held: dict[int | None, Counter]) -> pa.RecordBatch:
+            found = list(held[None])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.string()), *(pa.array([held[kind][word] for word in found], pa.int64())
+                                                 for kind in (1, 0, None))], ["word", "toxic", "ordinary", "documents"])
+
+        held: dict[int | None, Counter] = {1: Counter(), 0: Counter(), None: Counter()}
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                found = sorted(set(words(text)))
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()),
-                                                  pa.array([toxic] * len(found), pa.int64())], ["word", "toxic"])
-
-    counts = stored(labelled.select("text", F.col("toxic").cast("long"))
-                    .mapInArrow(contexts, "word string, toxic long").groupBy("word")
-                    .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")), "toxicity-words")
-    total = counts.agg(*(F.sum(x) for x in ("toxic", "ordinary")),
-                       *(F.sum(F.least(F.col(x), F.lit(DISCOUNT))) for x in ("toxic", "ordinary"))).first()
+                found = set(words(text))
+                held[None].update(found)
+                if toxic is not None:
+                    held[toxic].update(found)
+                if len(held[None]) > _HELD_WORDS:
+                    yield batch_of(held)
+                    held = {kind: Counter() for kind in held}
+        yield batch_of(held)
+
+    kinds = ("toxic", "ordinary", "documents")
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").join(labels, "doc_id", "left").select("text", "toxic")
+                  .mapInArrow(contexts, "word string, toxic long, ordinary long, documents long")
+                  .groupBy("word").agg(*(F.sum(kind).alias(kind) for kind in kinds)), "toxicity-words")
+
+
+def _difference(counts: DataFrame) -> Callable[[Column, Column], Column] | None:
+    """Gives the toxic minus the ordinary log-likelihood of a row of counts for
+    the given toxic and ordinary count, weighted by the probability that the
+    classes differ (from the likelihood ratio, less half the logarithm of the
+    count for the free share). None if a class has no words."""
+    kinds = ("toxic", "ordinary")
+    total = counts.agg(*(F.sum(x) for x in (*kinds, "documents")),
+                       *(F.sum(F.least(F.col(x), F.lit(DISCOUNT))) for x in kinds)).first()
     if not total[0] or not total[1]:
-        return {}
-    shared = (F.col("toxic") + F.col("ordinary")) / (total[0] + total[1])
+        return None
+    shared = F.col("documents") / total[2]
+
+    def likelihood(count: Column, all_: int, freed: float) -> Column:
+        return F.log(F.greatest(count - DISCOUNT, F.lit(0.0)) / all_ + freed / all_ * shared)
 
-    def likelihood(name: str, all_: int, freed: float):
-        return F.log(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / all_ + freed / all_ * shared)
+    def surplus(count: Column, expected: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
-    found = counts.withColumn("difference", likelihood("toxic", total[0], total[2])
-                              - likelihood("ordinary", total[1], total[3]))
-    return {row.word: row.difference for row in
-            found.filter(F.abs("difference") >= LEAST_DIFFERENCE).select("word", "difference").collect()}
+    def difference(toxic: Column, ordinary: Column) -> Column:
+        n, share = toxic + ordinary, total[0] / (total[0] + total[1])
+        evidence = surplus(toxic, n * share) + surplus(ordinary, n * (1 - share)) - F.log(n + 1) / 2
+        weight = 1 / (1 + (1 - TELLING) / TELLING * F.exp(-evidence))
+        return F.when(n > 0, weight * (likelihood(toxic, total[0], total[3])
+                                       - likelihood(ordinary, total[1], total[4]))).otherwise(0.0)
+
+    return difference
 
 
 def _scale(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -96,42 +135,71 @@ def _scale(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(slope), float(math.log(TOXIC_FROM / (1 - TOXIC_FROM)) - slope * cut)
 
 
-def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
-    """A model of the labels (doc_id, toxic 0 or 1) of at most ``fit_rows``
-    documents: three quarters give the words, the rest the scale. Without
-    labels of both kinds every text scores a half."""
-    chosen = (labels.filter("toxic is not null").groupBy(F.col("doc_id").cast("long")).agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
-    labelled = stored(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id"),
-                      "toxicity-labelled")
-    for_scale = F.pmod(F.xxhash64("doc_id", F.lit("scale")), F.lit(4)) == 0
-    model = Model(_differences(labelled.filter(~for_scale)))
-    seen = (_valued(labelled.filter(for_scale), model.evidence).join(F.broadcast(chosen), "doc_id")
-            .select("value", "toxic").collect())
-    x, y = (np.array([row[k] for row in seen], float) for k in (0, 1))
-    if not model.differences or not 0 < y.sum() < len(y):
-        return Model({})
-    return Model(model.differences, *_scale(x, y))
-
+def fit(docs: DataFrame, labels: DataFrame, scale_rows: int = SCALE_ROWS) -> Model:
+    """A model of the labels (doc_id, toxic 0 or 1) of all documents. At most
+    ``scale_rows`` of them give the scale, each judged as if its own words hadn't
+    been counted. Without labels of both kinds every text scores a half."""
+    usable = (labels.filter("toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+              .agg(F.max("toxic").cast("long").alias("toxic")))
+    counts = _word_counts(docs, usable)
+    difference = _difference(counts)
+    if difference is None:
+        return Model(None)
 
-def _valued(docs: DataFrame, function: Callable[[str | None], float]) -> DataFrame:
-    """``doc_id, value`` of every row's text."""
-    shared = docs.sparkSession.sparkContext.broadcast(function)  # bounded by FIT_ROWS texts
-
-    def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [shared.value(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.float64())],
-                                             ["doc_id", "value"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(valued, "doc_id long, value double")
+            rows = [(doc_id, toxic, word, n)
+                    for doc_id, toxic, text in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "toxic", "text")))
+                    for word, n in (Counter(words(text)) or {"": 1}).items()]
+            columns = zip(*rows) if rows else ([], [], [], [])
+            kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)],
+                                             ["doc_id", "label", "word", "n"])
+
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(scale_rows)
+    others = difference(F.col("toxic") - F.col("label"), F.col("ordinary") - (1 - F.col("label")))
+    seen = (docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
+            .mapInArrow(counted, "doc_id long, label long, word string, n long").join(counts, "word", "left")
+            .groupBy("doc_id", "label").agg((F.sum(F.col("n") * F.coalesce(others, F.lit(0.0))) / F.sum("n")).alias("value"))
+            .select("value", "label").collect())
+    x, y = (np.array([row[k] for row in seen], float) for k in (0, 1))
+    if not 0 < y.sum() < len(y):
+        return Model(None)
+    return Model(counts.select("word", "documents", difference(F.col("toxic"), F.col("ordinary")).alias("difference")),
+                 *_scale(x, y))
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, score`` for every row of ``docs`` (doc_id, text): how likely
     the whole text is toxic. Null and empty texts score like texts without
     telling words. Repeated rows stay repeated; other columns are ignored."""
-    return _valued(docs, model.score).withColumnRenamed("value", "score")
+    if model.words is None:
+        return docs.select(F.col("doc_id").cast("long"), F.lit(1 / (1 + math.exp(-model.offset))).alias("score"))
+    common = docs.sparkSession.sparkContext.broadcast({
+        row.word: row.difference for row in model.words.orderBy(F.desc("documents"), "word").limit(COMMON_WORDS).collect()})
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = common.value
+        for batch in batches:
+            sums, sizes, rest = [], [], []
+            for text in batch.column("text").to_pylist():
+                found = words(text)
+                values = list(map(known.get, found))
+                sums.append(math.fsum(x for x in values if x is not None))
+                sizes.append(len(found))
+                rest.append([word for word, x in zip(found, values) if x is None])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sums, pa.float64()), pa.array(sizes, pa.int64()),
+                 pa.array(rest, pa.list_(pa.string()))], ["doc_id", "total", "n", "rest"])
+
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text")
+                   .mapInArrow(looked_up, "doc_id long, total double, n long, rest array<string>")
+                   .withColumn("row", F.monotonically_increasing_id()), "toxicity-texts")
+    rest = (texts.select("row", F.explode("rest").alias("word")).join(model.words.select("word", "difference"), "word")
+            .groupBy("row").agg(F.sum("difference").alias("more")))
+    mean = (F.col("total") + F.coalesce("more", F.lit(0.0))) / F.greatest("n", F.lit(1))
+    value = F.greatest(F.lit(-50.0), F.least(F.lit(50.0), model.slope * mean + model.offset))
+    return texts.drop("rest").join(rest, "row", "left").select("doc_id", (1 / (1 + F.exp(-value))).alias("score"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

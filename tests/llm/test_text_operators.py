@@ -171,3 +171,15 @@ def test_toxicity_on_held_out_texts(spark, texts):
     found = toxicity.scored(texts(*rows, (900, None, None)), toxicity.fit(texts(*rows), labels)).collect()
     assert all((r.score >= toxicity.TOXIC_FROM) == (r.doc_id % 5 == 0) for r in found if 400 <= r.doc_id < 600)
     assert toxicity.fit(texts(*rows), labels.filter("false")).score("vile") == pytest.approx(0.5)
+
+
+def test_milder_and_rarer_words_tell_toxic_texts(spark, texts):
+    words = [f"word{k}" for k in range(300)]
+    # Half of the ordinary texts have "mild" once, toxic ones always twice; each "rare" word marks a few toxic texts.
+    rows = [(k, " ".join(random.Random(k).sample(words, 60) + (["mild"] * 2 + [f"rare{k % 35}"] * 3 if k % 5 == 0 else
+                                                               ["mild"] * (k % 2))), None) for k in range(600)]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(600)], "doc_id long, toxic int")
+    model = toxicity.fit(texts(*rows), labels, scale_rows=100)
+    found = {r.word: r for r in model.words.collect()}
+    assert found["mild"].documents == sum("mild" in text for _, text, _ in rows)  # more than the scale's rows
+    assert 0.5 < found["mild"].difference < 2 < found["rare0"].difference
