@@ -2,7 +2,8 @@
 
 One person's data get one surrogate wherever they occur and however they are
 punctuated, and different data get different ones. A surrogate is drawn from a
-keyed hash; if two originals draw the same, all but one draw again.
+keyed hash; if two originals draw the same, all but one draw again, each time
+from more surrogates.
 """
 
 from __future__ import annotations
@@ -48,9 +49,10 @@ def _core(entity: Column, kind: Column) -> Column:
 def _like(text: Column, digest: Column) -> Column:
     """Letters and digits replaced by others from a hexadecimal digest."""
     def other(char: Column, i: Column) -> Column:
-        drawn = F.substr(digest, i % 64 + 1, F.lit(1))
-        return (F.when(char.rlike("[0-9]"), F.translate(drawn, "abcdef", "274961"))
-                .when(char.rlike("[a-z]"), F.translate(drawn, "0123456789", "ghklmnprst")).otherwise(char))
+        drawn = F.conv(F.substr(digest, i * 3 % 60 + 1, F.lit(4)), 16, 10).cast("int")
+        return (F.when(char.rlike("[0-9]"), (drawn % 10).cast("string"))
+                .when(char.rlike("[a-z]"), F.substr(F.lit("abcdefghijklmnopqrstuvwxyz"), drawn % 26 + 1, F.lit(1)))
+                .otherwise(char))
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
@@ -58,22 +60,25 @@ def _surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, core, attempt.cast("string")), 256)
     host = F.regexp_extract(core, r"@(.*)\.[a-z]+$", 1)
     host_digest = F.sha2(F.concat_ws("\n", F.lit(key), F.lit("host"), host), 256)  # colleagues stay colleagues
-    email = F.concat(_like(F.regexp_extract(core, "^[^@]*", 0), digest), F.lit("@"), _like(host, host_digest),
+    email = F.concat(_like(F.regexp_extract(core, "^[^@]*", 0), digest),
+                     F.substr(F.reverse(digest), F.lit(1), attempt), F.lit("@"), _like(host, host_digest),
                      F.regexp_extract(core, r"\.[a-z]+$", 0))
 
-    def octet(text: Column, i: Column) -> Column:  # as many digits as before
+    def octet(text: Column, i: Column) -> Column:  # as many digits as before, then more, in the end any octet
         drawn = F.conv(F.substr(digest, i * 4 + 1, F.lit(4)), 16, 10).cast("int")
-        return (F.when(F.length(text) == 3, 100 + drawn % 100).when(F.length(text) == 2, 10 + drawn % 90)
+        size = F.length(text) + attempt
+        return (F.when(attempt > 2, drawn % 256).when(size >= 3, 100 + drawn % 156).when(size == 2, 10 + drawn % 90)
                 .otherwise(1 + drawn % 9)).cast("string")
 
     def syllables(of: list[str]) -> Column:
         return F.initcap(F.array_join(F.transform(
-            F.sequence(F.lit(1), F.lit(4)), lambda i: F.get(F.array(*map(F.lit, of)), F.conv(
+            F.sequence(F.lit(1), F.least(4 + attempt, F.lit(64))), lambda i: F.get(F.array(*map(F.lit, of)), F.conv(
                 F.substr(digest, i, F.lit(1)), 16, 10).cast("int"))), ""))
 
-    # Area codes don't start with 0 or 1; a line's middle part stays.
+    # Area codes don't start with 0 or 1; a line's middle part stays if it can.
+    middle = F.substr(core, F.lit(4), F.lit(3))
     phone = F.concat((2 + F.conv(F.substr(digest, F.lit(1), F.lit(4)), 16, 10).cast("int") % 8).cast("string"),
-                     _like(F.substr(core, F.lit(2), F.lit(2)), digest), F.substr(core, F.lit(4), F.lit(3)),
+                     _like(F.substr(core, F.lit(2), F.lit(2)), digest), F.when(attempt == 0, middle).otherwise(_like(middle, F.substr(digest, F.lit(5)))),
                      _like(F.substr(core, F.lit(7)), F.reverse(digest)))
     return (F.when(kind == "email", email)
             .when(kind == "ip", F.array_join(F.transform(F.split(core, r"\."), octet), "."))

@@ -183,3 +183,9 @@ def test_milder_and_rarer_words_tell_toxic_texts(spark, texts):
     found = {r.word: r for r in model.words.collect()}
     assert found["mild"].documents == sum("mild" in text for _, text, _ in rows)  # more than the scale's rows
     assert 0.5 < found["mild"].difference < 2 < found["rare0"].difference
+
+
+def test_short_addresses_never_run_out_of_surrogates(texts):
+    mails = [f"{c}@x.com" for c in "abcdefghijklmnopqrstuvwxyz0123456789"]
+    found = pii.pseudonymized(texts(*((k, mail, None) for k, mail in enumerate(mails))), "key").collect()
+    assert len({r.text for r in found}) == len(mails) and not {r.text for r in found} & set(mails)
