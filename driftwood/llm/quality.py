@@ -131,11 +131,15 @@ def _gain(bad: int, good: int, all_bad: int, all_good: int) -> float:
 
 def _best_threshold(rows: DataFrame, edges: dict[str, list[float]]) -> tuple[float, Threshold | None, int, int]:
     """The threshold of largest gain with the bad and good rows it covers.
-    Rows carry the bin of each feature, so one count serves all thresholds."""
+    Rows carry the value and bin of each feature, so one count serves all
+    thresholds. A threshold lies midway between an edge and the smallest value
+    above it, so it covers just the rows that were counted."""
     count: Counter = Counter()
-    for row in (rows.select("good", F.posexplode("bins").alias("feature", "bin"))
-                .groupBy("good", "feature", "bin").count().collect()):
-        count[row.good, row.feature, row.bin] = row["count"]
+    least: dict[tuple[int, int], float] = {}
+    for row in (rows.select("good", F.posexplode("bins").alias("feature", "at"))
+                .groupBy("good", "feature", "at.bin").agg(F.count("*").alias("n"), F.min("at.value").alias("least")).collect()):
+        count[row.good, row.feature, row.bin] = row.n
+        least[row.feature, row.bin] = min(row.least, least.get((row.feature, row.bin), math.inf))
     best: tuple[float, Threshold | None, int, int] = (0.0, None, 0, 0)
     for k, (name, values) in enumerate(edges.items()):
         total = [sum(count[good, k, b] for b in range(len(values) + 1)) for good in (0, 1)]
@@ -145,8 +149,8 @@ def _best_threshold(rows: DataFrame, edges: dict[str, list[float]]) -> tuple[flo
             for above in (True, False):
                 bad, good = (total[x] - below[x] if above else below[x] for x in (0, 1))
                 if (gain := _gain(bad, good, *total)) > best[0]:
-                    midway = (value + values[min(b + 1, len(values) - 1)]) / 2
-                    best = gain, Threshold(name, above, midway), bad, good
+                    following = min((least[k, c] for c in range(b + 1, len(values) + 1) if (k, c) in least), default=value)
+                    best = gain, Threshold(name, above, (value + following) / 2), bad, good
     return best
 
 
@@ -155,8 +159,17 @@ def _bin(x: Column, edges: list[float]) -> Column:
     return F.size(F.filter(F.lit(edges).cast("array<double>"), lambda edge: edge < x))
 
 
-def learn_rules(labelled: DataFrame, most_rules: int = 6, most_thresholds: int = 3,
-                least_precision: float = 0.9) -> list[Rule]:
+def _with_bins(rows: DataFrame) -> tuple[DataFrame, dict[str, list[float]]]:
+    """The rows with the value and bin of each feature, and the bins' edges, which hold equally many of these rows."""
+    quantiles = rows.agg(*(F.percentile_approx(F.expr(x), [k / _BINS for k in range(_BINS)], 10_000).alias(name)
+                           for name, x in FEATURES.items())).first()
+    edges = {name: sorted(set(quantiles[name] or [])) for name in FEATURES}
+    return rows.withColumn("bins", F.array(*(
+        F.struct(_bin(F.expr(x), edges[name]).alias("bin"), F.expr(x).cast("double").alias("value"))
+        for name, x in FEATURES.items()))), edges
+
+
+def learn_rules(labelled: DataFrame, most_thresholds: int = 3, least_precision: float = 0.9) -> list[Rule]:
     """Rules that each pick out bad rows, in the order learned, from text
     statistics with a column ``good`` (0 or 1); rows without it are ignored.
 
@@ -166,15 +179,11 @@ def learn_rules(labelled: DataFrame, most_rules: int = 6, most_thresholds: int =
     ``least_precision`` of what it covers there is bad. Without bad or good rows
     there are no rules.
     """
-    quantiles = labelled.agg(*(F.percentile_approx(F.expr(x), [k / _BINS for k in range(_BINS)], 10_000).alias(name)
-                               for name, x in FEATURES.items())).first()
-    edges = {name: sorted(set(quantiles[name] or [])) for name in FEATURES}
-    bins = F.array(*(_bin(F.expr(x), edges[name]) for name, x in FEATURES.items()))
-    rows = stored(labelled.filter("good is not null").withColumn("bins", bins)
+    rows = stored(labelled.filter("good is not null")
                   .withColumn("aside", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0), "quality-labelled")
     rules: list[Rule] = []
-    while len(rules) < most_rules:
-        left = rows.filter(~_holds_any(rules))
+    while True:
+        left, edges = _with_bins(rows.filter(~_holds_any(rules)))
         rule: Rule = ()
         while len(rule) < most_thresholds:
             _, threshold, bad, good = _best_threshold(left.filter(~F.col("aside") & _holds(rule)), edges)

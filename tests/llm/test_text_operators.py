@@ -189,3 +189,14 @@ def test_short_addresses_never_run_out_of_surrogates(texts):
     mails = [f"{c}@x.com" for c in "abcdefghijklmnopqrstuvwxyz0123456789"]
     found = pii.pseudonymized(texts(*((k, mail, None) for k, mail in enumerate(mails))), "key").collect()
     assert len({r.text for r in found}) == len(mails) and not {r.text for r in found} & set(mails)
+
+
+def test_rules_reach_rare_kinds_of_bad_texts(spark):
+    def row(k):
+        symbols = 300 if k % 10 == 0 else 50 if k % 200 == 1 else 0
+        return k, 100, 500, symbols, 0, 0, 0, 0, int(symbols == 0)
+
+    rows = spark.createDataFrame([row(k) for k in range(4000)], """doc_id long, n_words long, word_chars long, n_symbols long,
+        n_dup_lines long, n_repeat_words long, n_capitals long, n_shouts long, good int""")
+    rules = quality.learn_rules(rows)
+    assert rows.filter(quality.verdict(rules) != (rows.good == 1)).count() == 0
