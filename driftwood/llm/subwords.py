@@ -16,9 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from operator import eq
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -36,17 +34,29 @@ EPOCHS = 5
 RATE = 5.0
 GOOD_FROM = 0.3
 REPEATED, END = " =", " ."
-#: Words that a task keeps at hand.
-_KNOWN_WORDS = 100_000
-
-
-@lru_cache(_KNOWN_WORDS)
-def pieces(word: str) -> np.ndarray:
-    """The buckets of a word and of its character n-grams; ``<`` and ``>`` mark
-    its ends."""
-    whole = f"<{word}>"
-    grams = [whole, *(whole[k:k + n] for n in LENGTHS for k in range(len(whole) - n + 1))]
-    return np.array([crc32(gram.encode("utf-8", "surrogatepass")) % BUCKETS for gram in grams])
+#: Words whose values a task keeps at hand, and texts that it looks up together.
+_KNOWN_WORDS, _TOGETHER = 200_000, 64
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def pieces(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The words' places and buckets, one pair for each word and for each of its
+    character n-grams; ``<`` and ``>`` mark a word's ends."""
+    codes = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = codes.astype(np.uint64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ends = np.cumsum(sizes)
+    of = np.repeat(np.arange(len(words)), sizes)
+    at = np.arange(len(codes))
+    powers = np.multiply.accumulate(np.full(sizes.max(), _FACTOR, np.uint64))
+    places, hashes = [np.arange(len(words))], [np.add.reduceat(codes * powers[at - (ends - sizes)[of]], ends - sizes)]
+    for n in LENGTHS:
+        starts = np.flatnonzero(at + n <= ends[of])
+        places.append(of[starts])
+        hashes.append(sum(codes[starts + k] * powers[k] for k in range(n)) + np.uint64(n))
+    mixed = np.concatenate(hashes)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * _FACTOR
+    return np.concatenate(places), (mixed >> np.uint64(40)).astype(np.int64) % BUCKETS
 
 
 def tokens(text: str | None) -> list[str]:
@@ -58,11 +68,11 @@ def tokens(text: str | None) -> list[str]:
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that a text uses and their shares, which add up to 1."""
     found = Counter(tokens(text))
-    used = [(pieces(word), n) for word, n in found.items()]
-    shares = np.bincount(np.concatenate([ids for ids, _ in used]),
-                         np.concatenate([np.full(len(ids), n / len(ids)) for ids, n in used]))
+    places, buckets = pieces(list(found))
+    weights = np.array(list(found.values())) / np.bincount(places) / found.total()
+    shares = np.bincount(buckets, weights[places])
     buckets = np.flatnonzero(shares)
-    return buckets.astype(np.int32), (shares[buckets] / found.total()).astype(np.float32)
+    return buckets.astype(np.int32), shares[buckets].astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -137,20 +147,17 @@ def scored(docs: DataFrame, model: Model | None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, known = shared.value, {}
-
-        def value(word: str) -> float:
-            found = known.get(word)
-            if found is None:
-                if len(known) >= _KNOWN_WORDS:
-                    known.clear()
-                found = known[word] = float(values[pieces.__wrapped__(word)].mean())
-            return found
-
         for batch in batches:
             leads = []
-            for text in batch.column("text").to_pylist():
-                words = tokens(text)
-                leads.append(sum(map(value, words)) / len(words))
+            for start in range(0, len(batch), _TOGETHER):
+                texts = [tokens(text) for text in batch.column("text").slice(start, _TOGETHER).to_pylist()]
+                if len(known) > _KNOWN_WORDS:
+                    known.clear()
+                new = list(set().union(*texts).difference(known))
+                if new:
+                    places, buckets = pieces(new)
+                    known.update(zip(new, (np.bincount(places, values[buckets]) / np.bincount(places)).tolist()))
+                leads += [sum(map(known.__getitem__, words)) / len(words) for words in texts]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.array(leads))))],
                                              ["doc_id", "score"])
 
