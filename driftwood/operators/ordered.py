@@ -58,12 +58,18 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int,
     gap = f"{gap_seconds} seconds"
     pieces = (df.withColumn("_bucket", time_bucket(F.col(time_col), bucket_seconds))
                 .groupBy(key, "_bucket", F.session_window(time_col, gap).alias("_s"))
-                .agg(F.min(time_col).alias("_start"), F.max(time_col).alias("_end"),
-                     F.count(F.lit(1)).alias("_rows")))
-    span_micros = F.unix_micros("_end") - F.unix_micros("_start") + gap_seconds * 1_000_000
+                .agg(F.min(time_col).alias("run_start"), F.max(time_col).alias("run_end"),
+                     F.count(F.lit(1)).alias("reports")))
+    return join_runs(pieces, key, gap_seconds).withColumnRenamed("reports", "rows")
+
+
+def join_runs(runs: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Join each key's runs (``run_start, run_end, reports``) that overlap or lie
+    at most ``gap_seconds`` apart."""
+    span_micros = F.unix_micros("run_end") - F.unix_micros("run_start") + gap_seconds * 1_000_000
     span = F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0),
                            (span_micros / F.lit(1_000_000)).cast("decimal(18,6)"))
-    return (pieces.groupBy(key, F.session_window("_start", span).alias("_run"))
-                  .agg(F.min("_start").alias("run_start"), F.max("_end").alias("run_end"),
-                       F.sum("_rows").alias("rows"))
-                  .drop("_run"))
+    return (runs.groupBy(key, F.session_window("run_start", span).alias("_run"))
+                .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+                     F.sum("reports").alias("reports"))
+                .drop("_run"))

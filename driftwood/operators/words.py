@@ -24,9 +24,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def tokenize_words(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per word occurrence: ``line_id, position, word`` plus ``keep``."""
-    keep = keep or []
-    return lines.select("line_id", *keep,
+    """One row per word occurrence: ``line_id, position, word`` plus ``keep``.
+    Lines of plain text files have no ``line_id``."""
+    keep = [name for name in ("line_id", *(keep or [])) if name in lines.columns]
+    return lines.select(*keep,
                         F.posexplode(split_words(F.col("value"))).alias("position", "word"))
 
 
@@ -48,6 +49,22 @@ def sliding_word_counts(tokens: DataFrame, time_col: str = "sent_at",
     return counts.withColumn("line", render_word_count(F.col("word"), F.col("count")))
 
 
+def words_per_second(tokens: DataFrame) -> DataFrame:
+    """``second, word, count`` of tokens with a send time."""
+    second = F.timestamp_seconds(F.floor(F.unix_micros("sent_at") / 1_000_000)).alias("second")
+    return (tokens.where(F.col("sent_at").isNotNull()).groupBy(second, "word")
+                  .agg(F.count(F.lit(1)).alias("count")))
+
+
+def windows_of(panes: DataFrame, panes_per_window: int = 5) -> DataFrame:
+    """Windows of so many seconds, one starting each second, from counts per
+    second; ``batch`` is the last batch that changed one of a window's panes."""
+    last = F.unix_seconds("second")
+    return (panes.select(F.explode(F.sequence(last - panes_per_window + 1, last)).alias("start"), "word", "count", "batch")
+                 .groupBy("start", "word").agg(F.sum("count").alias("count"), F.max("batch").alias("batch"))
+                 .select(F.timestamp_seconds("start").alias("window_start"), "word", "count", "batch"))
+
+
 def frequent_words_exact(tokens: DataFrame, support: float = 0.001) -> DataFrame:
     """Words that make up at least ``support`` of all occurrences, with exact
     counts.

@@ -8,7 +8,9 @@ holds, read back with Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.timecols import hour_bucket
@@ -16,8 +18,10 @@ from driftwood.operators import words as w
 from driftwood.session import prepare_session, run_folder
 from driftwood.sinks.files import (latest_value_per_key, read_batches, read_partitioned,
                                    write_batch_parquet, write_text_lines)
+from driftwood.sinks.live import LiveTable
 from driftwood.sources.tables import read_table, read_table_stream
 from driftwood.streaming.runner import AVAILABLE_NOW, dedupe_stream, run_with_restarts, start_query
+from driftwood.streaming.seen import SeenRecords
 
 # Reference SQL (DuckDB) for the token split: drop the trailing run of
 # separators, then split at every separator; a separators-only line has no
@@ -102,39 +106,53 @@ def approx_distinct_words_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- streams
 
-def _windowed_updates(spark: SparkSession, folder: str | None, job: str, trigger: str,
-                      hourly_files: bool, source: DataFrame | None,
-                      dedupe: bool | str, late_horizon: str | None = None,
-                      run: str | None = None) -> tuple[str, str]:
-    run = run or run_folder(spark, job)
-    tokens = w.tokenize_words(_line_stream(spark, folder, source, dedupe), keep=["sent_at"])
-    if late_horizon:
-        tokens = tokens.withWatermark("sent_at", late_horizon)
-    counts = w.sliding_word_counts(tokens)
-    mode = "append" if late_horizon else "update"
-    updates = f"{run}/{'buckets' if hourly_files else 'updates'}"
+PANES_SCHEMA = "second TIMESTAMP, word STRING, count BIGINT, batch BIGINT"
+WINDOWS_SCHEMA = "window_start TIMESTAMP, word STRING, count BIGINT"
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        if hourly_files:
-            # Each batch adds one file per touched hour folder; a replay
-            # rewrites the same batch's files. The output of a stateful
-            # micro-batch is planned without adaptive execution, so the rows
-            # are hash-partitioned by bucket explicitly; the micro-batch size
-            # bounds what one bucket holds.
-            rows = batch.select(hour_bucket(F.col("window_start")).alias("bucket"),
-                                "window_start", "window_end", "word", "count")
-            (rows.withColumn("batch", F.lit(batch_id)).repartition("bucket")
-                 .write.mode("overwrite").partitionBy("bucket", "batch")
-                 .option("partitionOverwriteMode", "dynamic").parquet(updates))
-            return
-        batch.persist()
-        write_batch_parquet(batch, updates, batch_id)
-        write_text_lines(batch, f"{run}/printed", batch_id, column="line", single_writer=True)
-        batch.unpersist()
 
-    run_with_restarts(lambda: start_query(counts, f"{run}/checkpoint", trigger=trigger,
-                                          output_mode=mode, foreach_batch=emit))
-    return run, updates
+def _count_panes(spark: SparkSession, folder: str | None, run: str, trigger: str, source: DataFrame | None,
+                 dedupe: bool | str, step: Callable[[DataFrame, list[str], int], None]) -> LiveTable:
+    """Keep one count per word and second of the stream in a table of hourly
+    folders, the only state there is. After each micro-batch, ``step`` gets the
+    panes around those that changed, the hours touched and the batch's number.
+
+    A late line, however late, finds its panes. Lines from plain text files have
+    no ``line_id`` and are all taken.
+    """
+    prepare_session(spark)
+    panes = LiveTable(f"{run}/panes", PANES_SCHEMA, ["second", "word"])
+    stream = source if source is not None else read_table_stream(spark, folder, "text_lines")
+    numbered = "line_id" in stream.columns
+    if numbered and isinstance(dedupe, str):
+        stream = dedupe_stream(stream, ["line_id"], dedupe)
+    seen = SeenRecords(f"{run}/seen", [], "line_id") if numbered and dedupe is True else None
+
+    def merged(old: Column, new: Column) -> Column:
+        return F.struct((F.coalesce(old["count"], F.lit(0)) + new["count"]).alias("count"), new["batch"].alias("batch"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        lines = (batch if seen is None else seen.fresh(batch, batch_id)).persist()
+        try:
+            counts = w.words_per_second(w.tokenize_words(lines, keep=["sent_at"])).withColumn(
+                "batch", F.lit(batch_id).cast("long"))
+            changes = panes.upsert(counts.withColumn("part", hour_bucket(F.col("second"))), batch_id, merged)
+            # A window may start in the hour before its last pane and end in the hour after its first.
+            hours = sorted(row.part for row in changes.select(F.explode(F.array(
+                hour_bucket(F.col("second") - F.expr("INTERVAL 4 SECONDS")), "part")).alias("part")).distinct().collect())
+            after = F.date_format(F.to_timestamp("part", "yyyy-MM-dd--HH") - F.expr("INTERVAL 1 HOUR"), "yyyy-MM-dd--HH")
+            step(panes.read(batch.sparkSession, F.col("part").isin(hours) | after.isin(hours)), hours, batch_id)
+            if seen is not None:
+                seen.take(lines, batch_id)
+        finally:
+            lines.unpersist()
+
+    run_with_restarts(lambda: start_query(stream, f"{run}/checkpoint", trigger=trigger, foreach_batch=emit))
+    return panes
+
+
+def _printed_windows(windows: DataFrame, folder: str, batch_id: int) -> None:
+    """``word : count`` lines through one writer."""
+    write_text_lines(windows.select(w.render_word_count(F.col("word"), F.col("count")).alias("line")), folder, batch_id)
 
 
 def windowed_word_count(spark: SparkSession, folder: str | None,
@@ -142,23 +160,43 @@ def windowed_word_count(spark: SparkSession, folder: str | None,
                         dedupe: bool | str = True,
                         late_horizon: str | None = None,
                         run: str | None = None) -> DataFrame:
-    """Word counts in 5 s windows sliding by 1 s of send time, printed as
-    ``word : count`` lines through one writer.
-
-    By default the aggregation runs in update mode: every micro-batch emits
-    the windows it changed, and late lines update their windows however late
-    they are (there is no watermark, so window state is kept). With
-    ``late_horizon`` (e.g. ``"2 hours"``) a watermark bounds the state
-    instead: each window is emitted once, in append mode, when the watermark
-    passes it, and lines later than the horizon are dropped. The job returns
-    the last emitted count of each window and word.
+    """Word counts in 5 s windows sliding by 1 s of send time. Each micro-batch
+    prints the windows that it changed as ``word : count`` lines through one
+    writer; the job returns all windows.
+
+    ``source`` may be any stream of lines with ``value`` and ``sent_at``, such as
+    ``read_text_line_stream(...)``. Every line counts, however late it arrives.
+    With ``late_horizon`` (e.g. ``"2 hours"``) a window is only counted and
+    printed once, when the watermark passes it, and later lines are dropped.
     """
-    _, updates = _windowed_updates(spark, folder, "windowed_word_count", trigger, False,
-                                   source, dedupe, late_horizon, run=run)
-    log = read_batches(spark, updates, "window_start TIMESTAMP, word STRING, count BIGINT")
-    final = latest_value_per_key(log, ["window_start", "word"], "count")
-    return final.select("window_start", _window_end(), "word", "count",
-                        w.render_word_count(F.col("word"), F.col("count")).alias("line"))
+    run = run or run_folder(spark, "windowed_word_count")
+    if late_horizon:
+        counts = _final_windows(spark, folder, run, trigger, source, dedupe, late_horizon)
+    else:
+        def step(panes: DataFrame, hours: list[str], batch_id: int) -> None:
+            changed = w.windows_of(panes).where(F.col("batch") == batch_id)
+            _printed_windows(changed, f"{run}/printed", batch_id)
+
+        counts = w.windows_of(_count_panes(spark, folder, run, trigger, source, dedupe, step).read(spark))
+    return counts.select("window_start", _window_end(), "word", "count",
+                         w.render_word_count(F.col("word"), F.col("count")).alias("line"))
+
+
+def _final_windows(spark: SparkSession, folder: str | None, run: str, trigger: str, source: DataFrame | None,
+                   dedupe: bool | str, late_horizon: str) -> DataFrame:
+    tokens = w.tokenize_words(_line_stream(spark, folder, source, dedupe), keep=["sent_at"])
+    counts = w.sliding_word_counts(tokens.withWatermark("sent_at", late_horizon))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch_parquet(batch, f"{run}/windows", batch_id)
+            _printed_windows(batch, f"{run}/printed", batch_id)
+        finally:
+            batch.unpersist()
+
+    run_with_restarts(lambda: start_query(counts, f"{run}/checkpoint", trigger=trigger, foreach_batch=emit))
+    return read_batches(spark, f"{run}/windows", WINDOWS_SCHEMA)
 
 
 def _window_end():
@@ -170,15 +208,22 @@ def windowed_word_count_hourly_files(spark: SparkSession, folder: str | None,
                                      source: DataFrame | None = None,
                                      dedupe: bool | str = True,
                                      run: str | None = None) -> DataFrame:
-    """The sliding word counts written into hourly bucket folders
-    (``bucket=yyyy-MM-dd--HH``, UTC, by window start). Returns the last
-    count per window and word with the folder it is in."""
-    _, updates = _windowed_updates(spark, folder, "windowed_word_count_hourly_files",
-                                   trigger, True, source, dedupe, run=run)
-    log = read_partitioned(spark, updates, "window_start TIMESTAMP, word STRING, count BIGINT, "
-                                           "bucket STRING, batch BIGINT", "bucket=*/batch=*")
-    final = latest_value_per_key(log, ["bucket", "window_start", "word"], "count")
-    return final.select("bucket", "window_start", _window_end(), "word", "count")
+    """The sliding word counts in hourly bucket folders (``bucket=
+    yyyy-MM-dd--HH``, UTC, by window start). A micro-batch writes the folders
+    that it touches anew, so each holds the current counts and nothing else."""
+    run = run or run_folder(spark, "windowed_word_count_hourly_files")
+
+    def step(panes: DataFrame, hours: list[str], batch_id: int) -> None:
+        windows = w.windows_of(panes).select(hour_bucket(F.col("window_start")).alias("bucket"), "window_start",
+                                             _window_end(), "word", "count")
+        (windows.where(F.col("bucket").isin(hours)).hint("rebalance", "bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+         .parquet(f"{run}/buckets"))
+
+    _count_panes(spark, folder, run, trigger, source, dedupe, step)
+    columns = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT, bucket STRING"
+    return read_partitioned(spark, f"{run}/buckets", columns, "bucket=*").select(
+        "bucket", "window_start", "window_end", "word", "count")
 
 
 def word_totals(spark: SparkSession, folder: str | None, trigger: str = AVAILABLE_NOW,

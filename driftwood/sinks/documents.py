@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwood.sinks.files import path_exists
+from driftwood.sinks.files import batch_folder, path_exists
 
 
 class DocumentCollection:
@@ -32,7 +32,7 @@ class DocumentCollection:
                  .option("ignoreNullValues", "false").mode("append").save())
             return
         (docs.write.mode("overwrite").option("ignoreNullFields", "false")
-             .json(f"{self.path}/inserts/batch={batch_id}"))
+             .json(batch_folder(docs.sparkSession, f"{self.path}/inserts", batch_id)))
 
     # -- keyed writes
     def replace_keyed(self, docs: DataFrame) -> None:
@@ -78,8 +78,8 @@ class DocumentCollection:
         root = f"{self.path}/inserts"
         if not path_exists(spark, root):
             return spark.createDataFrame([], schema)
-        return (spark.read.schema(schema).option("basePath", root)
-                .json(f"{root}/batch=*"))
+        return (spark.read.schema(f"{schema}, run STRING, batch BIGINT").option("basePath", root)
+                .json(f"{root}/run=*/batch=*").drop("run", "batch"))
 
     def read_keyed(self, spark: SparkSession, schema: str) -> DataFrame:
         if self.mongo_options:

@@ -6,9 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def query_id(spark: SparkSession) -> str:
+    """The streaming query whose micro-batch is being written. A restarted query
+    keeps its id. Outside a stream the id is ``none``."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def batch_folder(spark: SparkSession, root: str, batch_id: int) -> str:
+    """The folder of one micro-batch of one streaming query: a replayed batch
+    finds its own folder again, and another query that writes to the same target
+    gets other folders."""
+    return f"{root}/run={query_id(spark)}/batch={batch_id}"
+
+
 def write_text_lines(batch: DataFrame, folder: str, batch_id: int,
                      column: str = "line", single_writer: bool = True) -> None:
-    """Print one micro-batch as text lines into ``folder/batch=<id>``.
+    """Print one micro-batch as text lines into its own folder.
 
     ``single_writer`` funnels the lines through one task, like a sink with
     parallelism one; the rest of the query stays parallel. Rewriting the same
@@ -17,22 +30,18 @@ def write_text_lines(batch: DataFrame, folder: str, batch_id: int,
     lines = batch.select(F.col(column).cast("string"))
     if single_writer:
         lines = lines.coalesce(1)
-    lines.write.mode("overwrite").text(f"{folder}/batch={batch_id}")
+    lines.write.mode("overwrite").text(batch_folder(batch.sparkSession, folder, batch_id))
 
 
-def write_batch_parquet(batch: DataFrame, folder: str, batch_id: int,
-                        partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch to ``folder/batch=<id>``; a replay replaces it."""
-    writer = batch.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{folder}/batch={batch_id}")
+def write_batch_parquet(batch: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch to its own folder; a replay replaces it."""
+    batch.write.mode("overwrite").parquet(batch_folder(batch.sparkSession, folder, batch_id))
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read what ``write_batch_parquet`` wrote, with the ``batch`` number;
     empty when no batch was written."""
-    return read_partitioned(spark, folder, f"{schema}, batch BIGINT", "batch=*")
+    return read_partitioned(spark, folder, f"{schema}, run STRING, batch BIGINT", "run=*/batch=*").drop("run")
 
 
 def read_partitioned(spark: SparkSession, folder: str, schema: str, pattern: str) -> DataFrame:
@@ -51,46 +60,6 @@ def latest_value_per_key(updates: DataFrame, keys: list[str], value: str,
     return updates.groupBy(*keys).agg(F.max_by(value, order).alias(value))
 
 
-def append_new_rows(batch: DataFrame, table: str, keys: list[str],
-                    partition_col: str) -> None:
-    """Append the rows of ``batch`` whose key the table does not hold yet.
-
-    The table is partitioned by ``partition_col``; only the partitions the
-    batch touches are read back to find keys already present, so replaying a
-    batch after a failure adds nothing and each row lands exactly once. Rows
-    of the batch that share a key must be verbatim copies; equal rows are
-    removed with a hash aggregation.
-    """
-    spark = batch.sparkSession
-    batch = batch.distinct()
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    existing = _existing_partitions(spark, table, partition_col, touched)
-    if existing:
-        held = (spark.read.option("basePath", table).parquet(*existing)
-                .select(partition_col, *keys))
-        batch = batch.join(held, [partition_col, *keys], "left_anti")
-    # Rebalance by partition value: each folder gets few files, and adaptive
-    # execution splits a heavy hour over several tasks.
-    (batch.hint("rebalance", partition_col)
-          .write.mode("append").partitionBy(partition_col).parquet(table))
-
-
-def _existing_partitions(spark: SparkSession, table: str, column: str,
-                         values: list) -> list[str]:
-    jvm = spark._jvm
-    hadoop_conf = spark._jsc.hadoopConfiguration()
-    out = []
-    for value in values:
-        name = ("__HIVE_DEFAULT_PARTITION__" if value is None else
-                jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-                .escapePathName(str(value)))
-        path = f"{table}/{column}={name}"
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        if jpath.getFileSystem(hadoop_conf).exists(jpath):
-            out.append(path)
-    return out
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

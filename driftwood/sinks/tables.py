@@ -1,21 +1,22 @@
 """Relational device-table sinks: append and keyed upsert.
 
-``JdbcDeviceTable`` writes to a database through Spark's JDBC writer. The
-upsert loads each batch into a staging table and applies it with one MERGE
-statement, so a batch costs one round trip instead of one per row, and
-replaying it leaves the table unchanged.
-
-``FileDeviceTable`` keeps the same table as versioned parquet in a shared
-folder: each micro-batch writes the next version from the previous one, so a
-replayed batch rewrites the same version.
+``JdbcDeviceTable`` writes to a database through Spark's JDBC writer: a batch is
+staged and applied by a few statements in one transaction, which also records
+the batch, so a replayed batch changes nothing.
+
+``FileDeviceTable`` keeps the same table as Parquet in a shared folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.sinks.files import path_exists
+from driftwood.sinks.files import read_batches, write_batch_parquet
+from driftwood.sinks.live import LiveTable, hashed_part
+
+_ORDER = "_order STRUCT<timestamp: TIMESTAMP, partition: INT, offset: BIGINT>"
+
 
 def latest_report_rows(rows: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
     """The last row per key by ``order``, with an ``_order`` struct column."""
@@ -25,76 +26,47 @@ def latest_report_rows(rows: DataFrame, key: str, order: list[str], values: list
                         F.col("_b._order").alias("_order")))
 
 
-def merge_latest(base: DataFrame, updates: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """Upsert: a key's update replaces its row unless the row came from a
-    later report. Rows loaded before any report have a null ``_order``."""
-    b, u = base.alias("b"), updates.alias("u")
-    take_update = F.col("u._order").isNotNull() & (
-        F.col("b._order").isNull() | (F.col("u._order") > F.col("b._order")))
-    cols = [F.coalesce(F.col(f"b.{key}"), F.col(f"u.{key}")).alias(key)]
-    cols += [F.when(take_update, F.col(f"u.{v}")).otherwise(F.col(f"b.{v}")).alias(v)
-             for v in values]
-    cols.append(F.when(take_update, F.col("u._order")).otherwise(F.col("b._order")).alias("_order"))
-    return b.join(u, F.col(f"b.{key}") == F.col(f"u.{key}"), "full_outer").select(*cols)
+def _newer(old: Column, new: Column) -> Column:
+    """The later report of two; rows loaded before any report have no order."""
+    stays = old.isNotNull() & old["_order"].isNotNull() & (old["_order"] >= new["_order"])
+    return F.when(stays, old).otherwise(new)
 
 
 class FileDeviceTable:
-    """A keyed table kept as versioned parquet under ``path``."""
+    """A device table kept under ``path``, by any number of loads: the keyed
+    table in parts by a hash of the key, of which a batch replaces those that it
+    touches, and the append-only table in one folder per batch."""
 
     def __init__(self, path: str, key: str = "din",
                  values: tuple[str, ...] = ("device_type", "device_version")):
         self.path = path.rstrip("/")
         self.key = key
         self.values = list(values)
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/version={version:012d}"
-
-    def _versions(self, spark: SparkSession) -> list[int]:
-        jvm = spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+        columns = ", ".join(f"{name} STRING" for name in (key, *values))
+        self.keyed = LiveTable(f"{self.path}/keyed", f"{columns}, {_ORDER}", [key])
 
     def initialize(self, rows: DataFrame) -> None:
-        """Write the table as it stands before any load (version 0)."""
-        (rows.select(self.key, *self.values,
-                     F.lit(None).cast("struct<timestamp: timestamp, partition: int, offset: bigint>")
-                     .alias("_order"))
-             .write.mode("overwrite").parquet(self._version_path(0)))
-
-    def read(self, spark: SparkSession, with_order: bool = False) -> DataFrame:
-        versions = self._versions(spark)
-        if not versions:
-            raise FileNotFoundError(f"no table at {self.path}")
-        df = spark.read.parquet(self._version_path(versions[-1]))
-        return df if with_order else df.drop("_order")
+        """Fill the keyed table as it stands before any load. A table that is
+        already there stays."""
+        if not self.keyed.exists(rows.sparkSession):
+            start = rows.select(self.key, *self.values, F.lit(None).cast(_ORDER.split(" ", 1)[1]).alias("_order"),
+                                hashed_part(self.key))
+            self.keyed.upsert(start, -1)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.keyed.read(spark).select(self.key, *self.values)
 
     def upsert_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge one batch of ``latest_report_rows`` rows as version batch_id + 1."""
-        spark = updates.sparkSession
-        base_versions = [v for v in self._versions(spark) if v <= batch_id]
-        base = spark.read.parquet(self._version_path(base_versions[-1]))
-        merged = merge_latest(base, updates, self.key, self.values)
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id + 1))
+        """Merge one batch of ``latest_report_rows`` rows: a key's report
+        replaces its row unless the row came from a later report."""
+        self.keyed.upsert(updates.withColumn("part", hashed_part(self.key)), batch_id, _newer)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append one batch of rows (an append-only table has no versions)."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        """Append one batch of rows; a replayed batch replaces its own."""
+        write_batch_parquet(rows, f"{self.path}/appended", batch_id)
 
     def read_appended(self, spark: SparkSession, schema: str) -> DataFrame:
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], schema)
-        return (spark.read.schema(schema).option("basePath", self.path)
-                .parquet(f"{self.path}/batch=*").drop("batch"))
+        return read_batches(spark, f"{self.path}/appended", schema).drop("batch")
 
 
 class JdbcDeviceTable:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.sinks.files import read_partitioned
+from driftwood.sinks.files import read_batches, write_batch_parquet
 
 # Header that carries the source record's time, as epoch microseconds text.
 SOURCE_TS_HEADER = "source-ts"
@@ -66,11 +66,11 @@ def write_topic_batch(batch: DataFrame, target: TopicTarget, batch_id: int) -> N
     if "headers" not in cols:
         out = out.withColumn("headers", F.array().cast(
             "array<struct<key: string, value: binary>>"))
-    (out.select("key", F.col("value").cast("binary").alias("value"),
-                F.lit(target.topic).alias("topic"), "headers")
-        .write.mode("overwrite").parquet(f"{target.landing}/batch={batch_id}"))
+    write_batch_parquet(out.select("key", F.col("value").cast("binary").alias("value"),
+                                   F.lit(target.topic).alias("topic"), "headers"),
+                        target.landing, batch_id)
 
 
 def read_landed_output(spark: SparkSession, landing: str) -> DataFrame:
     """All messages landed by ``write_topic_batch``."""
-    return read_partitioned(spark, landing, f"{LANDED_OUTPUT_SCHEMA}, batch BIGINT", "batch=*")
+    return read_batches(spark, landing, LANDED_OUTPUT_SCHEMA).drop("batch")

@@ -59,11 +59,11 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed table, stored as one file or as a folder of
     part files: files added later are picked up by the next micro-batch. The
-    folder may hold other tables, so only paths named like the table are taken."""
+    pattern matches this table alone; a stream takes no plain path to a file."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{folder}/{name}*.parquet")
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def read_landing_stream(spark: SparkSession, folder: str, schema: str,

@@ -12,9 +12,10 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -47,8 +48,7 @@ def start_query(df: DataFrame, checkpoint: str, *, trigger: str = AVAILABLE_NOW,
     """
     writer = (df.writeStream.option("checkpointLocation", checkpoint)
               .outputMode(output_mode))
-    if name:
-        writer = writer.queryName(name)
+    writer = writer.queryName(name or checkpoint)
     writer = with_trigger(writer, trigger)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
@@ -74,8 +74,9 @@ def run_with_restarts(start: Callable[[], StreamingQuery], *,
                       attempts: int = RESTART_ATTEMPTS,
                       delay_seconds: float = RESTART_DELAY_SECONDS,
                       timeout_seconds: float | None = None) -> None:
-    """Run a query to its end (or ``timeout_seconds``), restarting it from its
-    checkpoint after a failure, up to ``attempts`` more times."""
+    """Run a query until it ends or is stopped (or for ``timeout_seconds``),
+    restarting it from its checkpoint after a failure, up to ``attempts`` more
+    times."""
     failures = 0
     while True:
         query = start()
@@ -93,6 +94,45 @@ def run_with_restarts(start: Callable[[], StreamingQuery], *,
             time.sleep(delay_seconds)
 
 
+def run_all_with_restarts(starts: list[Callable[[], StreamingQuery]]) -> None:
+    """Run several queries side by side, each with its own restarts."""
+    with ThreadPoolExecutor(len(starts)) as pool:
+        for done in [pool.submit(run_with_restarts, start) for start in starts]:
+            done.result()
+
+
+class RunningJob:
+    """A streaming job in the background; see ``start_job``."""
+
+    def __init__(self, spark: SparkSession, run: str, job: Callable[[], DataFrame]):
+        self.spark, self.run = spark, run
+        self._pool = ThreadPoolExecutor(1)
+        self._result = self._pool.submit(job)
+        self._pool.shutdown(wait=False)
+
+    @property
+    def queries(self) -> list[StreamingQuery]:
+        """The job's active queries, with their status and progress."""
+        return [query for query in self.spark.streams.active if (query.name or "").startswith(self.run)]
+
+    def stop(self) -> DataFrame:
+        """Stop the job after its current micro-batch and return what its sink
+        holds. The job can be started again with the same ``run`` folder."""
+        while not self._result.done():
+            for query in self.queries:
+                if query.status["isTriggerActive"]:
+                    continue  # stopping now would interrupt a micro-batch
+                query.stop()
+            time.sleep(0.05)
+        return self._result.result()
+
+
+def start_job(job: Callable[..., DataFrame], spark: SparkSession, folder: str | None, *, run: str,
+              trigger: str = "500 milliseconds", **options) -> RunningJob:
+    """Start a streaming job that keeps running, in the background."""
+    return RunningJob(spark, run, lambda: job(spark, folder, run=run, trigger=trigger, **options))
+
+
 def dedupe_stream(df: DataFrame, keys: list[str], horizon: str | None = None) -> DataFrame:
     """Keep the first row of each key in a stream.
 

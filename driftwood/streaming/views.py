@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -35,3 +36,9 @@ def check_row_type(df: DataFrame, declared: str) -> DataFrame:
                         f"declared row type {expected.simpleString()}")
     return df.toDF(*[f.name for f in expected.fields])
 
+
+def answer_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """What changed between two answers of any query: rows that left it, then
+    rows that entered it, each as often as it did."""
+    left = before.exceptAll(now).select(F.lit(False).alias("is_add"), "*")
+    return left.union(now.exceptAll(before).select(F.lit(True).alias("is_add"), "*"))

@@ -4,18 +4,19 @@ Inputs are small made-up topic records written by the tests into a landing
 folder, one parquet file per arrival.
 """
 
+import collections
 import datetime as dt
+import time
 
 import pytest
 
 from driftwood.operators import devices as dev
+from driftwood.plans import device_streams
 from driftwood.plans.device_streams import load_topic_increment, read_archive
-from driftwood.sinks.files import read_batches, write_batch_parquet
+from driftwood.sinks.live import LiveTable
 from driftwood.sinks.tables import FileDeviceTable, latest_report_rows
 from driftwood.sources.tables import TOPIC_SCHEMA, read_landing_stream
 from driftwood.streaming.runner import run_with_restarts, start_query
-from driftwood.streaming.state import (expiring_run_changelog, fold_changes,
-                                       running_count_changelog)
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -30,48 +31,51 @@ def land(spark, folder, rows):
     spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
-def run_changes(spark, landing, checkpoint, out, build):
-    stream = read_landing_stream(spark, landing, TOPIC_SCHEMA)
-    changes = build(dev.valid_reports(stream))
+def run_job(spark, job, scratch, rows, **options):
+    """Land rows as one more arrival and run a job on what has arrived."""
+    land(spark, f"{scratch}/landing", rows)
+    source = read_landing_stream(spark, f"{scratch}/landing", TOPIC_SCHEMA)
+    return job(spark, None, source=source, run=f"{scratch}/run", **options)
 
-    def emit(batch, batch_id):
-        write_batch_parquet(batch, out, batch_id)
 
-    run_with_restarts(lambda: start_query(changes, checkpoint, output_mode="update",
-                                          foreach_batch=emit), timeout_seconds=300)
+def folded(changes, columns):
+    """The rows that changes leave: added more often than taken out."""
+    rows = collections.Counter()
+    for r in changes.collect():
+        rows[tuple(r[c] for c in columns)] += 1 if r.is_add else -1
+    assert set(rows.values()) <= {0, 1}
+    return {row for row, n in rows.items() if n}
 
 
 def test_count_changelog_retracts_then_adds(spark, scratch):
-    landing, out = f"{scratch}/landing", f"{scratch}/changes"
-    land(spark, landing, [record(1, "a", 0), record(2, "a", 1)])
-    run_changes(spark, landing, f"{scratch}/ck", out, running_count_changelog)
-    land(spark, landing, [record(3, "a", 2)])
-    run_changes(spark, landing, f"{scratch}/ck", out, running_count_changelog)
-    log = read_batches(spark, out, "is_add BOOLEAN, din STRING, reports BIGINT")
+    job = device_streams.device_report_count_changelog
+    run_job(spark, job, scratch, [record(1, "a", 0), record(2, "a", 1), (None, "oops", "t", 0, 9, T0, 0, [])])
+    got = run_job(spark, job, scratch, [record(3, "a", 2), record(2, "a", 1)])
+    assert [tuple(r) for r in got.collect()] == [("a", 3)]
+    log = LiveTable(f"{scratch}/run/counts", device_streams.COUNTS_SCHEMA, ["din"]).changes(spark)
     rows = sorted((r.batch, r.is_add, r.din, r.reports) for r in log.collect())
     assert rows == [(0, True, "a", 2), (1, False, "a", 2), (1, True, "a", 3)]
-    folded = fold_changes(log.drop("batch"), ["din"], ["reports"]).collect()
-    assert [(r.din, r.reports) for r in folded] == [("a", 3)]
+    assert folded(log, ["din", "reports"]) == {("a", 3)}
+    printed = spark.read.text(f"{scratch}/run/printed/run=*/batch=*").collect()
+    assert sorted(r.value for r in printed) == ["(false,a,2)", "(true,a,2)", "(true,a,3)"]
+    aside = spark.read.parquet(f"{scratch}/run/quarantine/run=*/batch=*").collect()
+    assert [(r.offset, r.reason) for r in aside] == [(9, "malformed_json")]
 
 
 def test_expiring_runs_across_batches(spark, scratch):
-    landing, out = f"{scratch}/landing", f"{scratch}/changes"
-
-    def build(df):
-        return expiring_run_changelog(df, idle_seconds=360)
-
-    land(spark, landing, [record(1, "a", 0), record(2, "a", 100)])
-    run_changes(spark, landing, f"{scratch}/ck", out, build)
-    land(spark, landing, [record(3, "a", 1000)])
-    run_changes(spark, landing, f"{scratch}/ck", out, build)
-    land(spark, landing, [record(4, "a", 460)])  # late: exactly 6 minutes after 100 s
-    run_changes(spark, landing, f"{scratch}/ck", out, build)
-    log = read_batches(spark, out, "is_add BOOLEAN, din STRING, run_start TIMESTAMP, "
-                                   "run_end TIMESTAMP, reports BIGINT").drop("batch")
-    runs = sorted((r.run_start, r.run_end, r.reports)
-                  for r in fold_changes(log, ["din", "run_start"], ["run_end", "reports"]).collect())
-    at = [T0 + dt.timedelta(seconds=x) for x in (0, 460, 1000)]
-    assert runs == [(at[0], at[1], 3), (at[2], at[2], 1)]
+    """A report that comes nine hours late still gets, joins or connects runs."""
+    job = device_streams.device_report_count_expiring
+    run_job(spark, job, scratch, [record(1, "a", 0), record(2, "a", 100)])
+    run_job(spark, job, scratch, [record(3, "a", 1000), record(4, "b", 40_000)])
+    run_job(spark, job, scratch, [record(5, "a", 460)])  # exactly 6 minutes after 100 s
+    run_job(spark, job, scratch, [record(6, "c", 7200), record(7, "a", 5000)])
+    got = run_job(spark, job, scratch, [record(8, "a", 800)])  # 340 s after one run, 200 s before the next
+    at = [T0 + dt.timedelta(seconds=x) for x in (0, 1000, 5000, 7200, 40_000)]
+    want = {("a", at[0], at[1], 5), ("a", at[2], at[2], 1), ("b", at[4], at[4], 1), ("c", at[3], at[3], 1)}
+    assert {(r.din, r.run_start, r.run_end, r.reports) for r in got.collect()} == want and got.count() == 4
+    columns = ["din", "run_start", "run_end", "reports"]
+    log = LiveTable(f"{scratch}/run/runs", device_streams.RUNS_SCHEMA, ["din", "run_start"]).changes(spark)
+    assert folded(log, columns) == want
 
 
 def test_upsert_keeps_last_report_and_ignores_replays(spark, scratch):
@@ -145,6 +149,96 @@ def test_relay_takes_any_topic_stream(spark, scratch):
     assert rows == [("a", "1.10", T0), ("b", "1.0", T0 + dt.timedelta(seconds=5))]
 
 
+def test_any_sql_stays_current(spark, scratch):
+    """Order, limit and distinct counts give the batch answer after every arrival."""
+    sql = ("SELECT din, COUNT(DISTINCT version) AS versions, COUNT(*) AS n FROM device_reports "
+           "GROUP BY din ORDER BY n DESC, din LIMIT 2")
+    job = device_streams.device_view_sql
+    first = [record(1, "a", 0), record(2, "b", 1), record(3, "b", 2, "2.0"), record(4, "c", 3)]
+    assert [tuple(r) for r in run_job(spark, job, scratch, first, sql=sql).collect()] == [("b", 2, 2), ("a", 1, 1)]
+    more = [record(n, "c", n) for n in range(5, 12)] + [record(4, "c", 3)]
+    assert sorted(map(tuple, run_job(spark, job, scratch, more, sql=sql).collect())) == [("b", 2, 2), ("c", 1, 8)]
+    printed = spark.read.text(f"{scratch}/run/printed/run=*/batch=1").collect()
+    assert sorted(r.value for r in printed) == ["(false,a,1,1)", "(true,c,1,8)"]
+
+
+def test_view_repeats_common_tuples_exactly(spark):
+    tuples = spark.createDataFrame([("a", "t", "1", n) for n in (1, 9999, 10_000, 10_001, 25_000)],
+                                   "din string, type string, version string, copies long")
+    assert device_streams._view_answer(tuples, "SELECT COUNT(*) AS n FROM device_reports").first().n == 55_001
+
+
+def test_busiest_devices(spark, odd_dir):
+    from driftwood.plans import device_reports
+    rows = device_reports.extract_device_reports(spark, odd_dir).collect()
+    counts = collections.Counter(r.din for r in rows)
+    versions = collections.defaultdict(set)
+    for r in rows:
+        versions[r.din].add(r.version)
+    top = sorted(counts, key=lambda din: (-counts[din], din))[:100]
+    got = device_streams.device_sql_busiest(spark, odd_dir).collect()
+    assert sorted(map(tuple, got)) == [(k + 1, din, counts[din], len(versions[din])) for k, din in enumerate(top)]
+
+
+def test_two_loads_into_one_target_keep_both(spark, scratch):
+    from driftwood.plans.document_jobs import access_log_collection_load
+    from driftwood.sinks.documents import DocumentCollection
+    from driftwood.sinks.topic import TopicTarget
+    from driftwood.sources.tables import ACCESS_LOG_SCHEMA
+    target, table = TopicTarget("t", landing=f"{scratch}/topic"), FileDeviceTable(f"{scratch}/devices")
+    docs = DocumentCollection(f"{scratch}/docs")
+    for k in (1, 2):
+        rows = [record(k, "a", k), record(10 + k, f"d{k}", k)]
+        got = run_job(spark, device_streams.device_store_fanout, f"{scratch}/{k}", rows, target=target, table=table)
+        spark.createDataFrame([("ip", "t", str(k), None, None)], ACCESS_LOG_SCHEMA).write.parquet(f"{scratch}/log{k}")
+        access_log_collection_load(spark, None, target=docs,
+                                   source=read_landing_stream(spark, f"{scratch}/log{k}", ACCESS_LOG_SCHEMA))
+    assert sorted(map(tuple, got.collect())) == [("a", 2, 2, "lamp", "1.0"), ("d1", 1, 1, "lamp", "1.0"),
+                                                 ("d2", 1, 1, "lamp", "1.0")]
+    assert sorted(r.CourseID for r in docs.read_inserted(spark, ACCESS_LOG_SCHEMA).collect()) == ["1", "2"]
+
+
+def test_a_continuous_job_can_be_stopped_and_started_again(spark, scratch):
+    from driftwood.streaming.runner import start_job
+
+    def start():
+        source = read_landing_stream(spark, f"{scratch}/landing", TOPIC_SCHEMA)
+        return start_job(device_streams.device_report_count_changelog, spark, None, run=f"{scratch}/run",
+                         trigger="100 milliseconds", source=source)
+
+    def wait(job, rows):
+        deadline = time.monotonic() + 60
+        while sum(p["numInputRows"] for q in job.queries for p in q.recentProgress) < rows:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+        return [tuple(r) for r in job.stop().collect()]
+
+    land(spark, f"{scratch}/landing", [record(1, "a", 0)])
+    assert wait(start(), 1) == [("a", 1)]
+    land(spark, f"{scratch}/landing", [record(2, "a", 1)])
+    assert wait(start(), 1) == [("a", 2)]
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    from driftwood.sinks.live import added
+    table = LiveTable(f"{scratch}/t", "k STRING, n BIGINT", ["k"])
+    rows = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, n long, part string")
+    for batch_id in (0, 0, 1, 1):
+        table.upsert(rows, batch_id, added("n"))
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 2, "x"), ("b", 4, "y")]
+    gone = table.read(spark).where("k = 'a'").selectExpr("false AS is_add", "*")
+    table.apply(spark, 2, lambda: gone)
+    assert [r.k for r in table.read(spark).collect()] == ["b"]
+
+
+def test_a_neighbouring_table_is_not_read(spark, odd_dir, scratch):
+    from driftwood.plans.document_jobs import access_log_collection_load
+    log = spark.read.parquet(f"{odd_dir}/access_log.parquet")
+    for name in ("access_log", "access_log_2025"):
+        log.write.parquet(f"{scratch}/{name}.parquet")
+    assert access_log_collection_load(spark, scratch).count() == log.count()
+
+
 def test_view_sql_runs_user_queries(spark, scratch):
     from driftwood.plans.device_streams import device_view_sql
     landing = f"{scratch}/landing"
