@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 MISSING_JSONLD = "missing_jsonld"
 MISSING_ID = "missing_id"
 
+# A number as the value of @id or @type. It is quoted before parsing, so that its digits stay as written (1.10). In a
+# text that quotes JSON, a backslash stands before the second quote, so no text matches.
+_NUMBER = r'("@(?:id|type)"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
 _JSONLD_SCHEMA = "jsonld STRUCT<`@id`: STRING, `@type`: STRING>"
 
 
@@ -25,7 +28,7 @@ def project_jsonld(docs: DataFrame) -> DataFrame:
     ``@id`` is absent or null, else null; rejected documents get null id and
     type.
     """
-    parsed = F.from_json(F.col("doc"), _JSONLD_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(F.regexp_replace("doc", _NUMBER, '$1"$2"'), _JSONLD_SCHEMA, {"mode": "PERMISSIVE"})
     jsonld = parsed["jsonld"]
     reason = (F.when(jsonld.isNull(), F.lit(MISSING_JSONLD))
                .when(jsonld["@id"].isNull(), F.lit(MISSING_ID)))

@@ -22,21 +22,23 @@ def project_jsonld(spark: SparkSession, folder: str) -> DataFrame:
     return docs.project_jsonld(read_table(spark, folder, "jsonld_docs"))
 
 
-def jsonld_collection_copy(spark: SparkSession, folder: str, on_error: str = "quarantine",
+def jsonld_collection_copy(spark: SparkSession, folder: str | None, on_error: str = "quarantine",
                            target: DocumentCollection | None = None,
+                           source: DataFrame | None = None,
                            run: str | None = None) -> DataFrame:
     """Scan the whole source collection and write ``{_id: id, id, type}``
     documents keyed by id to the target collection; among source documents
     sharing an id the greatest source ``_id`` wins, and a written id replaces
     the old document. Rejected documents stop the job (``fail``) or are
     written with their reason to a quarantine folder (``quarantine``).
-    Returns the target collection read back."""
+    ``source`` may be any collection as ``_id, doc`` rows, such as
+    ``documents_as_text(...)`` reads. Returns the target collection read back."""
     prepare_session(spark)
     run = run or run_folder(spark, "jsonld_collection_copy")
     target = target or DocumentCollection(f"{run}/target")
-    projected = docs.project_jsonld(read_table(spark, folder, "jsonld_docs"))
+    projected = docs.project_jsonld(source if source is not None else read_table(spark, folder, "jsonld_docs"))
     if on_error == "quarantine":
-        projected.where(F.col("reason").isNotNull()).write.parquet(f"{run}/quarantine")
+        projected.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{run}/quarantine")
     keyed = docs.keyed_documents(docs.enforce_keyed(projected, on_error))
     target.replace_keyed(keyed)
     return target.read_keyed(spark, KEYED_DOCUMENT_SCHEMA)

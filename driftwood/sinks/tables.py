@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.sinks.files import read_batches, write_batch_parquet
+from driftwood.sinks.files import query_id, read_batches, write_batch_parquet
 from driftwood.sinks.live import LiveTable, hashed_part
 
 _ORDER = "_order STRUCT<timestamp: TIMESTAMP, partition: INT, offset: BIGINT>"
@@ -72,54 +72,78 @@ class FileDeviceTable:
 class JdbcDeviceTable:
     """A device table in a relational database reached over JDBC.
 
-    ``merge_sql`` is the statement that applies the staging table; the
-    default is standard SQL MERGE. Databases without MERGE take their own
-    statement, e.g. ``REPLACE INTO t SELECT ...`` on MySQL.
+    A batch is written to the staging table ``<table>_stage`` and applied from
+    there in one transaction, which also enters the batch in the table
+    ``<table>_batches`` (``query_id`` text, ``batch`` 64-bit integer). A batch
+    that is already entered changes nothing, so each report counts once. The
+    statements are plain SQL that MySQL, PostgreSQL and others share.
+
+    The keyed table has, beside its own columns, ``last_ts``, ``last_partition``
+    and ``last_offset``: the place of the report that a row came from, null for
+    rows loaded otherwise. A batch's later report replaces the whole row.
     """
 
+    PLACE = ("last_ts", "last_partition", "last_offset")
+
     def __init__(self, url: str, table: str, properties: dict[str, str],
-                 key: str = "din", values: tuple[str, ...] = ("device_type", "device_version"),
-                 merge_sql: str | None = None):
+                 key: str = "din", values: tuple[str, ...] = ("device_type", "device_version")):
         self.url, self.table, self.properties = url, table, dict(properties)
-        self.key, self.values = key, list(values)
-        self.stage = f"{table}_stage"
-        self.merge_sql = merge_sql or self._standard_merge()
-
-    def _standard_merge(self) -> str:
-        sets = ", ".join(f"{v} = s.{v}" for v in self.values)
-        cols = ", ".join([self.key, *self.values])
-        vals = ", ".join(f"s.{c}" for c in [self.key, *self.values])
-        newer = ("t.last_ts IS NULL OR s.last_ts > t.last_ts OR (s.last_ts = t.last_ts AND "
-                 "(s.last_partition > t.last_partition OR (s.last_partition = t.last_partition "
-                 "AND s.last_offset > t.last_offset)))")
-        return (f"MERGE INTO {self.table} t USING {self.stage} s ON t.{self.key} = s.{self.key} "
-                f"WHEN MATCHED AND ({newer}) THEN UPDATE SET {sets}, last_ts = s.last_ts, "
-                f"last_partition = s.last_partition, last_offset = s.last_offset "
-                f"WHEN NOT MATCHED THEN INSERT ({cols}, last_ts, last_partition, last_offset) "
-                f"VALUES ({vals}, s.last_ts, s.last_partition, s.last_offset)")
+        self.key, self.columns = key, [key, *values]
+        self.stage, self.batches = f"{table}_stage", f"{table}_batches"
+
+    def _entered(self, query: str, batch_id: int) -> str:
+        return f"SELECT 1 FROM {self.batches} b WHERE b.query_id = '{query}' AND b.batch = {int(batch_id)}"
+
+    def _enter(self, query: str, batch_id: int) -> str:
+        return (f"INSERT INTO {self.batches} (query_id, batch) SELECT '{query}', {int(batch_id)} FROM "
+                f"(SELECT COUNT(*) AS n FROM {self.batches} WHERE query_id = '{query}' AND batch = {int(batch_id)}) e "
+                f"WHERE e.n = 0")
+
+    def append_statements(self, query: str, batch_id: int) -> list[str]:
+        """Adds the staged rows."""
+        columns = ", ".join(self.columns)
+        return [f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {self.stage} "
+                f"WHERE NOT EXISTS ({self._entered(query, batch_id)})", self._enter(query, batch_id)]
+
+    def upsert_statements(self, query: str, batch_id: int) -> list[str]:
+        """Takes out the rows that a staged report replaces, then adds the staged
+        rows whose key is missing."""
+        ts, part, offset = self.PLACE
+        newer = (f"(t.{ts} IS NULL OR s.{ts} > t.{ts} OR (s.{ts} = t.{ts} AND (s.{part} > t.{part} "
+                 f"OR (s.{part} = t.{part} AND s.{offset} > t.{offset}))))")
+        columns = ", ".join([*self.columns, *self.PLACE])
+        t, unseen = self.table, f"NOT EXISTS ({self._entered(query, batch_id)})"
+        return [f"DELETE FROM {t} WHERE {unseen} AND {self.key} IN (SELECT s.{self.key} FROM {self.stage} s "
+                f"JOIN (SELECT * FROM {t}) t ON t.{self.key} = s.{self.key} WHERE {newer})",
+                f"INSERT INTO {t} ({columns}) SELECT {columns} FROM {self.stage} WHERE {unseen} "
+                f"AND {self.key} NOT IN (SELECT {self.key} FROM {t})", self._enter(query, batch_id)]
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.jdbc(self.url, self.table, mode="append", properties=self.properties)
+        self._apply(rows.select(*self.columns), self.append_statements(query_id(rows.sparkSession), batch_id))
 
     def upsert_batch(self, updates: DataFrame, batch_id: int) -> None:
-        staged = updates.select(self.key, *self.values,
-                                F.col("_order.timestamp").alias("last_ts"),
-                                F.col("_order.partition").alias("last_partition"),
-                                F.col("_order.offset").alias("last_offset"))
-        staged.write.jdbc(self.url, self.stage, mode="overwrite", properties=self.properties)
-        self._execute(updates.sparkSession, self.merge_sql)
-
-    def _execute(self, spark: SparkSession, sql: str) -> None:
-        jvm = spark._jvm
-        props = jvm.java.util.Properties()
-        for k, v in self.properties.items():
-            props.setProperty(k, v)
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        """Merge one batch of ``latest_report_rows`` rows."""
+        place = [F.col(f"_order.{part}").alias(name) for part, name in zip(("timestamp", "partition", "offset"), self.PLACE)]
+        self._apply(updates.select(*self.columns, *place), self.upsert_statements(query_id(updates.sparkSession), batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.jdbc(self.url, self.table, properties=self.properties).select(*self.columns)
+
+    def read_appended(self, spark: SparkSession, schema: str) -> DataFrame:
+        return self.read(spark).to(spark.createDataFrame([], schema).schema)
+
+    def _apply(self, rows: DataFrame, statements: list[str]) -> None:
+        rows.write.jdbc(self.url, self.stage, mode="overwrite", properties=self.properties)
+        jvm = rows.sparkSession._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            stmt = conn.createStatement()
-            try:
-                stmt.executeUpdate(sql)
-            finally:
-                stmt.close()
+            connection.setAutoCommit(False)
+            statement = connection.createStatement()
+            for sql in statements:
+                statement.executeUpdate(sql)
+            connection.commit()
         finally:
-            conn.close()
+            connection.close()  # takes back what wasn't committed

@@ -20,9 +20,15 @@ def read_collection(spark: SparkSession, schema: str, path: str | None = None,
     return spark.read.schema(schema).json(path)
 
 
-def documents_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """An exported collection as ``_id, doc`` rows (the raw JSON of each
-    document), the shape the JSON-LD transforms take."""
+def documents_as_text(spark: SparkSession, path: str | None = None,
+                      mongo_options: dict[str, str] | None = None) -> DataFrame:
+    """A collection as ``_id, doc`` rows (each document as JSON text), the shape
+    the JSON-LD transforms take: an export, as written, or a live collection,
+    of which only the members used are read."""
+    if mongo_options:
+        live = read_collection(spark, "_id STRING, jsonld STRUCT<`@id`: STRING, `@type`: STRING>",
+                               mongo_options=mongo_options)
+        return live.select("_id", F.to_json(F.struct("*")).alias("doc"))
     raw = spark.read.text(path).withColumnRenamed("value", "doc")
     oid = F.get_json_object("doc", "$._id")
     return raw.select(F.coalesce(F.get_json_object(oid, "$['$oid']"), oid).alias("_id"), "doc")

@@ -61,3 +61,19 @@ def test_access_log_jobs_match_reference_sql(spark, odd_dir):
         odd_dir, q.ACCESS_LOG_COLLECTION_LOAD_SQL)
     assert spark_bag(q.access_log_hourly_archive(spark, odd_dir)) == duck(
         odd_dir, q.ACCESS_LOG_HOURLY_ARCHIVE_SQL)
+
+
+def test_numbers_as_ids_keep_their_digits(spark):
+    docs = spark.createDataFrame([("1", '{"jsonld": {"@id": 1.10, "@type" : -2e3 , "x": "\\"@id\\": 7.50"}}')],
+                                 "_id string, doc string")
+    from driftwood.operators.documents import project_jsonld
+    assert tuple(project_jsonld(docs).first()) == ("1", "1.10", "-2e3", None)
+
+
+def test_a_copy_may_run_again_and_read_an_export(spark, odd_dir, scratch):
+    from driftwood.plans.document_jobs import jsonld_collection_copy
+    from driftwood.sources.documents import documents_as_text
+    rows = [sorted(map(tuple, jsonld_collection_copy(spark, odd_dir, run=f"{scratch}/run").collect())) for _ in (1, 2)]
+    spark.read.parquet(f"{odd_dir}/jsonld_docs.parquet").select("doc").write.text(f"{scratch}/export")
+    export = jsonld_collection_copy(spark, None, source=documents_as_text(spark, f"{scratch}/export"))
+    assert rows[0] == rows[1] == sorted(map(tuple, export.collect()))

@@ -92,3 +92,27 @@ def test_sketch_and_exact_frequent_words_agree(spark, odd_dir):
     n = tokens.count()
     for word, est in sketch.items():
         assert abs(est - exact.get(word, est)) <= 0.001 * n
+
+
+def test_plain_text_files_and_hour_folders(spark, tmp_path):
+    """Lines without ids count, and each folder read directly holds the current counts."""
+    import datetime as dt
+
+    from driftwood.sources.lines import read_text_line_stream
+    from driftwood.sources.tables import TEXT_LINES_SCHEMA, read_landing_stream
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("to be or\nnot to be\n")
+    got = q.windowed_word_count(spark, None, source=read_text_line_stream(spark, f"{tmp_path}/in")).collect()
+    assert collections.Counter((r.word, r["count"]) for r in got) == {
+        ("to", 2): 5, ("be", 2): 5, ("or", 1): 5, ("not", 1): 5}
+
+    at = dt.datetime(2026, 3, 2, 1, 0, 1)
+    for k, row in enumerate([(1, at, "a"), (2, at - dt.timedelta(hours=5), "a"), (3, at, "a b"), (1, at, "a")]):
+        spark.createDataFrame([row], TEXT_LINES_SCHEMA).write.mode("append").parquet(f"{tmp_path}/lines")
+        rows = q.windowed_word_count_hourly_files(spark, None, run=f"{tmp_path}/run", source=read_landing_stream(
+            spark, f"{tmp_path}/lines", TEXT_LINES_SCHEMA))
+    direct = spark.read.parquet(f"{tmp_path}/run/buckets").select(*rows.columns)
+    assert spark_bag(direct) == spark_bag(rows)
+    assert collections.Counter((r.bucket, r.word, r["count"]) for r in rows.collect()) == {
+        ("2026-03-02--01", "a", 2): 2, ("2026-03-02--00", "a", 2): 3, ("2026-03-02--01", "b", 1): 2,
+        ("2026-03-02--00", "b", 1): 3, ("2026-03-01--20", "a", 1): 2, ("2026-03-01--19", "a", 1): 3}
