@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from driftwood.llm.tables import read_table
 
 #: Elements whose text never belongs to an article.
-SKIPPED = frozenset("""head script style noscript template nav footer aside form button select textarea iframe object
+SKIPPED = frozenset("""head script style noscript template nav footer aside button select textarea iframe object
     svg canvas audio video dialog menu""".split())
 #: Words in class, id or role that mark such elements. See ``_mark`` for when they count.
 MARKS = frozenset("""ad ads advert adverts advertisement banner sponsor sponsored promo promotion cookie cookies consent
@@ -54,14 +54,17 @@ class Block:
         self.density = 0.0
 
 
-def _mark(tag: str, attrs: list[tuple[str, str | None]], around: list[str]) -> str:
+def _mark(tag: str, attrs: list[tuple[str, str | None]], around: Container[str]) -> str:
     """The word that says that an element isn't part of the article, or "".
 
     Each name in class, id or role counts for itself, unless it speaks of the
     element's state. Headings and program code have no marks. Ids are often made
     from titles ("related-work"), so they count only without such other words,
-    and never on sections of an article.
+    and never on sections of an article. A form is always marked: most are for
+    search or comments, but some pages stand in one as a whole.
     """
+    if tag == "form":
+        return tag
     if tag in ("html", "body", "article", "main", "pre", "code") or tag in HEADINGS or "pre" in around or "code" in around:
         return ""
     inside = "article" in around or "main" in around
@@ -86,7 +89,15 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Block()
         self.open: list[tuple[str, Block | None]] = [("", self.root)]  # None: skipped
-        self.links = 0
+        self.places: dict[str, list[int]] = {}  # where open elements of each name stand
+        self.limits: list[int] = []
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Unknown declarations such as ``<![x[y]]>`` count as comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -103,11 +114,11 @@ class _Tree(HTMLParser):
                 block.parts.append(" " if tag in INLINE else Block())
             return
         if block is not None:
-            around = [name for name, _ in self.open]
+            around = self.places
             if tag in SKIPPED or (tag == "header" and "article" not in around and "main" not in around):
                 block.parts.append(Block())
                 block = None
-            elif mark := _mark(tag, attrs, around) if attrs else "":
+            elif mark := _mark(tag, attrs, around) if attrs or tag == "form" else "":
                 block.parts.append(inner := Block(tag, mark))
                 block = inner
             elif tag in INLINE:
@@ -117,21 +128,27 @@ class _Tree(HTMLParser):
             else:
                 block.parts.append(inner := Block(tag))
                 block = inner
-        self.links += tag == "a"
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag in LIMITS:
+            self.limits.append(len(self.open))
         self.open.append((tag, block))
 
     def handle_endtag(self, tag: str) -> None:
         self._end_of(tag, everywhere=tag not in INLINE and tag != "p")
 
     def _end_of(self, tag: str, everywhere: bool = False) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            name = self.open[k][0]
-            if name == tag:
-                self.links -= sum(name == "a" for name, _ in self.open[k:])
-                del self.open[k:]
-                return
-            if name in LIMITS and not everywhere:
-                return
+        """Ends the innermost element of a name with all that is open in it,
+        unless an element that limits its reach stands between."""
+        if tag not in self.places or (not everywhere and self.limits and self.limits[-1] > self.places[tag][-1]):
+            return
+        first = self.places[tag][-1]
+        while len(self.open) > first:
+            name, _ = self.open.pop()
+            self.places[name].pop()
+            if not self.places[name]:
+                del self.places[name]
+            if name in LIMITS:
+                self.limits.pop()
 
     def handle_data(self, data: str) -> None:
         block = self.open[-1][1]
@@ -139,7 +156,7 @@ class _Tree(HTMLParser):
             block.parts.append(data)
             size = len(data) - data.count(" ")
             block.chars += size
-            block.link_chars += size if self.links else 0
+            block.link_chars += size if "a" in self.places else 0
 
 
 def _drop_marked(root: Block) -> None:
