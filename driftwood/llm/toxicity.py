@@ -20,9 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from driftwood.llm.membership import BITS, may_hold, members, place
 from driftwood.llm.tables import read_table, stored
 
 #: Slope and offset are fitted to this many labelled documents at most, chosen by a hash of doc_id.
@@ -62,46 +65,77 @@ class Model:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, value))))
 
 
-def _word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``word, toxic, ordinary, documents``: how many toxic, ordinary and other
-    texts have each word, the last with the first two."""
+def _places(found: list[str]) -> np.ndarray:
+    """The words' bits in a filter."""
+    return np.fromiter((xxh64_intdigest(word.encode("utf-8", "replace"), 42) % BITS for word in found), np.int64, len(found))
+
+
+def _counted(docs: DataFrame, kinds: tuple[str, ...], known: Broadcast | None = None) -> DataFrame:
+    """``word`` and, for each kind, in how many texts of that kind it occurs. The
+    column ``kind`` has a text's number among the kinds. Only words that
+    ``known`` may hold are kept; the others are added up under the word null."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch_of(held: dict[int | None, Counter]) -> pa.RecordBatch:
-            found = list(held[None])
+        def batch_of(held: list[Counter], left: list[int]) -> pa.RecordBatch:
+            found = list(set().union(*held))
+            if known is not None:
+                keep = may_hold(known.value, _places(found))
+                left = [n + sum(counts[word] for word, kept in zip(found, keep) if not kept)
+                        for n, counts in zip(left, held)]
+                found = [word for word, kept in zip(found, keep) if kept]
+            columns = [[*(counts[word] for word in found), n] for n, counts in zip(left, held)]
             return pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.string()), *(pa.array([held[kind][word] for word in found], pa.int64())
-                                                 for kind in (1, 0, None))], ["word", "toxic", "ordinary", "documents"])
+                [pa.array([*found, None], pa.string()), *(pa.array(column, pa.int64()) for column in columns)],
+                ["word", *kinds])
 
-        held: dict[int | None, Counter] = {1: Counter(), 0: Counter(), None: Counter()}
+        held = [Counter() for _ in kinds]
         for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                found = set(words(text))
-                held[None].update(found)
-                if toxic is not None:
-                    held[toxic].update(found)
-                if len(held[None]) > _HELD_WORDS:
-                    yield batch_of(held)
-                    held = {kind: Counter() for kind in held}
-        yield batch_of(held)
-
-    kinds = ("toxic", "ordinary", "documents")
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").join(labels, "doc_id", "left").select("text", "toxic")
-                  .mapInArrow(contexts, "word string, toxic long, ordinary long, documents long")
-                  .groupBy("word").agg(*(F.sum(kind).alias(kind) for kind in kinds)), "toxicity-words")
-
-
-def _difference(counts: DataFrame) -> Callable[[Column, Column], Column] | None:
+            for text, kind in zip(batch.column("text").to_pylist(), batch.column("kind").to_pylist()):
+                held[kind].update(set(words(text)))
+                if len(held[kind]) > _HELD_WORDS:
+                    yield batch_of(held, [0] * len(kinds))
+                    held = [Counter() for _ in kinds]
+        yield batch_of(held, [0] * len(kinds))
+
+    return (docs.select("text", "kind").mapInArrow(contexts, ", ".join(["word string", *(f"{kind} long" for kind in kinds)]))
+            .groupBy("word").agg(*(F.sum(kind).alias(kind) for kind in kinds)))
+
+
+def _word_counts(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
+    """``word, toxic, ordinary, documents``: how many toxic, ordinary and other
+    texts have each word, the last with the first two, for all words of labelled
+    texts; and the sum of ``documents`` over all words there are.
+
+    Filters keep texts without a label, and words of no labelled text, out of
+    the shuffles.
+    """
+    context = docs.sparkSession.sparkContext
+    labelled = context.broadcast(members(labels, "doc_id"))
+
+    def with_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(labelled.value, batch.column("place").to_numpy()))).select(["doc_id", "text"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("place", place("doc_id"))
+    classes = stored(_counted(texts.mapInArrow(with_label, "doc_id long, text string").join(labels, "doc_id")
+                              .withColumn("kind", 1 - F.col("toxic")), ("toxic", "ordinary"))
+                     .filter("word is not null"), "toxicity-classes")
+    known = context.broadcast(members(classes, "word"))
+    shared = stored(_counted(docs.select("text", F.lit(0).alias("kind")), ("documents",), known), "toxicity-words")
+    return stored(classes.join(shared, "word"), "toxicity-counts"), shared.agg(F.sum("documents")).first()[0] or 0
+
+
+def _difference(counts: DataFrame, documents: int) -> Callable[[Column, Column], Column] | None:
     """Gives the toxic minus the ordinary log-likelihood of a row of counts for
     the given toxic and ordinary count, weighted by the probability that the
     classes differ (from the likelihood ratio, less half the logarithm of the
     count for the free share). None if a class has no words."""
     kinds = ("toxic", "ordinary")
-    total = counts.agg(*(F.sum(x) for x in (*kinds, "documents")),
+    total = counts.agg(*(F.sum(x) for x in kinds),
                        *(F.sum(F.least(F.col(x), F.lit(DISCOUNT))) for x in kinds)).first()
     if not total[0] or not total[1]:
         return None
-    shared = F.col("documents") / total[2]
+    shared = F.col("documents") / documents
 
     def likelihood(count: Column, all_: int, freed: float) -> Column:
         return F.log(F.greatest(count - DISCOUNT, F.lit(0.0)) / all_ + freed / all_ * shared)
@@ -113,8 +147,8 @@ def _difference(counts: DataFrame) -> Callable[[Column, Column], Column] | None:
         n, share = toxic + ordinary, total[0] / (total[0] + total[1])
         evidence = surplus(toxic, n * share) + surplus(ordinary, n * (1 - share)) - F.log(n + 1) / 2
         weight = 1 / (1 + (1 - TELLING) / TELLING * F.exp(-evidence))
-        return F.when(n > 0, weight * (likelihood(toxic, total[0], total[3])
-                                       - likelihood(ordinary, total[1], total[4]))).otherwise(0.0)
+        return F.when(n > 0, weight * (likelihood(toxic, total[0], total[2])
+                                       - likelihood(ordinary, total[1], total[3]))).otherwise(0.0)
 
     return difference
 
@@ -141,8 +175,8 @@ def fit(docs: DataFrame, labels: DataFrame, scale_rows: int = SCALE_ROWS) -> Mod
     been counted. Without labels of both kinds every text scores a half."""
     usable = (labels.filter("toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
               .agg(F.max("toxic").cast("long").alias("toxic")))
-    counts = _word_counts(docs, usable)
-    difference = _difference(counts)
+    counts, documents = _word_counts(docs, usable)
+    difference = _difference(counts, documents)
     if difference is None:
         return Model(None)
 
@@ -169,17 +203,35 @@ def fit(docs: DataFrame, labels: DataFrame, scale_rows: int = SCALE_ROWS) -> Mod
                  *_scale(x, y))
 
 
+def _commonest(words: DataFrame) -> DataFrame:
+    """Words with so many documents that there are COMMON_WORDS of them at most."""
+    scale = F.floor(8 * F.log2("documents"))  # a few hundred values
+    left, least = COMMON_WORDS, None
+    for row in words.groupBy(scale.alias("scale")).count().orderBy(F.desc("scale")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row.scale
+    return words.filter(scale >= least) if least is not None else words.limit(0)
+
+
 def scored(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, score`` for every row of ``docs`` (doc_id, text): how likely
     the whole text is toxic. Null and empty texts score like texts without
     telling words. Repeated rows stay repeated; other columns are ignored."""
     if model.words is None:
         return docs.select(F.col("doc_id").cast("long"), F.lit(1 / (1 + math.exp(-model.offset))).alias("score"))
-    common = docs.sparkSession.sparkContext.broadcast({
-        row.word: row.difference for row in model.words.orderBy(F.desc("documents"), "word").limit(COMMON_WORDS).collect()})
+    context = docs.sparkSession.sparkContext
+    common = context.broadcast({row.word: row.difference for row in _commonest(model.words).collect()})
+    others = context.broadcast(members(model.words, "word"))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value
+
+        def rare(found: list[str]) -> list[str]:
+            found = [word for word in found if word not in known]
+            return [word for word, may in zip(found, may_hold(others.value, _places(found))) if may]
+
         for batch in batches:
             sums, sizes, rest = [], [], []
             for text in batch.column("text").to_pylist():
@@ -187,7 +239,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
                 values = list(map(known.get, found))
                 sums.append(math.fsum(x for x in values if x is not None))
                 sizes.append(len(found))
-                rest.append([word for word, x in zip(found, values) if x is None])
+                rest.append(rare(found))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sums, pa.float64()), pa.array(sizes, pa.int64()),
                  pa.array(rest, pa.list_(pa.string()))], ["doc_id", "total", "n", "rest"])
