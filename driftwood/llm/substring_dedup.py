@@ -7,7 +7,7 @@ is sorted on its own, so memory is bounded by one bucket's distinct suffixes:
 1. A cover sample of positions is taken such that every string of ``length``
    bytes contains one, and equal strings have it at the same place: the place
    of the string's smallest hash of SAMPLE_BYTES bytes. Neighbouring suffixes
-   share their sample, which leaves about one sample in 40 positions.
+   share their sample, which leaves about one sample in 30 positions.
 2. A suffix belongs to the bucket of its sample's content. Samples whose
    content occurs once have no repeated suffix and go no further.
 3. A bucket's suffixes are compared by names of their 8, 16, 32 and 64-byte
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from driftwood.llm.tables import read_table
 
-SAMPLE_BYTES = 24
+SAMPLE_BYTES = 40
 #: Suffixes looked at together; their places fit into the low bits of a hash.
 _PLACE_BITS = 20
 _BLOCK = (1 << _PLACE_BITS) - 4096
