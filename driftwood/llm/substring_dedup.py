@@ -7,7 +7,7 @@ is sorted on its own, so memory is bounded by one bucket's distinct suffixes:
 1. A cover sample of positions is taken such that every string of ``length``
    bytes contains one, and equal strings have it at the same place: the place
    of the string's smallest hash of SAMPLE_BYTES bytes. Neighbouring suffixes
-   share their sample, which leaves about one sample in 30 positions.
+   share their sample, which leaves about one sample in 40 positions.
 2. A suffix belongs to the bucket of its sample's content. Samples whose
    content occurs once have no repeated suffix and go no further.
 3. A bucket's suffixes are compared by names of their 8, 16, 32 and 64-byte
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from driftwood.llm.tables import read_table
 
-SAMPLE_BYTES = 40
+SAMPLE_BYTES = 24
 #: Suffixes looked at together; their places fit into the low bits of a hash.
 _PLACE_BITS = 20
 _BLOCK = (1 << _PLACE_BITS) - 4096
@@ -90,7 +90,8 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sampled(docs: DataFrame, length: int) -> DataFrame:
-    """``bucket, doc_id, start, suffixes`` for each sample."""
+    """``bucket, doc_id, place`` for each sample: ``place`` is ``length`` times the
+    start of its first suffix, plus the number of further suffixes."""
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,10 +100,10 @@ def _sampled(docs: DataFrame, length: int) -> DataFrame:
             row = np.searchsorted(borders, starts, "right") - 1
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(named.view(np.int64)), pa.array(ids[row]), pa.array((starts - borders[row]).astype(np.int32)),
-                 pa.array(count.astype(np.int32))], ["bucket", "doc_id", "start", "suffixes"])
+                [pa.array(named.view(np.int64)), pa.array(ids[row]),
+                 pa.array((starts - borders[row]) * length + count - 1)], ["bucket", "doc_id", "place"])
 
-    return docs.mapInArrow(sampled, "bucket long, doc_id long, start int, suffixes int")
+    return docs.mapInArrow(sampled, "bucket long, doc_id long, place long")
 
 
 def _with_bytes(texts: DataFrame, length: int) -> DataFrame:
@@ -112,10 +113,11 @@ def _with_bytes(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 text, parts = batch.column("text")[row].as_py(), batch.column("samples")[row].values
-                buckets, starts, count = (parts.field(k) for k in range(3))
-                spans = [text[a:a + n + length - 1] for a, n in zip(starts.to_pylist(), count.to_pylist())]
+                starts, more = np.divmod(parts.field("place").to_numpy(), length)
+                spans = [text[a:b] for a, b in zip(starts.tolist(), (starts + more + length).tolist())]
                 ids = pa.array(np.full(len(spans), batch.column("doc_id")[row].as_py(), np.int64))
-                yield pa.RecordBatch.from_arrays([buckets, ids, starts, pa.array(spans, pa.binary())],
+                yield pa.RecordBatch.from_arrays([parts.field("bucket"), ids, pa.array(starts.astype(np.int32)),
+                                                  pa.array(spans, pa.binary())],
                                                  ["bucket", "doc_id", "start", "bytes"])
 
     return texts.mapInArrow(cut, "bucket long, doc_id long, start int, bytes binary")
@@ -199,7 +201,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     shared = (_sampled(texts, length).withColumn("n", F.count("*").over(Window.partitionBy("bucket")))
               .filter("n > 1").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("bucket", "start", "suffixes")).alias("samples")))
+              .agg(F.collect_list(F.struct("bucket", "place")).alias("samples")))
     spans = _with_bytes(texts.join(shared, "doc_id"), length)
     # A document's spans are bounded by its length.
     repeats = (_repeated(spans.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start"), length)
