@@ -8,6 +8,7 @@ holds, read back with Spark.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,11 +137,11 @@ def _count_panes(spark: SparkSession, folder: str | None, run: str, trigger: str
             counts = w.words_per_second(w.tokenize_words(lines, keep=["sent_at"])).withColumn(
                 "batch", F.lit(batch_id).cast("long"))
             changes = panes.upsert(counts.withColumn("part", hour_bucket(F.col("second"))), batch_id, merged)
+            touched = [row.part for row in changes.select("part").distinct().collect()]
             # A window may start in the hour before its last pane and end in the hour after its first.
-            hours = sorted(row.part for row in changes.select(F.explode(F.array(
-                hour_bucket(F.col("second") - F.expr("INTERVAL 4 SECONDS")), "part")).alias("part")).distinct().collect())
-            after = F.date_format(F.to_timestamp("part", "yyyy-MM-dd--HH") - F.expr("INTERVAL 1 HOUR"), "yyyy-MM-dd--HH")
-            step(panes.read(batch.sparkSession, F.col("part").isin(hours) | after.isin(hours)), hours, batch_id)
+            hours = {_hours_on(hour, back) for hour in touched for back in (0, -1)}
+            around = {*hours, *(_hours_on(hour, 1) for hour in hours)}
+            step(panes.read(batch.sparkSession, F.col("part").isin(around)), sorted(hours), batch_id)
             if seen is not None:
                 seen.take(lines, batch_id)
         finally:
@@ -150,6 +151,11 @@ def _count_panes(spark: SparkSession, folder: str | None, run: str, trigger: str
     return panes
 
 
+def _hours_on(bucket: str, hours: int) -> str:
+    """The bucket so many hours after another."""
+    return (dt.datetime.strptime(bucket, "%Y-%m-%d--%H") + dt.timedelta(hours=hours)).strftime("%Y-%m-%d--%H")
+
+
 def _printed_windows(windows: DataFrame, folder: str, batch_id: int) -> None:
     """``word : count`` lines through one writer."""
     write_text_lines(windows.select(w.render_word_count(F.col("word"), F.col("count")).alias("line")), folder, batch_id)

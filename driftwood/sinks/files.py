@@ -29,7 +29,7 @@ def write_text_lines(batch: DataFrame, folder: str, batch_id: int,
     """
     lines = batch.select(F.col(column).cast("string"))
     if single_writer:
-        lines = lines.coalesce(1)
+        lines = lines.repartition(1)
     lines.write.mode("overwrite").text(batch_folder(batch.sparkSession, folder, batch_id))
 
 
