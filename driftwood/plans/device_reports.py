@@ -148,3 +148,15 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     rejected = dev.rejected_reports(dev.with_report(records)).select(
         *dev.RECORD_KEY, "key", "timestamp", "reason")
     return dev.quarantine_summary(distinct_records(rejected))
+
+
+def device_silence_report(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
+    """Devices of the device table without a valid report in the last ``hours``
+    before the topic's latest record, with the time of their last one."""
+    records = _records(spark, folder, [*dev.RECORD_KEY, "value", "timestamp"])
+    last = dev.valid_reports(records, keep=["timestamp"]).groupBy("din").agg(F.max("timestamp").alias("last_ts"))
+    end = records.agg(F.max("timestamp")).scalar()
+    recent = F.col("last_ts") >= end - F.expr(f"INTERVAL {hours} HOURS")
+    return (read_table(spark, folder, "device_info").join(last, "din", "left")
+            .where(~F.coalesce(recent, F.lit(False)))
+            .select("din", "device_type", "device_version", "last_ts"))

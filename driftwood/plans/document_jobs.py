@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.functions.timecols import hour_bucket, parse_access_time
+from driftwood.functions.timecols import hour_bucket, parse_access_time, utc_hour
 from driftwood.operators import documents as docs
 from driftwood.session import prepare_session, run_folder
 from driftwood.sinks.documents import DocumentCollection
@@ -44,6 +44,29 @@ def jsonld_collection_copy(spark: SparkSession, folder: str | None, on_error: st
     return target.read_keyed(spark, KEYED_DOCUMENT_SCHEMA)
 
 
+def jsonld_overwritten_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that a copy keyed by JSON-LD id would overwrite, each with
+    the document that stays, to judge what the copy loses."""
+    prepare_session(spark)
+    keyed = docs.enforce_keyed(docs.project_jsonld(read_table(spark, folder, "jsonld_docs")), "quarantine")
+    kept = keyed.groupBy("id").agg(F.max(F.struct("_id", "type")).alias("kept"))
+    return (keyed.join(kept, "id").where(F.col("_id") != F.col("kept._id"))
+            .select("_id", "id", "type", F.col("kept._id").alias("kept_id"), F.col("kept.type").alias("kept_type")))
+
+
+def access_log_course_hits_hourly(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+    """Requests, error responses and estimated distinct visitors per course and
+    hour of access time; a missing course or an unreadable time is a group of its
+    own. Visitors come from HyperLogLog sketches (about 0.8 % standard error, small
+    counts exact), which combine map-side, so a busy course costs one row per task."""
+    prepare_session(spark)
+    log = read_table(spark, folder, "access_log")
+    visitor = F.when(F.col("IP") != "-", F.col("IP"))
+    return (log.groupBy(F.trim("CourseID").alias("course"), utc_hour(parse_access_time(F.col("TIME"))).alias("hour"))
+            .agg(F.count("*").alias("requests"), F.count_if(F.col("Status_Code").rlike(r"\A[45][0-9]{2}\z")).alias("errors"),
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(visitor, lg_config_k)), F.lit(0)).alias("visitors")))
+
+
 def access_log_collection_load(spark: SparkSession, folder: str | None,
                                trigger: str = AVAILABLE_NOW,
                                target: DocumentCollection | None = None,
@@ -133,3 +156,10 @@ ranked AS (
   FROM p WHERE reason IS NULL)
 SELECT id AS _id, id, type FROM ranked WHERE rn = 1
 """
+
+JSONLD_OVERWRITTEN_DOCUMENTS_SQL = f"""
+WITH p AS ({PROJECT_JSONLD_SQL}),
+k AS (SELECT *, max(_id) OVER (PARTITION BY id) AS kept_id FROM p WHERE reason IS NULL)
+SELECT k._id, k.id, k.type, k.kept_id, kept.type AS kept_type
+FROM k JOIN k AS kept ON kept._id = k.kept_id WHERE k._id <> k.kept_id
+"""
