@@ -20,9 +20,9 @@ Two paths compute the same result:
   message the JVM path has already handled, so its per-row cost there is
   nil.
 
-``with_report`` adds ``struct<reason, din, type, version>``; ``reason``
+``with_report`` adds ``struct<reason, din, type, version, sent>``; ``reason``
 is null for a valid report, else the first of ``malformed_json``,
-``missing_field`` or ``bad_timestamp``.
+``missing_field`` or ``bad_timestamp``. ``sent`` is the timestamp's text.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ MISSING_FIELD = "missing_field"
 BAD_TIMESTAMP = "bad_timestamp"
 
 REPORT_FIELDS = ("din", "type", "version", "timestamp")
-REPORT_SCHEMA = StructType([StructField(n, StringType())
-                           for n in ("reason", "din", "type", "version")])
+REPORT_COLUMNS = ("reason", "din", "type", "version", "sent")
+REPORT_SCHEMA = StructType([StructField(n, StringType()) for n in REPORT_COLUMNS])
 
 # Messages longer than this always take the Python path. It bounds the work
 # of the JVM regular expression, whose repeated groups recurse per item.
@@ -146,31 +146,34 @@ def _is_int64(text: str) -> bool:
 
 def classify_report(message):
     """Reference classification of one message: (reason, din, type, version)."""
+    return _report(message)[:4]
+
+
+def _report(message):
     if message is None:
-        return (MALFORMED_JSON, None, None, None)
+        return (MALFORMED_JSON, None, None, None, None)
     try:
         report = _DECODER.decode(message)
     except (ValueError, RecursionError):
-        return (MALFORMED_JSON, None, None, None)
+        return (MALFORMED_JSON, None, None, None, None)
     if not isinstance(report, dict):
-        return (MALFORMED_JSON, None, None, None)
+        return (MALFORMED_JSON, None, None, None, None)
     if any(report.get(name) is None for name in REPORT_FIELDS):
-        return (MISSING_FIELD, None, None, None)
+        return (MISSING_FIELD, None, None, None, None)
     members = _members(message)
     din, kind, version, ts = (_field_text(*members[name]) for name in REPORT_FIELDS)
     if not _is_int64(ts):
-        return (BAD_TIMESTAMP, None, None, None)
-    return (None, din, kind, version)
+        return (BAD_TIMESTAMP, None, None, None, None)
+    return (None, din, kind, version, ts)
 
 
 @pandas_udf(REPORT_SCHEMA)
 def _python_report(messages: pd.Series) -> pd.DataFrame:
     todo = messages.notna()
     out = pd.DataFrame({name: pd.Series([None] * len(messages), dtype=object)
-                        for name in ("reason", "din", "type", "version")})
+                        for name in REPORT_COLUMNS})
     if todo.any():
-        rows = [classify_report(m) for m in messages[todo]]
-        out.loc[todo.values, ["reason", "din", "type", "version"]] = rows
+        out.loc[todo.values, list(REPORT_COLUMNS)] = [_report(m) for m in messages[todo]]
     return out
 
 
@@ -193,14 +196,14 @@ def _jvm_report(value: Column) -> Column:
 
     def assemble(b: Column) -> Column:
         return F.struct(b["r"].alias("reason"),
-                        *(F.when(b["r"].isNull(), b["f"][n]).alias(n)
-                          for n in ("din", "type", "version")))
+                        *(F.when(b["r"].isNull(), b["f"][field]).alias(name)
+                          for name, field in zip(REPORT_COLUMNS[1:], REPORT_FIELDS)))
 
     return _let(F.from_json(value, _FIELDS_DDL, _FROM_JSON_OPTIONS), classify)
 
 
 def with_report(df: DataFrame, value: str = "value", out: str = "report") -> DataFrame:
-    """Add ``out: struct<reason, din, type, version>`` for the message column.
+    """Add ``out: struct<reason, din, type, version, sent>`` for the message column.
 
     The path test runs in its own projection, ``from_json`` is bound once per
     row, and the UDF call sits inside the result, which is marked
@@ -213,7 +216,7 @@ def with_report(df: DataFrame, value: str = "value", out: str = "report") -> Dat
     python = _python_report.asNondeterministic()(
         F.when(on_jvm, F.lit(None).cast("string")).otherwise(v))
     malformed = F.struct(F.lit(MALFORMED_JSON).alias("reason"),
-                         *(F.lit(None).cast("string").alias(n) for n in ("din", "type", "version")))
+                         *(F.lit(None).cast("string").alias(n) for n in REPORT_COLUMNS[1:]))
     report = F.when(on_jvm, _jvm_report(v)).when(v.isNull(), malformed).otherwise(python)
     # The UDF's result becomes a plain column once Spark extracts the UDF, so
     # a filter on the report would again be rewritten with a copy of the

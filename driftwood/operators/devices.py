@@ -8,7 +8,7 @@ timestamp``; see ``driftwood.sources.tables.TOPIC_SCHEMA``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.functions import reports
@@ -37,7 +37,7 @@ def label_raw_messages(records: DataFrame) -> DataFrame:
 
 
 def with_report(records: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``report: struct<reason, din, type, version>`` for each message."""
+    """Add ``report: struct<reason, din, type, version, sent>`` for each message."""
     return reports.with_report(records, value, "report")
 
 
@@ -237,3 +237,62 @@ def quarantine_summary(rejected: DataFrame) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("records"),
                          F.min("timestamp").alias("first_ts"),
                          F.max("timestamp").alias("last_ts")))
+
+
+def version_rollout_daily(reports: DataFrame) -> DataFrame:
+    """``day, type, version, devices``: on each UTC day with a report, how many
+    devices run each version. A device stands where its last report up to the
+    day's end put it, also on days on which it is silent.
+
+    Reports are first reduced to one per device and day. From then on only
+    changes count: a device is added to its new version and taken from the old.
+    Copies of a record do no harm.
+    """
+    last = F.max(F.struct(*ARRIVAL_ORDER, "type", "version")).alias("last")
+    daily = (reports.groupBy("din", F.to_date("timestamp").alias("day")).agg(last)
+             .select("din", "day", F.struct("last.type", "last.version").alias("now")).checkpoint())
+    # Days are numbered without gaps: one row per day, so one task can do it.
+    days = daily.select("day").distinct().select(
+        "day", F.row_number().over(Window.orderBy("day")).alias("n"), F.count("*").over(Window.partitionBy()).alias("days"))
+    steps = F.array(F.struct(F.lit(1).alias("by"), F.col("now").alias("at")),
+                    F.struct(F.lit(-1).alias("by"), F.col("before").alias("at")))
+    moves = (daily.withColumn("before", F.lag("now").over(Window.partitionBy("din").orderBy("day")))
+             .where(~F.col("now").eqNullSafe(F.col("before")))
+             .select("day", F.explode(steps).alias("step")).where("step.at is not null")
+             .groupBy("day", "step.at.type", "step.at.version").agg(F.sum("step.by").alias("by")))
+    order = Window.partitionBy("type", "version").orderBy("n")
+    lasting = (moves.join(days, "day").select(
+        "type", "version", F.sum("by").over(order).alias("devices"), "n",
+        F.coalesce(F.lead("n").over(order) - 1, F.col("days").cast("int")).alias("until"))
+        .withColumn("n", F.explode(F.sequence("n", "until"))))
+    return lasting.where("devices > 0").join(days, "n").select("day", "type", "version", "devices")
+
+
+def report_delay_hourly(reports: DataFrame) -> DataFrame:
+    """``hour, type, reports, median_ms, p95_ms``: how long reports take from the
+    device's clock (``sent``, epoch milliseconds) to the topic. The percentiles
+    are exact: the smallest delays that so many per cent of the reports don't
+    exceed. Expects one row per record.
+
+    Equal delays are counted together. Counts of spans of about a minute show
+    in which span a percentile lies, and only that span is sorted.
+    """
+    group, span_ms = ["hour", "type"], 1 << 16
+    delay = F.unix_millis("timestamp").cast("decimal(20,0)") - F.col("sent").cast("decimal(20,0)")
+    counts = (reports.groupBy(utc_hour(F.col("timestamp")).alias("hour"), "type", delay.alias("delay"))
+              .agg(F.count("*").alias("n"))
+              .withColumn("span", F.col("delay") - F.pmod("delay", F.lit(span_ms))).checkpoint())
+    upto = F.sum("n").over(Window.partitionBy(*group).orderBy("span"))
+    spans = (counts.groupBy(*group, "span").agg(F.sum("n").alias("n"))
+             .select(*group, "span", (upto - F.col("n")).alias("before"), upto.alias("upto"),
+                     F.sum("n").over(Window.partitionBy(*group)).alias("reports")))
+
+    def reached(count: Column, percent: int) -> Column:
+        return count * 100 >= F.col("reports") * percent
+
+    holds = [reached(F.col("upto"), percent) & ~reached(F.col("before"), percent) for percent in (50, 95)]
+    so_far = F.col("before") + F.sum("n").over(Window.partitionBy(*group, "span").orderBy("delay"))
+    return (counts.join(spans.where(holds[0] | holds[1]), [*group, "span"]).withColumn("so_far", so_far)
+            .groupBy(*group, "reports")
+            .agg(*(F.min(F.when(reached(F.col("so_far"), percent), F.col("delay"))).cast("double").alias(name)
+                   for name, percent in (("median_ms", 50), ("p95_ms", 95)))))

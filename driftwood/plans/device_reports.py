@@ -160,3 +160,19 @@ def device_silence_report(spark: SparkSession, folder: str, hours: int = 24) ->
     return (read_table(spark, folder, "device_info").join(last, "din", "left")
             .where(~F.coalesce(recent, F.lit(False)))
             .select("din", "device_type", "device_version", "last_ts"))
+
+
+def device_version_rollout_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How many devices of each type run each version, day by day, to follow a
+    firmware roll-out."""
+    records = _records(spark, folder, [*dev.RECORD_KEY, "value", "timestamp"])
+    return dev.version_rollout_daily(dev.valid_reports(records))
+
+
+def device_report_delay_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 95th percentile of the reports' delay per hour and type, to
+    notice devices that buffer or lag."""
+    records = _records(spark, folder, [*dev.RECORD_KEY, "value", "timestamp"])
+    reports = dev.enforce_valid(dev.with_report(records), dev.ON_ERROR_QUARANTINE).select(
+        *dev.RECORD_KEY, "timestamp", "report.type", F.col("report.sent").cast("bigint").alias("sent"))
+    return dev.report_delay_hourly(distinct_records(reports))

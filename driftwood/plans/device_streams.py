@@ -34,6 +34,7 @@ from driftwood.sinks.tables import FileDeviceTable, latest_report_rows
 from driftwood.sinks.topic import (TopicTarget, header_ts, read_landed_output,
                                    source_ts_headers, write_topic_batch)
 from driftwood.sources.tables import read_table, read_table_stream
+from driftwood.streaming.history import DeviceHistory
 from driftwood.streaming.runner import (AVAILABLE_NOW, dedupe_stream, run_all_with_restarts,
                                         run_with_restarts, start_query)
 from driftwood.streaming.runs import merge_runs
@@ -293,6 +294,24 @@ def device_table_append(spark: SparkSession, folder: str,
     return table.read_appended(spark, dev.DEVICE_RECORD_SCHEMA)
 
 
+def device_history_load(spark: SparkSession, folder: str,
+                        on_error: str = dev.ON_ERROR_QUARANTINE, trigger: str = AVAILABLE_NOW,
+                        source: DataFrame | None = None, dedupe: bool | str = True,
+                        run: str | None = None) -> DataFrame:
+    """Keep every type and version that a device has had, with the time each
+    was valid, beginning with the device table. A late report is put where it
+    belongs and may split a period."""
+    run = run or run_folder(spark, "device_history_load")
+    history = DeviceHistory(f"{run}/history")
+    history.initialize(read_table(spark, folder, "device_info"))
+
+    def step(valid: DataFrame, batch_id: int) -> None:
+        history.merge(dev.project_device_info(valid), batch_id)
+
+    _each_batch(spark, folder, run, step, on_error=on_error, trigger=trigger, source=source, dedupe=dedupe)
+    return history.read(spark)
+
+
 def device_store_fanout(spark: SparkSession, folder: str, target: TopicTarget, table: FileDeviceTable,
                         on_error: str = dev.ON_ERROR_QUARANTINE, trigger: str = AVAILABLE_NOW,
                         source: DataFrame | None = None, dedupe: bool | str = True,
