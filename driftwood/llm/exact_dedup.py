@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwood.llm.tables import read_table, stored
+from driftwood.llm.tables import read_table, stored, without_repeated_rows
 
 #: White space that doesn't count when texts are compared.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -83,7 +83,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with their columns."""
     kept = exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").distinct()  # for rows repeated as a whole
+    return without_repeated_rows(docs.join(kept, "doc_id", "left_semi"))
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,9 +168,9 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float =
 def repeated_to_mix(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with their columns.
     Rows that share a doc_id are all taken as often as the one taken most."""
-    times = mixed(docs).groupBy("doc_id").agg(F.max("copies").alias("_times")).filter("_times > 0")
-    return (docs.join(times, "doc_id").withColumn("_times", F.explode(F.expr("sequence(1, _times)")))
-            .select(*docs.columns))
+    copies = mixed(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    taken = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id")
+    return docs.join(taken, "doc_id").select(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from driftwood.llm.components import connected_components
-from driftwood.llm.tables import read_table, stored
+from driftwood.llm.tables import read_table, stored, without_repeated_rows
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: Each byte value's bits, one per byte of a 64-bit number: up to 255 add up without a carry.
@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group, that of the smallest doc_id, with its columns."""
     kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").distinct()  # for rows repeated as a whole
+    return without_repeated_rows(docs.join(kept, "doc_id", "left_semi"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

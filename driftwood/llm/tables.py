@@ -23,3 +23,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def without_repeated_rows(df: DataFrame) -> DataFrame:
+    """Rows that are repeated as a whole, once. Maps can't be compared, so
+    columns that hold them don't tell rows apart."""
+    return df.dropDuplicates([name for name, kind in df.dtypes if "map<" not in kind])

@@ -114,3 +114,16 @@ def test_mix_meets_targets(texts):
     simhash.without_near_duplicates, substring_dedup.without_repeats, mixing.mixed, mixing.repeated_to_mix])
 def test_empty_tables(texts, operator):
     assert operator(texts((1, "a", None)).filter("false")).count() == 0
+
+
+@pytest.mark.parametrize("operator", [
+    exact_dedup.without_exact_duplicates, simhash.without_near_duplicates, mixing.repeated_to_mix])
+def test_other_columns_pass_whatever_their_names(spark, operator):
+    rows = [(k, prose(40, k), "s0", {"a": str(k)}, "u", 1, k, None) for k in (1, 2, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, meta map<string,string>, `meta.url` string, "
+                                       "copies int, size long, `odd``name` string")
+    found = operator(docs)
+    assert found.columns == docs.columns
+    assert {(r.doc_id, r.meta["a"], r["meta.url"], r["size"]) for r in found.collect()} <= {(1, "1", "u", 1), (2, "2", "u", 2)}
+    if operator is not mixing.repeated_to_mix:
+        assert sorted(r.doc_id for r in found.collect()) == [1, 2]

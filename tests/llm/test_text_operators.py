@@ -140,6 +140,48 @@ def test_surrogates_are_consistent_and_distinct(texts):
     assert re.fullmatch(r"Frau (\w+), Herr \1", found[900]) and "Weber" not in found[900]
 
 
+def test_names_stay_one_person(texts):
+    """Made-up people, mentioned in full, by title and by bare name."""
+    rows = ["Mr. John Smith came. Mr. Smith left. Smith slept. Smithson, blacksmith Smith's",
+            "Mrs. Anna Maria Schmidt and Mr. McDonald met Mr. J. O'Brien and Frau Dr. von Berg-Thal. SCHMIDT",
+            "госпожа Иванова, господин Иванов", "Smith is no titled name here"]
+    found = {r.doc_id: r.text for r in pii.pseudonymized(texts(*((k, t, None) for k, t in enumerate(rows))), "key").collect()}
+    john, smith = re.fullmatch(r"Mr\. (\w+) (\w+) came\. Mr\. \2 left\. \2 slept\. Smithson, blacksmith \2's", found[0]).groups()
+    people = re.fullmatch(r"Mrs\. (\w+) (\w+) (\w+) and Mr\. (\w+) met Mr\. J\. (\w+) and Frau Dr\. von (\w+)-(\w+)\. (\w+)",
+                          found[1]).groups()
+    assert people[-1] == people[2].upper()
+    people = people[:-1]
+    assert len({john, smith, *people}) == 9
+    assert not {john, smith, *people} & set(re.findall(r"[\w']+", " ".join(rows)))
+    woman, man = re.fullmatch(r"госпожа (\w+), господин (\w+)", found[2]).groups()
+    assert woman == man + "а" and man != "Иванов"
+    assert found[3] == rows[3]
+
+
+def test_phone_numbers_of_many_countries(texts):
+    """Made-up numbers; the same line is written with and without its calling code."""
+    pairs = [("+49 30 1234567", "030 1234567"), ("+33 6 12 34 56 78", "06 12 34 56 78"), ("+1 212-555-0143", "(212) 555-0143"),
+             ("+44 (0)20 7946 0958", "+442079460958")]
+    found = pii.pseudonymized(texts(*((k, f"{a}; {b}", None) for k, (a, b) in enumerate(pairs))), "key").collect()
+    for r in found:
+        a, b = r.text.split("; ")
+        for old, new in zip(pairs[r.doc_id], (a, b)):
+            assert re.sub(r"\d", "9", old) == re.sub(r"\d", "9", new) and old[-7:] != new[-7:]
+        assert re.sub(r"\D", "", a)[-9:] == re.sub(r"\D", "", b)[-9:]
+        assert r.n_replaced == 2
+    kept = "On 2024-01-02 12:30 we sold 1 234 567 of 12.5 million in 1999 2000"
+    assert pii.pseudonymized(texts((1, kept, None)), "key").first().text == kept
+
+
+def test_surrogates_of_odd_tables(spark, texts):
+    """Repeated rows stay, empty tables work, and very long texts are replaced to their end."""
+    rows = [(1, "a@x.com", None)] * 2 + [(1, "", None), (2, "plain words " * 50_000 + "b@x.com", None)]
+    found = pii.pseudonymized(texts(*rows), "key").collect()
+    assert len(found) == 4 and sorted(r.n_replaced for r in found) == [0, 1, 1, 1]
+    assert not any("a@x.com" in r.text or "b@x.com" in r.text for r in found)
+    assert pii.pseudonymized(texts(*rows).limit(0), "key").collect() == []
+
+
 def repeated_words(text):
     words = (text or "").split()
     count = Counter(zip(words, words[1:], words[2:]))
