@@ -59,8 +59,8 @@ def test_late_reports_split_periods(spark, odd_dir, scratch, seed):
          .write.mode("append").parquet(f"{scratch}/landing"))
         got = device_streams.device_history_load(
             spark, odd_dir, source=read_landing_stream(spark, f"{scratch}/landing", TOPIC_SCHEMA), run=f"{scratch}/run")
-        names_of = TOPIC_SCHEMA.names if hasattr(TOPIC_SCHEMA, "names") else spark.createDataFrame([], TOPIC_SCHEMA).columns
-        assert spark_bag(got) == history(table, valid_reports(dict(zip(names_of, r)) for r in arrived))
+        columns = spark.createDataFrame([], TOPIC_SCHEMA).columns
+        assert spark_bag(got) == history(table, valid_reports(dict(zip(columns, r)) for r in arrived))
 
 
 def test_rollout(spark, odd_dir):
