@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.session import run_folder
+
+#: What a single writer reads at a time: compressed bytes, from files of at most so many lines.
+TURN_BYTES = 32 * 2 ** 20
+TURN_LINES = 2_000_000
+
 
 def query_id(spark: SparkSession) -> str:
     """The streaming query whose micro-batch is being written. A restarted query
@@ -23,14 +31,31 @@ def write_text_lines(batch: DataFrame, folder: str, batch_id: int,
                      column: str = "line", single_writer: bool = True) -> None:
     """Print one micro-batch as text lines into its own folder.
 
-    ``single_writer`` funnels the lines through one task, like a sink with
-    parallelism one; the rest of the query stays parallel. Rewriting the same
-    batch after a restart replaces its folder, so replays do not repeat lines.
+    ``single_writer`` prints through one task at a time, like a sink with
+    parallelism one; the rest of the query stays parallel. The lines are first
+    stored by all tasks, then printed in turns of about ``TURN_BYTES``, so that no
+    task has to read a whole batch. Rewriting the same batch after a restart
+    replaces its folder, so replays do not repeat lines.
     """
-    lines = batch.select(F.col(column).cast("string"))
-    if single_writer:
-        lines = lines.repartition(1)
-    lines.write.mode("overwrite").text(batch_folder(batch.sparkSession, folder, batch_id))
+    spark, printed = batch.sparkSession, batch_folder(batch.sparkSession, folder, batch_id)
+    lines = batch.select(F.col(column).cast("string").alias("line"))
+    if not single_writer:
+        lines.write.mode("overwrite").text(printed)
+        return
+    waiting = run_folder(spark, "lines-to-print")
+    lines.write.option("maxRecordsPerFile", TURN_LINES).parquet(waiting)
+    stored = spark.read.schema("line STRING").parquet(waiting)
+    files = stored.groupBy("_metadata.file_path").agg(F.max("_metadata.file_size").alias("size")).collect()
+    turns, room = [[]], TURN_BYTES
+    for path, size in sorted(files):
+        if turns[-1] and size > room:
+            turns.append([])
+            room = TURN_BYTES
+        turns[-1].append(unquote(path))
+        room -= size
+    for number, paths in enumerate(turns):
+        turn = spark.read.schema("line STRING").parquet(*paths) if paths else stored
+        turn.coalesce(1).write.mode("append" if number else "overwrite").text(printed)
 
 
 def write_batch_parquet(batch: DataFrame, folder: str, batch_id: int) -> None:

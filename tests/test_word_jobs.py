@@ -5,8 +5,10 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from driftwood.plans import word_jobs as q
+from driftwood.sinks import files
 from helpers import bag, spark_bag, table_rows
 
 SEP = "[ \t\n\x0b\f\r]"
@@ -50,6 +52,18 @@ def test_hourly_files_match_reference_sql(spark, odd_dir):
         odd_dir, q.WINDOWED_WORD_COUNT_HOURLY_FILES_SQL)
 
 
+def test_one_writer_prints_in_turns(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "TURN_BYTES", 1)
+    lines = spark.range(0, 1000, 1, 3).select(F.col("id").cast("string").alias("line"))
+    for _ in range(2):  # the second time as a replay
+        files.write_text_lines(lines, f"{scratch}/a folder", 0)
+    printed = spark.read.text(f"{scratch}/a folder/run=*/batch=0")
+    assert sorted(int(r.value) for r in printed.collect()) == list(range(1000))
+    assert len(printed.inputFiles()) == 3
+    files.write_text_lines(lines.where("false"), f"{scratch}/a folder", 0)
+    assert spark.read.text(f"{scratch}/a folder/run=*/batch=0").count() == 0
+
+
 def test_word_totals(spark, odd_dir, lines):
     want = collections.Counter(w for r in lines for w in words(r["value"]))
     assert spark_bag(q.word_totals(spark, odd_dir)) == bag(want.items())
@@ -82,8 +96,7 @@ def test_distinct_words_hourly_within_bounds(spark, odd_dir, lines):
 
 
 def test_sketch_and_exact_frequent_words_agree(spark, odd_dir):
-    from driftwood.operators import words as w
-    from driftwood.sources.tables import read_table
+        from driftwood.sources.tables import read_table
     lines = w.distinct_lines(read_table(spark, odd_dir, "text_lines").select("line_id", "value"))
     tokens = w.tokenize_words(lines)
     sketch = {r.word: r.est_count for r in w.frequent_words(tokens, support=0.002).collect()}
