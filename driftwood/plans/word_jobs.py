@@ -109,6 +109,8 @@ def approx_distinct_words_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 PANES_SCHEMA = "second TIMESTAMP, word STRING, count BIGINT, batch BIGINT"
 WINDOWS_SCHEMA = "window_start TIMESTAMP, word STRING, count BIGINT"
+#: Counts per word and second whose windows share a file of an hourly folder.
+PANES_PER_FILE = 250_000
 
 
 def _count_panes(spark: SparkSession, folder: str | None, run: str, trigger: str, source: DataFrame | None,
@@ -220,9 +222,12 @@ def windowed_word_count_hourly_files(spark: SparkSession, folder: str | None,
     run = run or run_folder(spark, "windowed_word_count_hourly_files")
 
     def step(panes: DataFrame, hours: list[str], batch_id: int) -> None:
-        windows = w.windows_of(panes).select(hour_bucket(F.col("window_start")).alias("bucket"), "window_start",
-                                             _window_end(), "word", "count")
-        (windows.where(F.col("bucket").isin(hours)).hint("rebalance", "bucket")
+        # An hour goes to one file, a heavy one to more. Tasks are small enough to sort their windows in memory.
+        heaviest, total = panes.groupBy("part").count().agg(F.max("count"), F.sum("count")).first()
+        tasks = max(panes.sparkSession.sparkContext.defaultParallelism, 2 * (total or 0) // PANES_PER_FILE)
+        windows = w.windows_of(panes, shares=1 + (heaviest or 0) // PANES_PER_FILE, tasks=tasks).select(
+            hour_bucket(F.col("window_start")).alias("bucket"), "window_start", _window_end(), "word", "count")
+        (windows.where(F.col("bucket").isin(hours))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
          .parquet(f"{run}/buckets"))
 

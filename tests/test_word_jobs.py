@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from driftwood.operators import words as w
 from driftwood.plans import word_jobs as q
 from driftwood.sinks import files
 from helpers import bag, spark_bag, table_rows
@@ -52,6 +53,23 @@ def test_hourly_files_match_reference_sql(spark, odd_dir):
         odd_dir, q.WINDOWED_WORD_COUNT_HOURLY_FILES_SQL)
 
 
+def test_windows_are_made_after_the_shuffle(spark):
+    panes = {(s, word): count for word, seconds in {"a": [0, 1, 4, 5, 3594, 3598, 3600, 3603, 7300], "b": [3601], "c": [-2]}.items()
+             for count, s in enumerate(seconds, 1)}
+    rows = [(s, word, count, s % 3) for (s, word), count in panes.items()]
+    windows = w.windows_of(spark.createDataFrame(rows, "s long, word string, count long, batch long")
+                           .withColumn("second", F.timestamp_seconds("s")), shares=2)
+    want = {}
+    for s, word, count, batch in rows:
+        for start in range(s - 4, s + 1):
+            total, last = want.get((start, word), (0, 0))
+            want[start, word] = total + count, max(last, batch)
+    found = windows.select(F.unix_seconds("window_start"), "word", "count", "batch").collect()
+    assert sorted(map(tuple, found)) == sorted((*key, *value) for key, value in want.items())
+    plan = windows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "Window" in plan.split("Exchange")[0]
+
+
 def test_one_writer_prints_in_turns(spark, scratch, monkeypatch):
     monkeypatch.setattr(files, "TURN_BYTES", 1)
     lines = spark.range(0, 1000, 1, 3).select(F.col("id").cast("string").alias("line"))
@@ -96,7 +114,8 @@ def test_distinct_words_hourly_within_bounds(spark, odd_dir, lines):
 
 
 def test_sketch_and_exact_frequent_words_agree(spark, odd_dir):
-        from driftwood.sources.tables import read_table
+    from driftwood.operators import words as w
+    from driftwood.sources.tables import read_table
     lines = w.distinct_lines(read_table(spark, odd_dir, "text_lines").select("line_id", "value"))
     tokens = w.tokenize_words(lines)
     sketch = {r.word: r.est_count for r in w.frequent_words(tokens, support=0.002).collect()}
