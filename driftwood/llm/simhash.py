@@ -85,7 +85,12 @@ def _cell_masks(max_distance: int) -> list[int]:
 
 def close_pairs(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     """``a, b`` with a < b: the ids of all rows of ``prints`` (id, fingerprint;
-    fingerprints distinct) that differ in ``max_distance`` bits or fewer."""
+    fingerprints distinct) that differ in ``max_distance`` bits or fewer.
+
+    Spark takes the cells for as small as the rows they are made from, of which
+    each gives one per triple, and would broadcast them; the hint keeps them out
+    of the driver.
+    """
     masks = F.array(*(F.lit(m).cast("long") for m in _cell_masks(max_distance)))
     cells = (prints.select("id", "fingerprint", segment_counts(F.col("fingerprint")).alias("counts"))
              .select("*", F.posexplode(masks).alias("triple", "mask"))
@@ -93,7 +98,7 @@ def close_pairs(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     x, y = cells.alias("x"), cells.alias("y")
     near = F.bit_count(F.col("x.counts").bitwiseXOR(F.col("y.counts"))) <= max_distance
     linked = F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))) <= max_distance
-    return (x.join(y, (F.col("x.triple") == F.col("y.triple")) & (F.col("x.cell") == F.col("y.cell"))
+    return (x.join(y.hint("merge"), (F.col("x.triple") == F.col("y.triple")) & (F.col("x.cell") == F.col("y.cell"))
                    & (F.col("x.id") < F.col("y.id")) & near & linked)
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 

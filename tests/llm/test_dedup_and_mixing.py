@@ -66,6 +66,14 @@ def test_near_duplicates_match_all_pairs(texts):
     assert {k: found[k].component_id for k in prints} == group
 
 
+def test_near_pairs_are_joined_without_a_broadcast(spark):
+    prints = spark.createDataFrame([(1, 0), (2, 7), (3, -1)], "id long, fingerprint long")
+    pairs = simhash.close_pairs(prints)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [tuple(pair) for pair in pairs.collect()] == [(1, 2)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 90), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
