@@ -132,6 +132,8 @@ def largest_components(matrix: np.ndarray, wanted: int = COMPONENTS) -> tuple[np
             values.append(found[0][::-1])
             vectors.append(found[1][:, ::-1])
     values, vectors = np.concatenate(values)[:wanted], np.concatenate(vectors, axis=1)[:, :wanted]
+    # Vectors of different intervals are orthogonal only as far as their small eigenvalues are exact.
+    vectors = np.linalg.qr(vectors)[0]
     largest = np.abs(vectors).argmax(axis=0)
     return values * top, vectors * np.sign(vectors[largest, range(len(values))])
 
