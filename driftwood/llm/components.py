@@ -22,6 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself to the smallest. Both shorten all paths at once, so long chains
     need few steps; each step's links are stored, so that a lost executor
     costs one step. A hot node's links meet only in joins and partial minima.
+    Nodes are as many as the links allow, so the hints keep them out of the
+    driver, where Spark would gather them for a broadcast.
     """
     now = stored(links.filter("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
                  .distinct(), "components")
@@ -29,11 +31,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state[0]:
         both = now.union(now.select("lo", "hi")).toDF("node", "other")
         smallest = both.groupBy("node").agg(F.min("other").alias("least"))
-        outward = stored(both.join(smallest, "node").filter("other > node")
+        outward = stored(both.join(smallest.hint("merge"), "node").filter("other > node")
                          .select(F.col("other").alias("hi"), F.least("least", "node").alias("lo")).distinct(),
                          "components")
         least = outward.groupBy("hi").agg(F.min("lo").alias("least"))
-        inward = (outward.join(least, "hi").filter("lo != least").select("lo", "least")
+        inward = (outward.join(least.hint("merge"), "hi").filter("lo != least").select("lo", "least")
                   .union(least.select("hi", "least")).distinct().toDF("hi", "lo"))
         now, before = stored(inward, "components"), state
         state = _state(now)

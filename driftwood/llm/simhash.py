@@ -110,22 +110,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
     Null and empty texts have fingerprint zero and link like any other.
     Repeated rows stay repeated. Other columns are ignored.
+
+    Fingerprints and components grow with the documents. They are joined by
+    sorting and merging, so the driver never gathers them for a broadcast.
     """
     prints = stored(fingerprints(docs, shingle_words), "simhash-fingerprints")
     # Equal fingerprints act as one node, named by their smallest doc_id.
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "simhash-nodes")
     links = close_pairs(nodes, max_distance)
-    joined = (nodes.join(connected_components(links), F.col("id") == F.col("node"), "left")
+    joined = (nodes.join(connected_components(links).hint("merge"), F.col("id") == F.col("node"), "left")
               .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
     merged = stored(joined, "simhash-components")
-    return (prints.join(merged, "fingerprint")
+    return (prints.join(merged.hint("merge"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group, that of the smallest doc_id, with its columns."""
     kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return without_repeated_rows(docs.join(kept, "doc_id", "left_semi"))
+    return without_repeated_rows(docs.join(kept.hint("merge"), "doc_id", "left_semi"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from xxhash import xxh64_intdigest
 
-from driftwood.llm import exact_dedup, mixing, simhash, substring_dedup
+from driftwood.llm import components, exact_dedup, mixing, simhash, substring_dedup
 from driftwood.llm.components import connected_components
 
 random.seed(3)
@@ -74,6 +74,22 @@ def test_near_pairs_are_joined_without_a_broadcast(spark):
     assert [tuple(pair) for pair in pairs.collect()] == [(1, 2)]
 
 
+def test_near_duplicates_send_no_table_to_the_driver(texts, monkeypatch):
+    plans = []
+
+    def planned(df, name, store=simhash.stored):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(simhash, "stored", planned)
+    monkeypatch.setattr(components, "stored", planned)
+    docs = texts(*ROWS)
+    for found in (simhash.near_duplicates(docs), simhash.without_near_duplicates(docs)):
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) > 4
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 90), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
