@@ -19,6 +19,8 @@ from driftwood.llm.tables import read_table
 #: How texts are cut into pieces; no token spans two of them.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+#: Pieces that a worker holds before it looks up their ids. As text objects they take many times their bytes.
+PIECES_AT_ONCE = 100_000
 _NO_PAIR = 1 << 62
 
 
@@ -89,13 +91,14 @@ class Encoder:
 
     SHORT = 64
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 150_000):
         self.ranks, self.most, self.known = ranks, most, {}
         # Each token by the ids of two tokens that form it.
-        pairs = {(ranks[token[:k]] << 32) + ranks[token[k:]]: rank for token, rank in ranks.items()
-                 for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks}
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.formed = np.array([pairs[pair] for pair in self.pairs.tolist()], np.int64)
+        pairs = np.fromiter((((ranks[token[:k]] << 32) + ranks[token[k:]], rank) for token, rank in ranks.items()
+                             for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks),
+                            [("pair", np.int64), ("formed", np.int64)])
+        pairs = pairs[np.argsort(pairs["pair"])]
+        self.pairs, self.formed = pairs["pair"].copy(), pairs["formed"].copy()
         self.of_byte = np.array([ranks.get(bytes([k]), 0) for k in range(256)], np.int64)
 
     def __call__(self, texts: list[list[str]]) -> list[bytes]:
@@ -168,12 +171,12 @@ class Encoder:
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
-def _batches(rows: Iterable[tuple], schema: pa.Schema, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Rows as record batches of about ``most`` bytes, going by the last column."""
+def _batches(rows: Iterable[tuple], schema: pa.Schema, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Rows, each a number and byte strings, as record batches of about ``most`` bytes."""
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += len(row[-1]) + 64
+        size += sum(map(len, row[1:])) + 64
         if size >= most:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
             held, size = [], 0
@@ -197,7 +200,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 held.append(doc_id.as_py())
                 texts.append(cut.findall(text.as_py() or ""))
                 pieces += len(texts[-1])
-                if pieces >= 500_000:
+                if pieces >= PIECES_AT_ONCE:
                     yield from zip(held, encoder(texts))
                     held, texts, pieces = [], [], 0
         yield from zip(held, encoder(texts))

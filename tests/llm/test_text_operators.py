@@ -5,11 +5,13 @@ import gzip
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -40,6 +42,24 @@ def test_pieces_merged_together_equal_pieces_merged_alone():
             assert np.frombuffer(ids, "<u4").tolist() == merged_in_turn(piece.encode(), ranks)
 
 
+def test_a_worker_remembers_pieces_in_little_memory():
+    encoder = bpe.Encoder(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.MULTILINGUAL_RANKS)))
+    tracemalloc.start()
+    try:
+        for start in range(0, 400_000, 80_000):
+            encoder([[f" {k:09}" for k in range(start, start + 80_000)]])
+        assert tracemalloc.get_traced_memory()[0] < 45 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_batches_of_tokens_are_small_whichever_column_is_long():
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("bytes", pa.binary())])
+    batches = list(bpe._batches(((k, bytes(1 << 20), b"x") for k in range(9)), schema))
+    assert [k for batch in batches for k in batch.column("doc_id").to_pylist()] == list(range(9))
+    assert max(batch.nbytes for batch in batches) < 4 << 20
+
+
 def merged_in_turn(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     tokens = [bytes([b]) for b in piece]
     while pairs := [(ranks[a + b], k) for k, (a, b) in enumerate(zip(tokens, tokens[1:])) if a + b in ranks]:
