@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.functions.text import split_words
-from driftwood.functions.timecols import utc_hour
+from driftwood.functions.timecols import hour_bucket, utc_hour
 from driftwood.operators.windows import sliding_window_counts
 
 
@@ -58,13 +58,15 @@ def words_per_second(tokens: DataFrame) -> DataFrame:
 
 def windows_of(panes: DataFrame, panes_per_window: int = 5, shares: int = 1000, tasks: int | None = None) -> DataFrame:
     """Windows of so many seconds, one starting each second, from counts per
-    second (one row per word and second); ``batch`` is the last batch that changed
-    one of a window's panes.
+    second (one row per word and second); ``hour`` is the hour since 1970 in which
+    a window starts, ``bucket`` that hour's name and ``batch`` the last batch that
+    changed one of a window's panes.
 
     Panes are shuffled, not the more numerous windows: each hour's words are dealt
     to ``shares`` groups, with the panes that its last windows share with the next
     hour; each group stays in one of the ``tasks``. A window is made at its first
-    pane, from that and the ones that follow.
+    pane, from that and the ones that follow. A condition on ``hour`` holds before
+    the shuffle, and a bucket is named once per pane, not once per window.
     """
     at, reach = F.unix_seconds("second"), panes_per_window - 1
     hours = F.sequence(F.floor((at - reach) / 3600), F.floor(at / 3600))
@@ -74,11 +76,13 @@ def windows_of(panes: DataFrame, panes_per_window: int = 5, shares: int = 1000,
     in_order = Window.partitionBy("hour", "share", "word").orderBy("at")
     following = [f"next{k}" for k in range(1, panes_per_window)]
     first = F.greatest(F.col("at") - reach, F.lag("at").over(in_order) + 1, F.col("hour") * 3600)
+    bucket = hour_bucket(F.timestamp_seconds(F.col("hour") * 3600))
     owned = (dealt.select("*", first.alias("first"), F.least("at", F.col("hour") * 3600 + 3599).alias("last"),
                           *(F.lead(F.struct("at", "count", "batch"), k).over(in_order).alias(name)
                             for k, name in enumerate(following, 1)))
-             .where("first <= last")
-             .select("word", "count", "batch", *following, F.explode(F.sequence("first", "last")).alias("start")))
+             .where("first <= last").withColumn("bucket", bucket)
+             .select("hour", "bucket", "word", "count", "batch", *following,
+                     F.explode(F.sequence("first", "last")).alias("start")))
 
     def inside(name: str, value: str) -> Column:
         return F.when(F.col(f"{name}.at") <= F.col("start") + reach, F.col(f"{name}.{value}")).otherwise(0)
@@ -86,7 +90,7 @@ def windows_of(panes: DataFrame, panes_per_window: int = 5, shares: int = 1000,
     count = sum((inside(name, "count") for name in following), F.col("count"))
     batch = F.greatest(F.lit(0), "batch", *(inside(name, "batch") for name in following))
     return owned.select(F.timestamp_seconds("start").alias("window_start"), "word", count.alias("count"),
-                        batch.alias("batch"))
+                        batch.alias("batch"), "hour", "bucket")
 
 
 def frequent_words_exact(tokens: DataFrame, support: float = 0.001) -> DataFrame:

@@ -114,10 +114,11 @@ PANES_PER_FILE = 250_000
 
 
 def _count_panes(spark: SparkSession, folder: str | None, run: str, trigger: str, source: DataFrame | None,
-                 dedupe: bool | str, step: Callable[[DataFrame, list[str], int], None]) -> LiveTable:
+                 dedupe: bool | str, step: Callable[[DataFrame, list[int], int], None]) -> LiveTable:
     """Keep one count per word and second of the stream in a table of hourly
     folders, the only state there is. After each micro-batch, ``step`` gets the
-    panes around those that changed, the hours touched and the batch's number.
+    panes around those that changed, the hours touched (counted from 1970) and the
+    batch's number.
 
     A late line, however late, finds its panes. Lines from plain text files have
     no ``line_id`` and are all taken.
@@ -136,13 +137,16 @@ def _count_panes(spark: SparkSession, folder: str | None, run: str, trigger: str
     def emit(batch: DataFrame, batch_id: int) -> None:
         lines = (batch if seen is None else seen.fresh(batch, batch_id)).persist()
         try:
+            # The lines are at hand and fewer than their counts, so they tell the hours.
+            hour = F.floor(F.unix_seconds("sent_at") / 3600).alias("hour")
+            touched = [row.hour for row in lines.where("sent_at is not null").select(hour).distinct().collect()]
             counts = w.words_per_second(w.tokenize_words(lines, keep=["sent_at"])).withColumn(
                 "batch", F.lit(batch_id).cast("long"))
-            changes = panes.upsert(counts.withColumn("part", hour_bucket(F.col("second"))), batch_id, merged)
-            touched = [row.part for row in changes.select("part").distinct().collect()]
+            panes.upsert(counts.withColumn("part", hour_bucket(F.col("second"))), batch_id, merged,
+                         parts=[_bucket(hour) for hour in touched])
             # A window may start in the hour before its last pane and end in the hour after its first.
-            hours = {_hours_on(hour, back) for hour in touched for back in (0, -1)}
-            around = {*hours, *(_hours_on(hour, 1) for hour in hours)}
+            hours = {hour - back for hour in touched for back in (0, 1)}
+            around = [_bucket(hour) for hour in {*hours, *(hour + 1 for hour in hours)}]
             step(panes.read(batch.sparkSession, F.col("part").isin(around)), sorted(hours), batch_id)
             if seen is not None:
                 seen.take(lines, batch_id)
@@ -153,9 +157,9 @@ def _count_panes(spark: SparkSession, folder: str | None, run: str, trigger: str
     return panes
 
 
-def _hours_on(bucket: str, hours: int) -> str:
-    """The bucket so many hours after another."""
-    return (dt.datetime.strptime(bucket, "%Y-%m-%d--%H") + dt.timedelta(hours=hours)).strftime("%Y-%m-%d--%H")
+def _bucket(hour: int) -> str:
+    """The name of an hour, counted from 1970, as ``hour_bucket`` gives it."""
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(hours=hour)).isoformat("T", "hours").replace("T", "--")
 
 
 def _printed_windows(windows: DataFrame, folder: str, batch_id: int) -> None:
@@ -181,7 +185,7 @@ def windowed_word_count(spark: SparkSession, folder: str | None,
     if late_horizon:
         counts = _final_windows(spark, folder, run, trigger, source, dedupe, late_horizon)
     else:
-        def step(panes: DataFrame, hours: list[str], batch_id: int) -> None:
+        def step(panes: DataFrame, hours: list[int], batch_id: int) -> None:
             changed = w.windows_of(panes).where(F.col("batch") == batch_id)
             _printed_windows(changed, f"{run}/printed", batch_id)
 
@@ -221,13 +225,12 @@ def windowed_word_count_hourly_files(spark: SparkSession, folder: str | None,
     that it touches anew, so each holds the current counts and nothing else."""
     run = run or run_folder(spark, "windowed_word_count_hourly_files")
 
-    def step(panes: DataFrame, hours: list[str], batch_id: int) -> None:
+    def step(panes: DataFrame, hours: list[int], batch_id: int) -> None:
         # An hour goes to one file, a heavy one to more. Tasks are small enough to sort their windows in memory.
         heaviest, total = panes.groupBy("part").count().agg(F.max("count"), F.sum("count")).first()
         tasks = max(panes.sparkSession.sparkContext.defaultParallelism, 2 * (total or 0) // PANES_PER_FILE)
-        windows = w.windows_of(panes, shares=1 + (heaviest or 0) // PANES_PER_FILE, tasks=tasks).select(
-            hour_bucket(F.col("window_start")).alias("bucket"), "window_start", _window_end(), "word", "count")
-        (windows.where(F.col("bucket").isin(hours))
+        windows = w.windows_of(panes, shares=1 + (heaviest or 0) // PANES_PER_FILE, tasks=tasks)
+        (windows.where(F.col("hour").isin(hours)).select("bucket", "window_start", _window_end(), "word", "count")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
          .parquet(f"{run}/buckets"))
 

@@ -54,10 +54,12 @@ class LiveTable:
         return read_batches(spark, f"{self.path}/changes", f"is_add BOOLEAN, {self.schema}")
 
     def upsert(self, rows: DataFrame, batch_id: int,
-               merged: Callable[[Column, Column], Column] = lambda old, new: new) -> DataFrame:
+               merged: Callable[[Column, Column], Column] = lambda old, new: new,
+               parts: list[str] | None = None) -> DataFrame:
         """Merge one row per key into the table. ``merged`` gives the values to
         keep from the stored and the new ones (structs; a missing old one is
-        null). Returns the batch's changes."""
+        null). ``parts`` names the parts that the rows belong to; without it
+        the rows are computed once more to find them. Returns the batch's changes."""
 
         def change() -> DataFrame:
             values = [name for name in rows.columns if name not in self.index]
@@ -65,7 +67,7 @@ class LiveTable:
                 first = merged(F.lit(None).cast(rows.select(F.struct(*values)).schema[0].dataType), F.struct(*values))
                 return rows.select(F.lit(True).alias("is_add"), *self.index, first.alias("new")).select(
                     "is_add", *self.index, "new.*")
-            touched = [row.part for row in rows.select("part").distinct().collect()]
+            touched = parts or [row.part for row in rows.select("part").distinct().collect()]
             stored = self.read(rows.sparkSession, F.col("part").isin(touched))
             both = (rows.select(*self.index, F.struct(*values).alias("new"))
                     .join(stored.select(*self.index, F.struct(*values).alias("old")), self.index, "left")

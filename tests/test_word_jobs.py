@@ -70,6 +70,32 @@ def test_windows_are_made_after_the_shuffle(spark):
     assert plan.count("Exchange") == 1 and "Window" in plan.split("Exchange")[0]
 
 
+def test_window_hours_are_chosen_before_the_shuffle_and_named_once_per_pane(spark):
+    panes = spark.createDataFrame([(3602, "a", 1, 0), (7205, "a", 2, 0)], "s long, word string, count long, batch long")
+    windows = w.windows_of(panes.withColumn("second", F.timestamp_seconds("s")), shares=2).where("hour = 0")
+    found = windows.select(F.unix_seconds("window_start"), "bucket", "count")
+    assert sorted(map(tuple, found.collect())) == [(3598, "1970-01-01--00", 1), (3599, "1970-01-01--00", 1)]
+    made, shuffled = found._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "Filter (hour" in shuffled and "date_format" not in made.split("Generate")[0]
+
+
+def test_odd_lines_in_a_later_batch(spark, scratch):
+    """Lines without time, words or news, in hours with and without counts."""
+    import datetime as dt
+
+    from driftwood.sources.tables import TEXT_LINES_SCHEMA, read_landing_stream
+    at = dt.datetime(2026, 3, 2, 1, 0, 1)
+    first = [(1, at, "a"), (2, None, "a"), (3, at + dt.timedelta(hours=9), "b")]
+    later = [(1, at, "a"), (4, None, "c"), (5, at + dt.timedelta(hours=9), " "), (6, at + dt.timedelta(hours=5), " "), (7, at, "")]
+    for rows in (first, later, [(8, None, "a")]):
+        spark.createDataFrame(rows, TEXT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+        found = q.windowed_word_count_hourly_files(spark, None, run=f"{scratch}/run", source=read_landing_stream(
+            spark, f"{scratch}/lines", TEXT_LINES_SCHEMA))
+    assert collections.Counter((r.bucket, r.word, r["count"]) for r in found.collect()) == {
+        ("2026-03-02--01", "a", 1): 2, ("2026-03-02--00", "a", 1): 3, ("2026-03-02--01", "", 1): 2,
+        ("2026-03-02--00", "", 1): 3, ("2026-03-02--10", "b", 1): 2, ("2026-03-02--09", "b", 1): 3}
+
+
 def test_one_writer_prints_in_turns(spark, scratch, monkeypatch):
     monkeypatch.setattr(files, "TURN_BYTES", 1)
     lines = spark.range(0, 1000, 1, 3).select(F.col("id").cast("string").alias("line"))
