@@ -186,7 +186,7 @@ def windowed_word_count(spark: SparkSession, folder: str | None,
         counts = _final_windows(spark, folder, run, trigger, source, dedupe, late_horizon)
     else:
         def step(panes: DataFrame, hours: list[int], batch_id: int) -> None:
-            changed = w.windows_of(panes).where(F.col("batch") == batch_id)
+            changed = w.windows_of(panes).where(F.col("hour").isin(hours) & (F.col("batch") == batch_id))
             _printed_windows(changed, f"{run}/printed", batch_id)
 
         counts = w.windows_of(_count_panes(spark, folder, run, trigger, source, dedupe, step).read(spark))

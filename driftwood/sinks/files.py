@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,20 +42,26 @@ def write_text_lines(batch: DataFrame, folder: str, batch_id: int,
         return
     waiting = run_folder(spark, "lines-to-print")
     lines.write.option("maxRecordsPerFile", TURN_LINES).parquet(waiting)
-    stored = spark.read.schema("line STRING").parquet(waiting)
-    files = stored.groupBy("_metadata.file_path").agg(F.max("_metadata.file_size").alias("size")).collect()
     turns, room = [[]], TURN_BYTES
-    for path, size in sorted(files):
+    for path, size in _file_sizes(spark, waiting):
         if turns[-1] and size > room:
             turns.append([])
             room = TURN_BYTES
-        turns[-1].append(unquote(path))
+        turns[-1].append(path)
         room -= size
     for number, paths in enumerate(turns):
-        turn = spark.read.schema("line STRING").parquet(*paths) if paths else stored
+        turn = spark.read.schema("line STRING").parquet(*(paths or [waiting]))
         turn.coalesce(1).write.mode("append" if number else "overwrite").text(printed)
 
 
+def _file_sizes(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The data files of a folder in order, with their bytes, as its file system lists them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted((file.getPath().toString(), file.getLen()) for file in files
+                  if file.getPath().getName().startswith("part-"))
+
+
 def write_batch_parquet(batch: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder; a replay replaces it."""
     batch.write.mode("overwrite").parquet(batch_folder(batch.sparkSession, folder, batch_id))

@@ -5,6 +5,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from driftwood.operators import words as w
@@ -108,6 +109,18 @@ def test_one_writer_prints_in_turns(spark, scratch, monkeypatch):
     assert spark.read.text(f"{scratch}/a folder/run=*/batch=0").count() == 0
 
 
+def test_stored_lines_are_read_once_to_print_them(spark, scratch, monkeypatch):
+    """The turns are planned from the files' sizes alone: each line counts once as it is read again."""
+    monkeypatch.setattr(files, "TURN_BYTES", 1)
+    read, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: read.extend(paths) or parquet(self, *paths))
+    lines = spark.createDataFrame([("a",), ("",), (None,), ("a",)], "line string").repartition(3)
+    files.write_text_lines(lines, f"{scratch}/a folder", 0)
+    assert read and len(set(read)) == len(read) and all(".parquet" in path for path in read)
+    printed = spark.read.text(f"{scratch}/a folder/run=*/batch=0")
+    assert sorted(r.value for r in printed.collect()) == ["", "", "a", "a"]
+
+
 def test_word_totals(spark, odd_dir, lines):
     want = collections.Counter(w for r in lines for w in words(r["value"]))
     assert spark_bag(q.word_totals(spark, odd_dir)) == bag(want.items())
