device_history_load: the first batch computes its periods once

Symptom: Every batch computed all its periods once to look for late records that split older ones, and again to store them. The first batch, often the largest, has no older ones.
Evidence: 100,458 records in one batch: two stages sorted the same 97,001 reports; 17 exchanges, 36 MB shuffled, 1,741 s of JVM CPU a GB.
Fix: While the history is empty, the batch's periods are stored as they are, without the search and the merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1303 -> 767 s, shuffle 4.15 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 3.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 520 MB; at 6 GB of input CPU 4637 -> 3347 s, shuffle 25.43 -> 16.13 GB, spill 1.71 -> 0.98 GB, read 49.87 -> 23.84 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1007 -> 772 MB; with hot keys, at 1 GB of input CPU 1116 -> 1089 s, shuffle 4.15 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 3.96 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 520 MB.

@@ -65,6 +65,9 @@ class DeviceHistory:
          .partitionBy("part", "run", "batch").parquet(f"{self.path}/records"))
 
         def change() -> DataFrame:
+            if not self.periods.exists(spark):
+                # There is nothing that the batch's periods could continue or split.
+                return _periods(new).distinct().select(F.lit(True).alias("is_add"), *_COLUMNS)
             devices = new.select("part", "din").distinct()
             days = F.col("part").isin([row.part for row in new.select("part").distinct().collect()])
             old = self.periods.read(spark, days).join(devices, ["part", "din"], "left_semi").select(_COLUMNS)

@@ -12,7 +12,8 @@ import pytest
 from driftwood.functions.reports import classify_report
 from driftwood.operators import devices as dev
 from driftwood.plans import device_reports, device_streams
-from driftwood.sources.tables import TOPIC_SCHEMA, read_landing_stream
+from driftwood.sources.tables import DEVICE_TABLE_SCHEMA, TOPIC_SCHEMA, read_landing_stream
+from driftwood.streaming.history import DeviceHistory
 from helpers import bag, distinct_records, norm, spark_bag, table_rows
 
 T0 = dt.datetime(2026, 3, 2, 23, 0, 0)
@@ -63,6 +64,22 @@ def test_late_reports_split_periods(spark, odd_dir, scratch, seed):
         assert spark_bag(got) == history(table, valid_reports(dict(zip(columns, r)) for r in arrived))
 
 
+def test_first_batch_does_not_look_for_split_periods(spark, scratch, monkeypatch):
+    """Made-up reports, with empty and missing fields."""
+    looked, frame = [], type(spark.range(0))
+    is_empty = frame.isEmpty
+    monkeypatch.setattr(frame, "isEmpty", lambda self: looked.append(self) or is_empty(self))
+    table = DeviceHistory(f"{scratch}/history")
+    table.initialize(spark.createDataFrame([("a", "lamp", "1")], DEVICE_TABLE_SCHEMA))
+    rows = [("a", "lamp", "1", 0), ("a", None, "1", 4), ("a", None, "1", 70), ("a", "lamp", "1", 90), ("", None, "", 5)]
+    reports = [(*row[:3], T0 + dt.timedelta(seconds=row[3]), 0, row[3]) for row in rows]
+    table.merge(spark.createDataFrame(reports, f"{DEVICE_TABLE_SCHEMA}, timestamp TIMESTAMP, partition INT, offset BIGINT"), 0)
+    assert not looked
+    assert spark_bag(table.read(spark)) == history(
+        [{"din": "a", "device_type": "lamp", "device_version": "1"}],
+        [((at, part, place), din, kind, version, 0) for din, kind, version, at, part, place in reports])
+
+
 def test_rollout(spark, odd_dir):
     reports = valid_reports(table_rows(odd_dir, "device_messages"))
     days, now, want = sorted({r[0][0].date() for r in reports}), {}, {}
